@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast to the large side.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows; otherwise left to a shuffle join.
+
+    The check counts at most ``limit + 1`` rows, so it stays cheap on a large input.
+    """
+    small = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if small else df
