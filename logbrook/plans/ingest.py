@@ -135,6 +135,7 @@ def ingest_incremental_into(
     as they come (duplicates allowed); undecodable messages go to ``quarantine_path``.
     Returns the appended rows.  Run again at once, it appends nothing.
     """
+    tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
     target = _read_or_empty(spark, target_path, schemas.LANDED_PAGEVIEWS, fmt)
     starts = target.groupBy(F.col("src_partition").alias("partition")).agg(F.max("src_offset").alias("start"))
@@ -166,6 +167,7 @@ def catch_up_into(
     cut-off is a per-partition top-``max_offsets`` window, which Spark limits on the map
     side before its exchange.
     """
+    tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
     subject = decode.value_subject(topic)
     topic_rows = messages.where(F.col("topic") == topic)
@@ -228,6 +230,7 @@ def load_pageviews_into(
     ``_src_offset``), like the record metadata of a lakehouse table, so a rerun or a
     restart starts after the positions already landed.  Returns the table's columns.
     """
+    tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
     existing = _read_or_empty(spark, table_path, PAGEVIEWS_TABLE, fmt)
     starts = existing.groupBy(F.col("_src_partition").alias("partition")).agg(F.max("_src_offset").alias("start"))
@@ -249,3 +252,10 @@ def load_pageviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_topic(spark, PAGEVIEWS, data_dir), read_registry(spark, data_dir),
         f"{ws}/pageviews", f"{ws}/pageviews_quarantine",
     )
+
+
+# Reference SQL (DuckDB) stating what one archive run appends to new tables.
+
+ARCHIVED_PAGEVIEWS_SQL = "SELECT * FROM topic_messages WHERE topic = 'pageviews'"
+
+ARCHIVED_TOPICS_SQL = "SELECT *, replace(topic, '-', '_') AS target_table FROM topic_messages"

@@ -132,6 +132,7 @@ def rewrite_without_repeats(spark: SparkSession, path: str, fmt: str = "parquet"
     The deduplicated rows are checkpointed first, which cuts their lineage to the
     files about to be replaced, and then written over the table.
     """
+    tables.checkpoint_root(spark)
     deduped = unique_landed(spark.read.format(fmt).load(path)).checkpoint()
     deduped.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
@@ -145,6 +146,7 @@ def merge_into_landed(spark: SparkSession, path: str, incoming: DataFrame, fmt:
     not incoming and takes the incoming rows.  Rerunning with the same input changes
     nothing.
     """
+    tables.checkpoint_root(spark)
     incoming = incoming.select(*schemas.LANDED_PAGEVIEW_COLUMNS).distinct()
     current = spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
     touched = incoming.select("src_partition").distinct()
@@ -152,3 +154,32 @@ def merge_into_landed(spark: SparkSession, path: str, incoming: DataFrame, fmt:
     merged = kept.unionByName(incoming).checkpoint()
     tables.overwrite_partitions(merged, path, ["src_partition"], fmt)
     return spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views named after them) stating what the queries above return.
+
+PAGE_COUNTS_SQL = "SELECT pageid, count(*) AS count FROM landed_pageviews GROUP BY pageid"
+
+USER_ACTIVITY_SQL = """
+SELECT userid, count(*) AS views, count(DISTINCT pageid) AS pages, min(ts) AS first_view, max(ts) AS last_view
+FROM (SELECT DISTINCT * FROM landed_pageviews) GROUP BY userid
+"""
+
+IS_EVEN_SQL = "SELECT viewtime, viewtime % 2 = 0 AS is_even FROM landed_pageviews"
+
+PREDICATE_SHARE_SQL = """
+SELECT matched, total, CASE WHEN total = 0 THEN NULL ELSE 1.0 * matched / total END AS share
+FROM (SELECT count(*) FILTER (WHERE referrer IS NOT NULL AND referrer <> '' AND referrer <> 'direct') AS matched,
+             count(*) AS total
+      FROM landed_pageviews)
+"""
+
+SCAN_PARQUET_SQL = "SELECT * FROM landed_pageviews"
+
+SCAN_ORC_SQL = """
+SELECT viewtime, userid, pageid, referrer, duration_ms, ts, src_offset, src_partition FROM landed_pageviews
+"""
+
+WITH_CONSTANT_SQL = "SELECT *, 'data is fun' AS happy FROM text_lines"
+
+LANDED_DEDUPE_SQL = "SELECT DISTINCT * FROM landed_pageviews"

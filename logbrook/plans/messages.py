@@ -142,3 +142,152 @@ def to_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_lines_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted state the producer lines leave when produced in line order."""
     return logs.compact_keyed_lines(read_table(spark, data_dir, "keyed_lines"))
+
+
+# Reference SQL (DuckDB, tables as views named after them, session time zone UTC) stating
+# what the queries above return.
+
+SPLIT_FRAME_SQL = """
+WITH f AS (
+  SELECT DISTINCT "partition", "offset", value,
+         CASE WHEN value IS NULL THEN NULL
+              WHEN octet_length(value) < 5 THEN 'short_frame'
+              WHEN substr(hex(value), 1, 2) <> '00' THEN 'bad_magic' END AS error
+  FROM topic_messages WHERE topic = 'pageviews'
+), s AS (
+  SELECT *, ('0x' || substr(hex(value), 3, 8))::BIGINT AS u FROM f
+)
+SELECT "partition", "offset",
+       CASE WHEN value IS NULL OR error IS NOT NULL THEN NULL
+            WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS schema_id,
+       CASE WHEN value IS NULL OR error IS NOT NULL THEN NULL ELSE unhex(substr(hex(value), 11)) END AS body,
+       error
+FROM s
+"""
+
+LATEST_SCHEMAS_SQL = """
+SELECT subject, version, schema_id, schema
+FROM (SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn FROM schema_registry)
+WHERE rn = 1
+"""
+
+SCHEMA_VERSION_MIX_SQL = """
+WITH f AS (
+  SELECT DISTINCT "partition", "offset", CAST("timestamp" AS DATE) AS day,
+         ('0x' || substr(hex(value), 3, 8))::BIGINT AS u
+  FROM topic_messages
+  WHERE topic = 'pageviews' AND octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+)
+SELECT day, CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS schema_id, count(*) AS messages
+FROM f GROUP BY ALL
+"""
+
+_COMPACTED = """
+m AS (
+  SELECT DISTINCT key, value, "partition", "offset", "timestamp"
+  FROM topic_messages WHERE topic = 'pageviews-compacted' AND key IS NOT NULL {extra}
+),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn FROM m
+),
+state AS (
+  SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp"
+  FROM last WHERE rn = 1 AND value IS NOT NULL
+)"""
+
+COMPACTED_STATE_SQL = "WITH " + _COMPACTED.format(extra="") + " SELECT * FROM state"
+
+STATE_AS_OF_SQL = (
+    "WITH " + _COMPACTED.format(extra="AND \"timestamp\" < TIMESTAMPTZ '2026-03-05 00:00:00+00'")
+    + " SELECT * FROM state"
+)
+
+PAGE_REGISTRY_SQL = "WITH " + _COMPACTED.format(extra="") + """,
+parsed AS (
+  SELECT *, json_valid(value) AND json_type(value) = 'OBJECT' AS is_object FROM state
+)
+SELECT "partition", key AS page_key,
+       CASE WHEN is_object AND json_type(value, '$.pageid') = 'VARCHAR' THEN json_extract_string(value, '$.pageid') END AS pageid,
+       CASE WHEN is_object AND json_type(value, '$.title') = 'VARCHAR' THEN json_extract_string(value, '$.title') END AS title,
+       CASE WHEN is_object AND json_type(value, '$.owner') = 'VARCHAR' THEN json_extract_string(value, '$.owner') END AS owner,
+       CASE WHEN is_object AND json_type(value, '$.rev') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(value, '$.rev') AS BIGINT) END AS rev,
+       "offset"
+FROM parsed
+"""
+
+CHANGELOG_SQL = """
+WITH m AS (
+  SELECT DISTINCT key, value, "partition", "offset", "timestamp"
+  FROM topic_messages WHERE topic = 'pageviews-compacted' AND key IS NOT NULL
+), p AS (
+  SELECT *, lag(value IS NULL) OVER w AS prev_deleted, row_number() OVER w AS rn
+  FROM m WINDOW w AS (PARTITION BY "partition", key ORDER BY "offset")
+)
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp",
+       CASE WHEN value IS NULL THEN 'delete' WHEN rn = 1 OR prev_deleted THEN 'insert' ELSE 'update' END AS op
+FROM p
+"""
+
+DEDUPED_MESSAGES_SQL = "SELECT DISTINCT * FROM topic_messages"
+
+PARTITION_STATS_SQL = """
+WITH r AS (SELECT topic, "partition", count(*) AS rows FROM topic_messages GROUP BY topic, "partition"),
+u AS (SELECT DISTINCT * FROM topic_messages)
+SELECT r.topic, r."partition", r.rows, count(*) AS messages,
+       count(*) FILTER (WHERE u.key IS NULL) AS null_keys, count(*) FILTER (WHERE u.value IS NULL) AS null_values,
+       coalesce(sum(octet_length(u.value)), 0) AS value_bytes, max(octet_length(u.value)) AS max_value_bytes,
+       min(u."offset") AS min_offset, max(u."offset") AS max_offset,
+       min(u."timestamp") AS min_timestamp, max(u."timestamp") AS max_timestamp
+FROM u JOIN r ON r.topic = u.topic AND r."partition" = u."partition"
+GROUP BY r.topic, r."partition", r.rows
+"""
+
+LATE_MESSAGES_SQL = """
+WITH u AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType FROM topic_messages),
+e AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM u
+)
+SELECT topic, "partition", "offset", "timestamp", timestampType,
+       epoch_us(earlier_max) - epoch_us("timestamp") AS lateness_us
+FROM e WHERE "timestamp" < earlier_max
+"""
+
+TOPIC_THROUGHPUT_SQL = """
+WITH u AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", octet_length(value) AS b FROM topic_messages)
+SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*) AS messages,
+       coalesce(sum(b), 0) AS value_bytes, count(*) FILTER (WHERE b IS NULL) AS null_values
+FROM u GROUP BY topic, date_trunc('minute', "timestamp")
+"""
+
+KEY_SKEW_SQL = """
+WITH u AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_messages),
+c AS (SELECT topic, key, count(*) AS messages FROM u GROUP BY topic, key),
+t AS (SELECT topic, sum(messages) AS total FROM c GROUP BY topic),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC NULLS LAST) AS rank FROM c)
+SELECT r.topic, r.rank, decode(r.key) AS key, r.messages, r.messages / t.total AS share
+FROM r JOIN t ON t.topic = r.topic WHERE r.rank <= 5
+"""
+
+INSPECT_MESSAGES_SQL = """
+SELECT decode(key) AS key, octet_length(key) AS key_bytes, decode(value) AS value, octet_length(value) AS value_bytes,
+       "timestamp", "partition", "offset"
+FROM topic_messages WHERE topic = 'pageviews-compacted'
+"""
+
+_KEYED_MESSAGES = """
+SELECT line_id,
+       CASE WHEN instr(value, ':') > 0 THEN substr(value, 1, instr(value, ':') - 1) ELSE value END AS key,
+       CASE WHEN instr(value, ':') > 0 THEN nullif(substr(value, instr(value, ':') + 1), '') END AS value
+FROM keyed_lines
+"""
+
+KEYED_MESSAGES_SQL = _KEYED_MESSAGES
+
+KEYED_LINES_STATE_SQL = f"""
+WITH m AS ({_KEYED_MESSAGES}),
+last AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id DESC) AS rn FROM m)
+SELECT key, value, line_id FROM last WHERE rn = 1 AND value IS NOT NULL
+"""

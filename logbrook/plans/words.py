@@ -64,3 +64,38 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
         F.approx_count_distinct("value", rsd).alias("distinct_tokens"),
     ).select(F.lit(None).cast("long").alias("batch_id"), "lines", "distinct_tokens")
     return per_batch.unionByName(overall)
+
+
+# Reference SQL (DuckDB) stating what the word queries return.
+
+_TOKENS = """
+tokens AS (
+  SELECT batch_id,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+  FROM text_lines
+)"""
+
+WORD_COUNTS_SQL = f"""
+WITH {_TOKENS}
+SELECT tok AS value, count(*) AS count FROM tokens, unnest(toks) AS u(tok) GROUP BY tok
+"""
+
+WORD_COUNTS_PER_BATCH_SQL = f"""
+WITH {_TOKENS}
+SELECT batch_id, tok AS value, count(*) AS count FROM tokens, unnest(toks) AS u(tok) GROUP BY batch_id, tok
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {_TOKENS},
+counts AS (SELECT tok AS value, count(*) AS count FROM tokens, unnest(toks) AS u(tok) GROUP BY tok),
+ranked AS (SELECT row_number() OVER (ORDER BY count DESC, value ASC) AS rank, value, count FROM counts)
+SELECT rank, value, count FROM ranked WHERE rank <= 100
+"""
+
+BATCH_LINE_STATS_SQL = f"""
+WITH {_TOKENS}
+SELECT batch_id, count(*) AS lines, sum(len(toks)) AS tokens,
+       sum(len(list_filter(toks, lambda x: x = ''))) AS empty_tokens, max(len(toks)) AS max_tokens
+FROM tokens GROUP BY batch_id
+"""

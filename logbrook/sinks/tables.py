@@ -8,16 +8,28 @@ Work that must survive a lost executor is cut from its lineage with
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory the session names (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint directory the session names (``spark.checkpoint.dir``).
+
+    On a cluster it must be set, to a folder every executor can reach.  A local-mode
+    session without one (a test or a laptop run) gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+            configured = tempfile.mkdtemp(prefix="logbrook-checkpoints-")
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
