@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CONTINUE = F.lit(bytearray(b"\x80"))
 _NO_DEFAULT = object()
 
 _PRIMITIVE_TYPES = {

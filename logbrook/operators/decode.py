@@ -32,7 +32,7 @@ BAD_BODY = "bad_body"
 # The writer schema is known but cannot be read as the reader schema.
 INCOMPATIBLE_SCHEMA = "incompatible_schema"
 
-_MAGIC = F.lit(bytearray(b"\x00"))
+_MAGIC = bytearray(b"\x00")
 
 
 @dataclass
@@ -84,7 +84,7 @@ def frame_columns(value: Column) -> tuple[Column, Column, Column]:
     schema_id (bytes 1-4, big-endian signed) and body are null on error or for a null value.
     """
     size = F.octet_length(value)
-    error = F.when(size < 5, F.lit(SHORT_FRAME)).when(value.substr(1, 1) != _MAGIC, F.lit(BAD_MAGIC))
+    error = F.when(size < 5, F.lit(SHORT_FRAME)).when(value.substr(1, 1) != F.lit(_MAGIC), F.lit(BAD_MAGIC))
     unsigned = F.conv(F.hex(value.substr(2, 4)), 16, 10).cast("long")
     signed = F.when(unsigned >= 2**31, unsigned - 2**32).otherwise(unsigned).cast("int")
     ok = value.isNotNull() & error.isNull()

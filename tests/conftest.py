@@ -18,6 +18,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -34,12 +36,15 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
+def small_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
