@@ -384,13 +384,29 @@ def resolve_fields(ok: Column, decoded: dict[str, Column], writer: RecordSchema,
     return fields
 
 
-def apply_stages(df: DataFrame, stages) -> tuple[DataFrame, Any]:
+def _method_break(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator.
+
+    Whole-stage code generation puts a chain of projections into one Java method; a
+    decoder's chain grows past the size the JVM will compile to native code, and then
+    runs interpreted.  A generator starts a new generated method, so breaking the chain
+    every few projections keeps each method small enough to be compiled.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def apply_stages(df: DataFrame, stages, stages_per_method: int = 4) -> tuple[DataFrame, Any]:
     """Apply a stage generator to ``df``, one projection per stage; returns (df, its result)."""
+    count = 0
     while True:
         try:
-            df = df.withColumns(next(stages))
+            columns = next(stages)
         except StopIteration as done:
             return df, done.value
+        if count and count % stages_per_method == 0:
+            df = _method_break(df)
+        df = df.withColumns(columns)
+        count += 1
 
 
 def decode_record(
