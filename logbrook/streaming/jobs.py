@@ -29,6 +29,8 @@ from logbrook.operators.logs import as_text
 from logbrook.sinks import tables
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# The landing jobs' production trigger: commit what arrived once a minute.
+LANDING_TRIGGER = {"processingTime": "1 minute"}
 
 
 def _start(writer, trigger: dict | None, checkpoint: str, name: str | None = None):
