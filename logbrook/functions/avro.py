@@ -160,24 +160,29 @@ def _null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)
 
 
-def _varint_length(data: Column, pos: Column, max_bytes: int) -> Column:
-    """Byte length of the varint at ``pos``: null if truncated or longer than ``max_bytes``.
+# The continuation bit of each byte of a 7-byte and a 3-byte big-endian chunk.
+_HEAD_CONTINUATION = 0x0080808080808080
+_TAIL_CONTINUATION = 0x808080
 
-    In hex, a byte with its continuation bit set starts with 8-F, a final byte with 0-7.
-    """
-    run = F.regexp_extract(
-        F.hex(data.substr(pos, F.lit(max_bytes))), f"^((?:[89A-F][0-9A-F]){{0,{max_bytes - 1}}}[0-7][0-9A-F])", 1
-    )
-    return F.shiftright(F.nullif(F.length(run), F.lit(0)), 1)
+
+def _chunk(data: Column, pos: Column, width: int) -> Column:
+    """The ``width`` bytes from ``pos`` as a big-endian long, zero-padded past the end of the data."""
+    return F.conv(F.rpad(F.hex(data.substr(pos, F.lit(width))), 2 * width, "0"), 16, 10).cast("long")
 
 
-def _chunk(data: Column, pos: Column, length: Column, width: int) -> Column:
-    """``length`` (at most ``width``) bytes from ``pos`` as a right-padded big-endian long."""
-    return F.conv(F.rpad(F.hex(data.substr(pos, length)), 2 * width, "0"), 16, 10).cast("long")
+def _first_final_byte(chunk: Column, continuation: int, top_bit: int) -> Column:
+    """Index of the chunk's first byte without a continuation bit; null if every byte has one.
+
+    The final bytes' continuation positions form a mask whose highest set bit marks the
+    first of them; ``log2`` finds it (the mask's other bits lie at least 8 positions
+    lower, so rounding is exact).
+    """
+    finals = F.bitwise_not(chunk).bitwiseAND(continuation)
+    return F.when(finals != 0, ((top_bit - F.round(F.log2(finals))) / 8).cast("int"))
 
 
 def _seven_bit_groups(chunk: Column, chunk_bytes: int, first_group: int) -> Column:
-    """OR together the 7-bit payloads of a right-padded chunk (padding bytes add nothing)."""
+    """OR together the 7-bit payloads of every byte of a big-endian chunk, in varint order."""
     bits = None
     for k in range(chunk_bytes):
         group = F.shiftright(chunk, 8 * (chunk_bytes - 1 - k)).bitwiseAND(127)
@@ -186,6 +191,10 @@ def _seven_bit_groups(chunk: Column, chunk_bytes: int, first_group: int) -> Colu
     return bits
 
 
+# Masks keeping the low 7 * n bits of a long, for a varint of n bytes (n = 0..10).
+_PAYLOAD_MASKS = [(1 << 7 * n) - 1 for n in range(10)] + [-1]
+
+
 def _zigzag_long(bits: Column) -> Column:
     return F.shiftrightunsigned(bits, 1).bitwiseXOR(-(bits.bitwiseAND(1)))
 
@@ -207,25 +216,33 @@ class _Names:
         return f"{self.prefix}{self.counter}_{label}"
 
 
-def _read_varint(names: _Names, data: Column, pos: Column, max_bytes: int):
+def _read_varint(names: _Names, data: Column, pos: Column, size: Column, max_bytes: int):
     """Stages reading the varint at ``pos``; returns (byte length, unsigned payload bits).
 
-    The varint's first seven bytes are read as one right-padded big-endian number (56
-    bits fit a long), and bytes eight to ten, which only long values use, as a second;
-    the 7-bit groups are then picked out with constant shifts.  Each intermediate is
-    its own column, so nothing is evaluated twice.
+    The first seven bytes are read as one big-endian number (56 bits fit a long) and
+    bytes eight to ten, which only long values use, as a second when they are needed.  The length is the
+    position of the first byte without a continuation bit; the 7-bit groups are then
+    picked out with constant shifts.  A varint running past ``max_bytes`` or past the
+    end of the data has a null length.  Each intermediate is its own column, so
+    nothing is evaluated twice.
     """
-    len_col, head_col, tail_col, bits_col = (names(x) for x in ("len", "head", "tail", "bits"))
-    yield {len_col: _varint_length(data, pos, max_bytes)}
-    length = F.col(len_col)
-    chunks = {head_col: _chunk(data, pos, F.least(length, F.lit(7)), 7)}
+    head_col, len_col, bits_col = (names(x) for x in ("head", "len", "bits"))
+    yield {head_col: _chunk(data, pos, 7)}
+    head = F.col(head_col)
+    length = _first_final_byte(head, _HEAD_CONTINUATION, 55) + 1
     if max_bytes > 7:
-        chunks[tail_col] = F.when(length > 7, _chunk(data, pos + 7, length - 7, 3))
-    yield chunks
-    bits = _seven_bit_groups(F.col(head_col), 7, 0)
+        # Bytes eight to ten are read only for the rare varint longer than seven bytes.
+        tail = _chunk(data, pos + 7, 3)
+        length = F.coalesce(length, _first_final_byte(tail, _TAIL_CONTINUATION, 23) + 8)
+    fits = (length <= max_bytes) & (length <= size - pos + 1)
+    yield {len_col: F.when(fits, length)}
+    length = F.col(len_col)
+    bits = _seven_bit_groups(head, 7, 0)
     if max_bytes > 7:
-        bits = bits.bitwiseOR(F.coalesce(_seven_bit_groups(F.col(tail_col), 3, 7), F.lit(0).cast("long")))
-    yield {bits_col: bits}
+        long_tail = F.when(length > 7, _seven_bit_groups(tail, 3, 7)).otherwise(F.lit(0).cast("long"))
+        bits = bits.bitwiseOR(long_tail)
+    payload = F.element_at(F.array(*[F.lit(m) for m in _PAYLOAD_MASKS[: max_bytes + 1]]), length + 1)
+    yield {bits_col: bits.bitwiseAND(payload)}
     return length, F.col(bits_col)
 
 
@@ -242,7 +259,7 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
             next_col: F.when(ok, pos + 1),
         }
     elif name in ("int", "long", "enum"):
-        length, bits = yield from _read_varint(names, data, pos, 10 if name == "long" else 5)
+        length, bits = yield from _read_varint(names, data, pos, size, 10 if name == "long" else 5)
         if name == "long":
             value, ok = _zigzag_long(bits), length.isNotNull()
         elif name == "int":
@@ -254,7 +271,7 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
             value = F.element_at(F.array(*[F.lit(s) for s in symbols]), index + 1)
         yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + length)}
     elif name in ("string", "bytes"):
-        length, bits = yield from _read_varint(names, data, pos, 10)
+        length, bits = yield from _read_varint(names, data, pos, size, 10)
         count = _zigzag_long(bits)
         start = pos + length
         fits = length.isNotNull() & (count >= 0) & (count <= (size - start + 1).cast("long"))
@@ -269,7 +286,7 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
         yield {value_col: F.when(ok, data.substr(pos, F.lit(width))), next_col: F.when(ok, pos + width)}
     elif name == "union":
         null_index, branch = _union_branch(avro_type)
-        length, bits = yield from _read_varint(names, data, pos, 5)
+        length, bits = yield from _read_varint(names, data, pos, size, 5)
         idx_col = names("branch")
         yield {idx_col: _zigzag_int(bits)}
         index = F.col(idx_col)

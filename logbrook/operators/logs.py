@@ -19,9 +19,12 @@ from logbrook.operators import aggregates, sequences
 POSITION = ["topic", "partition", "offset"]
 
 
-def dedupe_positions(messages: DataFrame, keys: list[str] = POSITION) -> DataFrame:
-    """One row per position; copies are identical, so a distinct over all columns keeps one."""
-    return messages.distinct() if keys else messages
+def dedupe_positions(messages: DataFrame) -> DataFrame:
+    """One row per position; copies are identical, so a distinct over all columns keeps one.
+
+    Callers select the columns they need first, so only those are shuffled.
+    """
+    return messages.distinct()
 
 
 def as_text(binary: Column) -> Column:
@@ -85,8 +88,8 @@ def changelog(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFrame:
     op is 'delete' for a tombstone, 'insert' when the key has no earlier message or
     its latest earlier message is a delete, else 'update'.
     """
-    keyed = dedupe_positions(messages.where(F.col("key").isNotNull()))
-    keyed = keyed.withColumn("_deleted", F.col("value").isNull())
+    keyed = messages.where(F.col("key").isNotNull()).select("partition", "offset", "key", "value", "timestamp")
+    keyed = dedupe_positions(keyed).withColumn("_deleted", F.col("value").isNull())
     with_prev = sequences.previous_row(
         keyed, ["partition", "key"], ["offset"], ["_deleted"], sequences.offset_bucket("offset", bucket_width)
     )
@@ -121,14 +124,17 @@ def late_messages(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFra
 def partition_stats(messages: DataFrame) -> DataFrame:
     """Per topic partition: rows, distinct messages, null keys and values, value bytes, ranges."""
     rows = messages.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    unique = dedupe_positions(messages)
-    size = F.octet_length("value")
+    # Only sizes and null flags are needed, so the values themselves are never shuffled.
+    narrow = messages.select(
+        *POSITION, "timestamp", F.col("key").isNull().alias("_null_key"), F.octet_length("value").alias("_bytes")
+    )
+    unique = dedupe_positions(narrow)
     stats = unique.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("value_bytes"),
-        F.max(size).alias("max_value_bytes"),
+        F.count_if(F.col("_null_key")).alias("null_keys"),
+        F.count_if(F.col("_bytes").isNull()).alias("null_values"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("value_bytes"),
+        F.max("_bytes").alias("max_value_bytes"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_timestamp"),

@@ -19,7 +19,7 @@ from logbrook.functions.time import millis_to_timestamp
 from logbrook.operators import decode
 from logbrook.operators.joins import bounded_broadcast
 from logbrook.sinks import tables
-from logbrook.sources.tables import read_all_topics, read_registry, read_topic
+from logbrook.sources.tables import read_all_topics, read_registry, read_topic, spread
 
 PAGEVIEWS = "pageviews"
 QUARANTINE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "error"]
@@ -139,7 +139,9 @@ def ingest_incremental_into(
     registry = decode.Registry.load(registry_df)
     target = _read_or_empty(spark, target_path, schemas.LANDED_PAGEVIEWS, fmt)
     starts = target.groupBy(F.col("src_partition").alias("partition")).agg(F.max("src_offset").alias("start"))
-    pending = after_positions(messages.where(F.col("topic") == topic), starts)
+    # One row per partition: computed once, so the target is scanned once.
+    starts = starts.checkpoint()
+    pending = spread(after_positions(messages.where(F.col("topic") == topic), starts))
     rows, quarantine = split_decoded(decode.decode_framed(pending, registry, decode.value_subject(topic)))
     rows = rows.checkpoint()
     tables.append(quarantine, quarantine_path, fmt)
@@ -234,6 +236,7 @@ def load_pageviews_into(
     registry = decode.Registry.load(registry_df)
     existing = _read_or_empty(spark, table_path, PAGEVIEWS_TABLE, fmt)
     starts = existing.groupBy(F.col("_src_partition").alias("partition")).agg(F.max("_src_offset").alias("start"))
+    starts = starts.checkpoint()
     pending = after_positions(messages.where(F.col("topic") == topic), starts)
     rows, quarantine = split_decoded(decode.decode_framed(pending, registry, decode.value_subject(topic)))
     table_rows = rows.select(

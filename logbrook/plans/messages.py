@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logbrook.functions.time import utc_day
 from logbrook.operators import aggregates, decode, logs
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, PAGEVIEWS, decoded_messages
-from logbrook.sources.tables import read_all_topics, read_registry, read_table, read_topic
+from logbrook.sources.tables import read_all_topics, read_registry, read_table, read_topic, spread
 
 PROCESSED = "pageviews-processed"
 COMPACTED = "pageviews-compacted"
@@ -36,14 +36,14 @@ def decode_framed(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_avro_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed topic's unframed values decoded with schema id 1; 'bad_body' unless exactly one record."""
     registry = decode.Registry.load(read_registry(spark, data_dir))
-    decoded = decode.decode_plain(read_topic(spark, PROCESSED, data_dir), registry.by_id[1])
+    decoded = decode.decode_plain(spread(read_topic(spark, PROCESSED, data_dir)), registry.by_id[1])
     return decoded.select("partition", "offset", "viewtime", "userid", "pageid", "error").distinct()
 
 
 def decode_framed_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pageviews position decoded with its writer's schema alone, as JSON text ('' for null)."""
     registry = decode.Registry.load(read_registry(spark, data_dir))
-    decoded = decode.decode_framed_to_text(read_topic(spark, PAGEVIEWS, data_dir), registry)
+    decoded = decode.decode_framed_to_text(spread(read_topic(spark, PAGEVIEWS, data_dir)), registry)
     return decoded.select("partition", "offset", "text", "error").distinct()
 
 

@@ -18,7 +18,9 @@ from logbrook.functions import avro
 from logbrook.functions.time import millis_to_timestamp, utc_day, utc_hour
 from logbrook.operators import aggregates
 from logbrook.operators.decode import Registry, decode_framed, record_json, value_subject
-from logbrook.sources.tables import read_registry, read_topic
+from logbrook.sinks import tables
+from logbrook.sinks.topics import produce
+from logbrook.sources.tables import read_registry, read_topic, spread
 
 PAGEVIEWS = "pageviews"
 PAGEVIEW_FIELDS = ["viewtime", "userid", "pageid", "referrer", "duration_ms"]
@@ -27,7 +29,7 @@ PAGEVIEW_FIELDS = ["viewtime", "userid", "pageid", "referrer", "duration_ms"]
 def decoded_messages(spark: SparkSession, data_dir: str, topic: str = PAGEVIEWS) -> DataFrame:
     """Every message of the topic with schema_id, the resolved fields and error."""
     registry = Registry.load(read_registry(spark, data_dir))
-    return decode_framed(read_topic(spark, topic, data_dir), registry, value_subject(topic))
+    return decode_framed(spread(read_topic(spark, topic, data_dir)), registry, value_subject(topic))
 
 
 def distinct_views(decoded: DataFrame, *extra: str) -> DataFrame:
@@ -99,8 +101,13 @@ def heavy_hitter_users(spark: SparkSession, data_dir: str, threshold: float = 0.
 
     Counts are exact (a map-side combined count per user); the total is a single
     scalar, so the cut-off is applied as a literal filter rather than a join.
+    Exact counts meet any estimate's error bound and cost no more than a sketch here,
+    because the per-user counts are aggregated map-side either way.
     """
-    counts = aggregates.count_by(views(spark, data_dir), "userid", name="views")
+    # The per-user counts are small; checkpointing them lets the total and the result
+    # share one decoding pass.
+    tables.checkpoint_root(spark)
+    counts = aggregates.count_by(views(spark, data_dir), "userid", name="views").checkpoint()
     total = counts.agg(F.sum("views")).first()[0] or 0
     return counts.where(F.col("views") >= F.lit(threshold * total))
 
@@ -124,6 +131,14 @@ def publish_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_count_messages(topic_page_counts(spark, data_dir))
 
 
+def publish_page_counts_to(
+    spark: SparkSession, data_dir: str, topic: str, path: str | None = None,
+    kafka_options: dict[str, str] | None = None, partitions: int = 3,
+) -> None:
+    """Produce the page-count messages to the page-count topic (three partitions, keyed by page)."""
+    produce(publish_page_counts(spark, data_dir), topic, path, partitions, kafka_options)
+
+
 def republish_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable position re-encoded as a plain version 1 Avro record keyed by user id."""
     v1 = avro.parse_record_schema(schemas.PAGEVIEW_V1_AVRO)
@@ -135,3 +150,15 @@ def republish_processed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("userid").alias("key"),
         body.alias("value"),
     )
+
+
+def republish_processed_to(
+    spark: SparkSession, data_dir: str, topic: str = "pageviews-processed", path: str | None = None,
+    kafka_options: dict[str, str] | None = None, partitions: int = 5,
+) -> None:
+    """Produce the re-encoded version 1 records to the processed topic, keyed by user id."""
+    messages = republish_processed(spark, data_dir).select("key", "value")
+    if kafka_options is not None:
+        messages.write.format("kafka").option("topic", topic).options(**kafka_options).save()
+    else:
+        messages.repartition(partitions, "key").write.mode("append").parquet(path)

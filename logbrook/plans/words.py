@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from logbrook.functions.text import split_words, tokens
 from logbrook.operators import aggregates
-from logbrook.sources.tables import read_table
+from logbrook.sources.tables import read_table, spread
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def word_counts(text_lines: DataFrame) -> DataFrame:

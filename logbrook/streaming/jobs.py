@@ -54,6 +54,14 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def to_console(
+    stream: DataFrame, checkpoint: str, output_mode: str = "append", trigger: dict | None = None, rows: int = 20
+) -> StreamingQuery:
+    """Print a stream to the driver's console: new rows (append) or the whole result (complete)."""
+    writer = stream.writeStream.format("console").outputMode(output_mode).option("numRows", rows)
+    return _start(writer.option("truncate", "false"), trigger, checkpoint).start()
+
+
 # ---------------------------------------------------------------- word counts
 
 

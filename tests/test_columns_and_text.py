@@ -46,3 +46,26 @@ def test_keyed_lines(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
     got = [(r.key, r.value) for r in to_keyed_messages(df).orderBy("line_id").collect()]
     assert got == [("k", "v"), ("k", None), ("novalue", None), ("", None), ("", "x"), (" a ", " b "), ("a", "b:c")]
+
+
+def test_as_envelope_checks_the_schema(spark):
+    import pytest
+
+    from logbrook import schemas
+    from logbrook.functions.columns import as_envelope
+
+    good = spark.createDataFrame([], schemas.ENVELOPE)
+    assert as_envelope(good).columns == schemas.ENVELOPE_COLUMNS
+    with pytest.raises(ValueError):
+        as_envelope(good.withColumn("offset", F.col("offset").cast("int")))
+
+
+def test_produce_keeps_a_key_in_one_partition(spark, scratch_dir):
+    from logbrook.sinks.topics import produce
+
+    # Made-up page counts as keyed messages.
+    df = spark.createDataFrame([(f"Page_{i % 7}", str(i)) for i in range(50)], "key string, value string")
+    produce(df, "counts", path=scratch_dir + "/counts", partitions=3)
+    back = spark.read.parquet(scratch_dir + "/counts").withColumn("f", F.input_file_name())
+    per_key = back.groupBy("key").agg(F.countDistinct("f").alias("files")).collect()
+    assert back.count() == 50 and all(r.files == 1 for r in per_key)
