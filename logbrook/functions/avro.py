@@ -175,10 +175,11 @@ def _first_final_byte(chunk: Column, continuation: int, top_bit: int) -> Column:
 
     The final bytes' continuation positions form a mask whose highest set bit marks the
     first of them; ``log2`` finds it (the mask's other bits lie at least 8 positions
-    lower, so rounding is exact).
+    lower, so rounding to the nearest integer is exact).
     """
     finals = F.bitwise_not(chunk).bitwiseAND(continuation)
-    return F.when(finals != 0, ((top_bit - F.round(F.log2(finals))) / 8).cast("int"))
+    highest = (F.log2(finals) + 0.5).cast("int")
+    return F.when(finals != 0, F.shiftright(top_bit - highest, 3))
 
 
 def _seven_bit_groups(chunk: Column, chunk_bytes: int, first_group: int) -> Column:

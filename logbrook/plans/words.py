@@ -11,7 +11,7 @@ from logbrook.sources.tables import read_table, spread
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "text_lines"))
+    return spread(read_table(spark, data_dir, "text_lines"), ("line_id",))
 
 
 def word_counts(text_lines: DataFrame) -> DataFrame:

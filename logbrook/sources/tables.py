@@ -62,17 +62,19 @@ def read_topic(
     return messages.where(F.col("topic") == topic)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Spread a batch scan that arrives in fewer partitions than the session has cores.
 
     Row-heavy work that runs before the first shuffle (decoding, tokenising) is
     otherwise bound to the scan's splits; a small file with one row group is one task.
-    Large inputs already have more splits than cores and pass through unchanged.
+    Rows are hash-partitioned on ``keys`` (deterministic, so a retried task gets the
+    same rows).  Large inputs already have more splits than cores and pass through
+    unchanged.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
