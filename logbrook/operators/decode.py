@@ -77,16 +77,22 @@ def value_subject(topic: str) -> str:
     return f"{topic}-value"
 
 
-def frame_columns(value: Column) -> tuple[Column, Column, Column]:
+def frame_columns(value: Column, known_ids: list[int] | None = None) -> tuple[Column, Column, Column]:
     """(schema_id, body, error) of a framed value.
 
     error is 'short_frame' under 5 bytes, else 'bad_magic' when byte 0 is not 0, else null;
     schema_id (bytes 1-4, big-endian signed) and body are null on error or for a null value.
+    Ids in ``known_ids`` are recognised by comparing the four bytes; only other ids are
+    converted from hex.
     """
     size = F.octet_length(value)
     error = F.when(size < 5, F.lit(SHORT_FRAME)).when(value.substr(1, 1) != F.lit(_MAGIC), F.lit(BAD_MAGIC))
-    unsigned = F.conv(F.hex(value.substr(2, 4)), 16, 10).cast("long")
+    id_bytes = value.substr(2, 4)
+    unsigned = F.conv(F.hex(id_bytes), 16, 10).cast("long")
     signed = F.when(unsigned >= 2**31, unsigned - 2**32).otherwise(unsigned).cast("int")
+    for schema_id in reversed(known_ids or []):
+        pattern = F.lit(bytearray(int(schema_id).to_bytes(4, "big", signed=True)))
+        signed = F.when(id_bytes == pattern, F.lit(int(schema_id))).otherwise(signed)
     ok = value.isNotNull() & error.isNull()
     return F.when(ok, signed), F.when(ok, value.substr(F.lit(6), size - 5)), error
 
@@ -126,7 +132,7 @@ def decode_framed(
     _, reader = registry.reader_for(reader_subject)
     writers = registry.record_schemas()
     value = F.col("value")
-    schema_id, _, frame_error = frame_columns(value)
+    schema_id, _, frame_error = frame_columns(value, sorted(registry.by_id))
     frame_error_col, id_col = f"{prefix}frame_error", f"{prefix}schema_id"
     df = messages.withColumns({frame_error_col: frame_error, id_col: schema_id})
     sid = F.col(id_col)
@@ -186,7 +192,7 @@ def decode_framed_to_text(messages: DataFrame, registry: Registry, prefix: str =
     """
     writers = registry.record_schemas()
     value = F.col("value")
-    schema_id, _, frame_error = frame_columns(value)
+    schema_id, _, frame_error = frame_columns(value, sorted(registry.by_id))
     frame_error_col, id_col = f"{prefix}frame_error", f"{prefix}schema_id"
     df = messages.withColumns({frame_error_col: frame_error, id_col: schema_id})
     sid = F.col(id_col)
