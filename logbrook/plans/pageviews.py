@@ -89,10 +89,15 @@ def referrer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.count_by(v, "schema_id", "source", name="views")
 
 
-def approx_distinct_users_per_page(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per page: an HyperLogLog++ estimate of distinct users and the exact view count."""
+def approx_distinct_users_per_page(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per page: a HyperLogLog sketch estimate of distinct users and the exact view count.
+
+    DataSketches HLL keeps small sets as exact coupon lists and switches to 2^lg_k
+    registers only for large ones (relative standard error about 0.8% at the default),
+    so the memory per page stays small for the long tail of pages.
+    """
     return views(spark, data_dir).groupBy("pageid").agg(
-        F.approx_count_distinct("userid", rsd).alias("users"), F.count(F.lit(1)).alias("views")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("users"), F.count(F.lit(1)).alias("views")
     )
 
 

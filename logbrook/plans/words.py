@@ -42,13 +42,14 @@ def batch_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 18) -> DataFrame:
     """Vocabulary size per arrival batch and overall (batch_id null): batch_id, lines, distinct_tokens.
 
     A batch holds a second of lines, so its vocabulary is counted exactly from the
-    distinct (batch, token) pairs; a HyperLogLog buffer per batch would cost far more
-    memory than the pairs.  The overall vocabulary is a HyperLogLog++ estimate with
-    relative standard deviation ``rsd``, one fixed-size sketch per task.
+    distinct (batch, token) pairs; a sketch per batch would cost more memory than the
+    pairs.  The overall vocabulary is a HyperLogLog sketch estimate (DataSketches, 2^lg_k
+    registers: relative standard error about 1.04 / 2^(lg_k/2), 0.2% at the default),
+    one fixed-size sketch per task merged at the end.
     """
     text = lines(spark, data_dir)
     words = split_words(text, keep=["batch_id"])
@@ -61,7 +62,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
     exploded = text.select(F.posexplode_outer(tokens(F.col("value"))).alias("pos", "value"))
     overall = exploded.agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("lines"),
-        F.approx_count_distinct("value", rsd).alias("distinct_tokens"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("distinct_tokens"),
     ).select(F.lit(None).cast("long").alias("batch_id"), "lines", "distinct_tokens")
     return per_batch.unionByName(overall)
 
