@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.functions.time import utc_day
+from logbrook.functions.time import utc_day, utc_hour
 from logbrook.operators import aggregates, decode, logs
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, PAGEVIEWS, decoded_messages
 from logbrook.sources.tables import read_all_topics, read_registry, read_table, read_topic, spread
@@ -80,6 +80,18 @@ def bad_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("key", "value", "partition", "offset", "timestamp", "error").distinct()
 
 
+def decode_errors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable pageviews messages per UTC hour of message time and reason: hour, error, messages.
+
+    A rise in one reason at one hour points at a producer rollout gone wrong (a schema
+    registered late, a client writing unframed or truncated values).
+    """
+    decoded = decoded_messages(spark, data_dir)
+    bad = decoded.where(F.col("value").isNotNull() & F.col("error").isNotNull())
+    positions = bad.select("partition", "offset", utc_hour(F.col("timestamp")).alias("hour"), "error").distinct()
+    return aggregates.count_by(positions, "hour", "error", name="messages")
+
+
 def compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, COMPACTED, data_dir)
 

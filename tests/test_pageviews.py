@@ -161,3 +161,14 @@ def test_decode_plain_and_text(spark, expected):
     for r in messages.decode_framed_to_text(spark, data_dir).collect():
         if r.error is None and r.text:
             assert set(json.loads(r.text)) >= {"viewtime", "userid", "pageid"}
+
+
+def test_decode_errors_per_hour(spark, expected):
+    data_dir, _, decoded = expected
+    want = collections.Counter()
+    for env, _, _, err in decoded.values():
+        if env["value"] is not None and err is not None:
+            hour = env["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0)
+            want[(hour, err)] += 1
+    got = {(r.hour, r.error): r.messages for r in messages.decode_errors_per_hour(spark, data_dir).collect()}
+    assert got == dict(want)

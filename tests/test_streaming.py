@@ -72,3 +72,49 @@ def test_keyed_state_keeps_the_highest_offset(spark, scratch_dir):
     jobs.dedupe_stream(stream, dedup, dedup + "_ck").awaitTermination()
     jobs.dedupe_stream(stream, dedup, dedup + "_ck").awaitTermination()
     assert sorted(r.offset for r in spark.read.parquet(dedup).collect()) == [1, 2, 3, 5]
+
+
+def _framed_messages(first_offset, count, bad_every=0):
+    """Made-up framed version 1 pageview messages in partition 0; every ``bad_every``-th is truncated."""
+    ts = dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(first_offset, first_offset + count):
+        user, page = f"User_{i % 3}".encode(), f"Page_{10 + i % 5}".encode()
+        body = bytes([2 * i]) + bytes([2 * len(user)]) + user + bytes([2 * len(page)]) + page
+        value = b"\x00\x00\x00\x00\x01" + body
+        if bad_every and i % bad_every == 0:
+            value = value[:-1]
+        rows.append((user, value, "pageviews", 0, i, ts + dt.timedelta(seconds=i), 0))
+    return rows
+
+
+def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
+    from logbrook import schemas
+    from logbrook.operators import decode
+
+    registry = decode.Registry(by_id={1: schemas.PAGEVIEW_V1_AVRO}, latest={"pageviews-value": (1, 1, schemas.PAGEVIEW_V1_AVRO)})
+    src = os.path.join(scratch_dir, "topic")
+    os.makedirs(src)
+    _write_batch(spark, src, "topic_messages", _framed_messages(0, 20, bad_every=7), schemas.ENVELOPE, 0)
+
+    def decoded():
+        stream = spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        return decode.decode_framed(stream, registry, "pageviews-value")
+
+    table, quarantine, ck = (os.path.join(scratch_dir, x) for x in ("table", "quarantine", "ck"))
+    fields = ["viewtime", "userid", "pageid"]
+    for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck):
+        q.awaitTermination()
+    _write_batch(spark, src, "topic_messages", _framed_messages(20, 10), schemas.ENVELOPE, 1)
+    for _ in range(2):  # the second restart finds nothing new
+        for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck):
+            q.awaitTermination()
+    landed = spark.read.parquet(table)
+    assert sorted(r.offset for r in landed.collect()) == [i for i in range(30) if i not in (0, 7, 14)]
+    assert sorted(r.offset for r in spark.read.parquet(quarantine).collect()) == [0, 7, 14]
+
+    keyed, keyed_q, keyed_ck = (os.path.join(scratch_dir, x) for x in ("keyed", "keyed_q", "keyed_ck"))
+    for _ in range(2):
+        jobs.stream_keyed_upsert(decoded(), fields, keyed, keyed_q, keyed_ck, ["key"], "offset").awaitTermination()
+    view = {r.key: r.offset for r in jobs.keyed_view(spark, keyed, ["key"], "offset").collect()}
+    assert view == {"User_0": 27, "User_1": 28, "User_2": 29}
