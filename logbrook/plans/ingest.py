@@ -10,13 +10,13 @@ reported are the same rows even if a task is recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logbrook import schemas
 from logbrook.functions.time import millis_to_timestamp
-from logbrook.operators import decode
+from logbrook.operators import decode, sequences
 from logbrook.operators.joins import bounded_broadcast
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_all_topics, read_registry, read_topic, spread
@@ -159,15 +159,16 @@ def catch_up_into(
     max_offsets: int = 10_000,
     topic: str = PAGEVIEWS,
     fmt: str = "parquet",
+    bucket_width: int = 1_000_000,
 ) -> DataFrame:
     """Repeat bounded incremental loads until a run finds nothing new; returns all appended rows.
 
     Each run advances every partition by at most ``max_offsets`` distinct offsets, past
     skipped and quarantined messages too, so progress is kept in its own table at
     ``progress_path`` (partition, offset), one directory per run.  The first run starts
-    after the target's largest src_offset per partition.  Finding each partition's
-    cut-off is a per-partition top-``max_offsets`` window, which Spark limits on the map
-    side before its exchange.
+    after the target's largest src_offset per partition.  Each partition's cut-off, its
+    ``max_offsets``-th new offset, is found by ``sequences.nth_smallest`` without
+    ranking a whole partition in one task.
     """
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
@@ -184,11 +185,7 @@ def catch_up_into(
     run = 0
     while True:
         pending = after_positions(topic_rows, progress)
-        offsets = pending.select("partition", "offset").distinct()
-        rank = F.row_number().over(Window.partitionBy("partition").orderBy("offset"))
-        cutoffs = offsets.withColumn("_n", rank).where(F.col("_n") <= max_offsets).groupBy("partition").agg(
-            F.max("offset").alias("offset")
-        )
+        cutoffs = sequences.nth_smallest(pending, ["partition"], "offset", max_offsets, bucket_width)
         cut = cutoffs.checkpoint()
         if cut.limit(1).count() == 0:
             break

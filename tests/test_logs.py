@@ -54,3 +54,18 @@ def test_bucketed_lookbacks_match_a_plain_scan(spark):
         assert [r.m for r in out] == [None] + [max(stamps[:i]) for i in range(1, len(stamps))]
         prev = sequences.previous_row(df, ["k"], ["o"], ["s"], F.floor(F.col("o") / width)).orderBy("o").collect()
         assert [r.previous.s if r.previous else None for r in prev] == [None] + stamps[:-1]
+
+
+def test_nth_smallest_matches_sorting(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up offsets with gaps and repeats in three keys, one of them short.
+    data = {0: rng.sample(range(0, 5000), 900), 1: rng.sample(range(100, 400), 120), 2: list(range(10))}
+    rows = [(k, v) for k, vs in data.items() for v in vs + vs[:5]]
+    df = spark.createDataFrame(rows, "k int, offset long")
+    for n in (1, 7, 100, 500):
+        for width in (3, 50, 10_000):
+            got = {r.k: r.offset for r in sequences.nth_smallest(df, ["k"], "offset", n, width).collect()}
+            want = {k: sorted(set(vs))[min(n, len(set(vs))) - 1] for k, vs in data.items()}
+            assert got == want, (n, width)
