@@ -15,6 +15,7 @@ from logbrook.functions.columns import is_even as is_even_column
 from logbrook.functions.columns import with_constant as add_constant
 from logbrook.functions.time import millis_to_timestamp
 from logbrook.operators import aggregates
+from logbrook.operators.joins import bounded_broadcast
 from logbrook.plans.pageviews import views
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_table, scan_parquet as scan_parquet_path
@@ -105,7 +106,7 @@ def reconcile(landed_rows: DataFrame, topic: DataFrame) -> DataFrame:
     land = unique_landed(landed_rows.select(*KEY, "viewtime", "userid", "pageid")).withColumn("_landed", F.lit(True))
     ends = land.groupBy("src_partition").agg(F.max("src_offset").alias("_end"))
     source = topic.select(*KEY, *[F.col(c).alias(f"t_{c}") for c in ("viewtime", "userid", "pageid")])
-    source = source.join(ends, "src_partition").where(F.col("src_offset") <= F.col("_end")).drop("_end")
+    source = source.join(bounded_broadcast(ends), "src_partition").where(F.col("src_offset") <= F.col("_end")).drop("_end")
     source = source.withColumn("_decoded", F.lit(True))
     both = land.join(source, KEY, "full_outer")
     differs = (

@@ -69,3 +69,14 @@ def test_nth_smallest_matches_sorting(spark):
             got = {r.k: r.offset for r in sequences.nth_smallest(df, ["k"], "offset", n, width).collect()}
             want = {k: sorted(set(vs))[min(n, len(set(vs))) - 1] for k, vs in data.items()}
             assert got == want, (n, width)
+
+
+def test_consumer_lag_without_broadcast_matches(spark, odd_dir):
+    from logbrook.operators import offsets
+    from logbrook.sources.tables import read_all_topics, read_table
+
+    commits, messages = read_table(spark, odd_dir, "consumer_offsets"), read_all_topics(spark, odd_dir)
+    broadcast = {tuple(r) for r in offsets.consumer_lag(commits, messages).collect()}
+    for width in (7, 1000, 10_000_000):
+        bucketed = {tuple(r) for r in offsets.consumer_lag(commits, messages, max_broadcast=0, bucket_width=width).collect()}
+        assert bucketed == broadcast, width
