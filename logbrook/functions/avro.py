@@ -26,6 +26,7 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -414,17 +415,47 @@ def _method_break(df: DataFrame) -> DataFrame:
 
 
 def apply_stages(df: DataFrame, stages, stages_per_method: int = 4) -> tuple[DataFrame, Any]:
-    """Apply a stage generator to ``df``, one projection per stage; returns (df, its result)."""
-    count = 0
-    while True:
-        try:
-            columns = next(stages)
-        except StopIteration as done:
-            return df, done.value
+    """Apply a stage generator (or a ``(stage list, result)`` pair) to ``df``, one projection per
+    stage; returns (df, the decoder's result)."""
+    if isinstance(stages, tuple):
+        stage_list, result = stages
+    else:
+        stage_list, result = _drain(stages)
+    for count, columns in enumerate(stage_list):
         if count and count % stages_per_method == 0:
             df = _method_break(df)
         df = df.withColumns(columns)
-        count += 1
+    return df, result
+
+
+def _drain(stages) -> tuple[list, Any]:
+    out = []
+    while True:
+        try:
+            out.append(next(stages))
+        except StopIteration as done:
+            return out, done.value
+
+
+_BUILT: dict = {}
+
+
+def cached_records_decoder(data: Column, start: Column, writer_of: Column, writers: dict[Any, RecordSchema], prefix: str):
+    """``records_decoder``'s stages and result, built once per Spark context and decoder shape.
+
+    Building the expressions costs thousands of calls into the JVM; column expressions are
+    unresolved and can be reused by any DataFrame with the same input columns.
+    """
+    context = SparkContext._active_spark_context
+    key = (
+        id(context), prefix, str(data), str(start), str(writer_of),
+        tuple((k, tuple((f.name, json.dumps(f.type, sort_keys=True)) for f in w.fields)) for k, w in sorted(writers.items())),
+    )
+    if key not in _BUILT:
+        if len(_BUILT) > 64:
+            _BUILT.clear()
+        _BUILT[key] = _drain(records_decoder(data, start, writer_of, writers, prefix))
+    return _BUILT[key]
 
 
 def decode_record(
@@ -442,7 +473,7 @@ def decode_record(
     """
     data_col = F.col(data) if isinstance(data, str) else data
     always = F.lit(0)
-    df, decoded = apply_stages(df, records_decoder(data_col, start, always, {0: writer}, prefix))
+    df, decoded = apply_stages(df, cached_records_decoder(data_col, start, always, {0: writer}, prefix))
     ok, fields = decoded[0]
     return df, ok, resolve_fields(ok, fields, writer, reader or writer)
 

@@ -138,7 +138,7 @@ def decode_framed(
     sid = F.col(id_col)
 
     readable = {i: w for i, w in writers.items() if w is not None and avro.resolution_error(w, reader) is None}
-    df, decoded = avro.apply_stages(df, avro.records_decoder(value, F.lit(6), sid, readable, prefix=f"{prefix}w_"))
+    df, decoded = avro.apply_stages(df, avro.cached_records_decoder(value, F.lit(6), sid, readable, prefix=f"{prefix}w_"))
     ok_by_id = {i: decoded[i][0] for i in readable}
     fields_by_id = {i: avro.resolve_fields(decoded[i][0], decoded[i][1], readable[i], reader) for i in readable}
 
@@ -197,7 +197,7 @@ def decode_framed_to_text(messages: DataFrame, registry: Registry, prefix: str =
     df = messages.withColumns({frame_error_col: frame_error, id_col: schema_id})
     sid = F.col(id_col)
     records = {i: w for i, w in writers.items() if w is not None}
-    df, decoded = avro.apply_stages(df, avro.records_decoder(value, F.lit(6), sid, records, prefix=f"{prefix}w_"))
+    df, decoded = avro.apply_stages(df, avro.cached_records_decoder(value, F.lit(6), sid, records, prefix=f"{prefix}w_"))
     text = F.lit(None).cast("string")
     for i, (ok, fields) in decoded.items():
         text = F.when((sid == i) & ok, record_json(fields)).otherwise(text)
