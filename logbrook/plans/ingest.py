@@ -112,12 +112,23 @@ def after_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(landable rows, quarantined envelopes).  Null values are skipped; a row lands only when its
-    value decodes and its record key, viewtime, is non-null."""
-    ok = decoded.where(F.col("value").isNotNull() & F.col("error").isNull() & F.col("viewtime").isNotNull())
-    bad = decoded.where(F.col("value").isNotNull() & (F.col("error").isNotNull() | F.col("viewtime").isNull()))
-    quarantine = bad.withColumn("error", F.coalesce("error", F.lit("null_key"))).select(*QUARANTINE_COLUMNS)
-    return landed_shape(ok), quarantine
+    """(landable rows, quarantined envelopes) of one decoded batch, decoded once.
+
+    Null values are skipped; a row lands only when its value decodes and its record key,
+    viewtime, is non-null.  The batch is checkpointed narrow (decoded fields, position,
+    and the envelope only for rejected messages) so that both outputs, and a retried
+    write, read the same decoded rows without decoding again.
+    """
+    present = decoded.where(F.col("value").isNotNull())
+    landable = F.col("error").isNull() & F.col("viewtime").isNotNull()
+    rejected = F.struct(*schemas.ENVELOPE_COLUMNS, F.coalesce("error", F.lit("null_key")).alias("error"))
+    batch = present.select(
+        "viewtime", "userid", "pageid", "referrer", "duration_ms", "partition", "offset",
+        landable.alias("_landable"), F.when(~landable, rejected).alias("_rejected"),
+    ).checkpoint()
+    rows = landed_shape(batch.where(F.col("_landable")))
+    quarantine = batch.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+    return rows, quarantine
 
 
 def ingest_incremental_into(
@@ -143,7 +154,6 @@ def ingest_incremental_into(
     starts = starts.checkpoint()
     pending = spread(after_positions(messages.where(F.col("topic") == topic), starts))
     rows, quarantine = split_decoded(decode.decode_framed(pending, registry, decode.value_subject(topic)))
-    rows = rows.checkpoint()
     tables.append(quarantine, quarantine_path, fmt)
     tables.append(rows, target_path, fmt)
     return rows
@@ -193,7 +203,6 @@ def catch_up_into(
             F.col("offset") <= F.col("_cut")
         ).drop("_cut")
         rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
-        rows = rows.checkpoint()
         tables.append(quarantine, quarantine_path, fmt)
         tables.append(rows, target_path, fmt)
         cut.write.mode("overwrite").parquet(f"{progress_path}/run={run}")
