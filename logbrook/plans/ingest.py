@@ -205,7 +205,7 @@ def catch_up_into(
         rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
         tables.append(quarantine, quarantine_path, fmt)
         tables.append(rows, target_path, fmt)
-        cut.write.mode("overwrite").parquet(f"{progress_path}/run={run}")
+        cut.write.mode("append").parquet(f"{progress_path}/run={run}")
         progress = progress.unionByName(cut.withColumnRenamed("offset", "start")).groupBy("partition").agg(
             F.max("start").alias("start")
         ).checkpoint()

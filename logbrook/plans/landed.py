@@ -127,34 +127,43 @@ def reconcile_landed_with_topic(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile(landed(spark, data_dir), topic_rows(spark, data_dir))
 
 
-def rewrite_without_repeats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Rewrite the landed table at ``path`` keeping one row per source position.
+def rewrite_without_repeats(spark: SparkSession, path: str, new_path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a new version of the landed table at ``path`` to ``new_path``, one row per source position.
 
-    The deduplicated rows are checkpointed first, which cuts their lineage to the
-    files about to be replaced, and then written over the table.
+    The old version is left in place (point the catalog table at ``new_path``, for
+    example with ``ALTER TABLE ... SET LOCATION``, and retire the old files when no
+    reader needs them); the new version is written once, from a checkpoint, so a
+    retried task writes the same rows.  Returns the new version.
     """
     tables.checkpoint_root(spark)
     deduped = unique_landed(spark.read.format(fmt).load(path)).checkpoint()
-    deduped.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    deduped.write.mode("errorifexists").format(fmt).save(new_path)
+    return spark.read.format(fmt).load(new_path)
 
 
-def merge_into_landed(spark: SparkSession, path: str, incoming: DataFrame, fmt: str = "parquet") -> DataFrame:
+def merge_into_landed(
+    spark: SparkSession, path: str, incoming: DataFrame, new_path: str, fmt: str = "parquet"
+) -> DataFrame:
     """Upsert ``incoming`` landed rows into the table at ``path``, keyed on source position.
 
     The table is partitioned by src_partition.  Only the partitions that receive rows
-    are rewritten (dynamic partition overwrite): each keeps its rows whose position is
-    not incoming and takes the incoming rows.  Rerunning with the same input changes
-    nothing.
+    are rewritten: each keeps its rows whose position is not incoming and takes the
+    incoming rows, and the merged partitions are written to ``new_path`` (partitioned
+    the same way) without touching the files at ``path``; untouched partitions stay
+    where they are.  Returns the merged table: the untouched partitions of ``path``
+    plus ``new_path``.  Merging the same input again changes nothing.
     """
     tables.checkpoint_root(spark)
     incoming = incoming.select(*schemas.LANDED_PAGEVIEW_COLUMNS).distinct()
-    current = spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
-    touched = incoming.select("src_partition").distinct()
+    # Rows sharing a position are copies, so the target counts one row per key.
+    current = unique_landed(spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS))
+    touched = bounded_broadcast(incoming.select("src_partition").distinct().checkpoint())
     kept = current.join(touched, "src_partition", "left_semi").join(incoming.select(*KEY), KEY, "left_anti")
     merged = kept.unionByName(incoming).checkpoint()
-    tables.overwrite_partitions(merged, path, ["src_partition"], fmt)
-    return spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
+    merged.write.mode("errorifexists").format(fmt).partitionBy("src_partition").save(new_path)
+    untouched = current.join(touched, "src_partition", "left_anti")
+    rewritten = spark.read.format(fmt).load(new_path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
+    return untouched.unionByName(rewritten)
 
 
 # Reference SQL (DuckDB, tables as views named after them) stating what the queries above return.

@@ -51,17 +51,6 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[st
     writer.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for (dynamic overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .format(fmt)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
-
-
 def show(df: DataFrame, rows: int = 20) -> None:
     """Print rows of a batch result to the console."""
     df.show(rows, truncate=False)

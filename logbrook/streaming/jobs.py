@@ -5,9 +5,10 @@ and returns the started ``StreamingQuery``.  The checkpoint is required: it is
 what lets a restarted job resume where it stopped, without loss and without
 replay.  Appends go through Spark's file sink, which commits each micro-batch
 exactly once.  Aggregates that are re-emitted whole after every trigger
-(complete output) go through ``foreachBatch`` into one directory per batch id,
-overwritten if the batch is replayed, so the newest directory is always the
-whole, current result.
+(complete output) go through ``foreachBatch`` into one directory per batch id;
+a replayed batch appends an exact copy of its rows there, and readers drop such
+copies, so the newest directory is always the whole, current result and nothing
+is ever deleted.
 
 The default trigger processes everything available and stops
 (``availableNow``); pass ``{"processingTime": "1 minute"}`` and the like for a
@@ -42,16 +43,16 @@ def snapshot_writer(path: str):
     """A ``foreachBatch`` function writing each batch's complete result to ``path/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result written by ``snapshot_writer``."""
+    """The newest complete result written by ``snapshot_writer`` (a replay's copy dropped)."""
     snapshots = spark.read.parquet(path)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id").distinct()
 
 
 def to_console(
@@ -83,21 +84,22 @@ def word_count_per_batch(
     """Count the words of each arrival batch separately and print a short preview of each batch.
 
     Counts are grouped by the lines' arrival batch id, so nothing carries over between
-    batches.  Each micro-batch's counts go to ``sink_path/epoch=N`` (overwritten on
-    replay); read them with ``per_batch_counts``, which adds up an arrival batch that
-    was split over several micro-batches.
+    batches.  Each micro-batch's counts go to ``sink_path/epoch=N`` (a replay appends an
+    exact copy); read them with ``per_batch_counts``, which drops such copies and adds
+    up an arrival batch that was split over several micro-batches.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
         counts = split_words(batch, keep=["batch_id"]).groupBy("batch_id", "value").count()
-        counts.write.mode("overwrite").parquet(f"{sink_path}/epoch={epoch}")
+        counts.write.mode("append").parquet(f"{sink_path}/epoch={epoch}")
         tables.show(counts, preview_rows)
 
     return _start(lines.writeStream.foreachBatch(write), trigger, checkpoint).start()
 
 
 def per_batch_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).groupBy("batch_id", "value").agg(F.sum("count").alias("count"))
+    unique = spark.read.parquet(sink_path).distinct()
+    return unique.groupBy("batch_id", "value").agg(F.sum("count").alias("count"))
 
 
 # ---------------------------------------------------------------- topic landing
@@ -156,8 +158,8 @@ def stream_keyed_upsert(
     """Upsert decoded messages into a keyed table (record key and ordering field are parameters).
 
     Each micro-batch is reduced to one row per record key (greatest ordering field, then
-    offset and partition) and written to its own directory, overwritten if the batch is
-    replayed, so a replay changes nothing.  ``keyed_view`` reads the table: per key, the
+    offset and partition) and written to its own directory; a replayed batch writes the
+    same rows again, which the read side collapses, so a replay changes nothing.  ``keyed_view`` reads the table: per key, the
     row with the greatest ordering field, later batches winning ties.
     """
 
@@ -165,8 +167,8 @@ def stream_keyed_upsert(
         good = _decoded_text(batch.where(F.col("value").isNotNull() & F.col("error").isNull()), fields)
         order = F.struct(F.col(ordering), F.col("offset"), F.col("partition"))
         best = good.groupBy(*record_key).agg(F.max_by(F.struct(*good.columns), order).alias("_row"))
-        best.select("_row.*").write.mode("overwrite").parquet(f"{table_path}/_batch={batch_id}")
-        _quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_path}/_batch={batch_id}")
+        best.select("_row.*").write.mode("append").parquet(f"{table_path}/_batch={batch_id}")
+        _quarantined(batch).write.mode("append").parquet(f"{quarantine_path}/_batch={batch_id}")
 
     return _start(decoded.writeStream.foreachBatch(write), trigger, checkpoint).start()
 

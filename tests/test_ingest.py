@@ -47,10 +47,16 @@ def test_pageviews_table_lands_each_position_once(spark, small_dir, scratch_dir)
 
 def test_merge_and_dedupe_are_idempotent(spark, odd_dir, scratch_dir):
     target = _copy_landed(spark, odd_dir, scratch_dir, partition_by=["src_partition"])
+    before = _rows(spark.read.parquet(target))
     incoming = landed.topic_rows(spark, odd_dir)
-    merged = _rows(landed.merge_into_landed(spark, target, incoming))
-    keys = Counter((r[6], r[7]) for r in merged)  # sorted columns: src_offset, src_partition last
-    assert max(keys.values()) >= 1
-    assert _rows(landed.merge_into_landed(spark, target, incoming)) == merged
-    deduped = landed.rewrite_without_repeats(spark, target)
+    merged_df = landed.merge_into_landed(spark, target, incoming, os.path.join(scratch_dir, "v2"))
+    merged = _rows(merged_df)
+    assert merged_df.count() == merged_df.select("src_partition", "src_offset").distinct().count()
+    assert _rows(spark.read.parquet(target)) == before  # the old version is untouched
+    # Merging the same rows into the merged version changes nothing.
+    merged_df.write.partitionBy("src_partition").parquet(os.path.join(scratch_dir, "merged"))
+    again = landed.merge_into_landed(spark, os.path.join(scratch_dir, "merged"), incoming, os.path.join(scratch_dir, "v3"))
+    assert _rows(again) == merged
+    deduped = landed.rewrite_without_repeats(spark, target, os.path.join(scratch_dir, "deduped"))
     assert deduped.count() == deduped.select("src_partition", "src_offset").distinct().count()
+    assert _rows(deduped) == Counter(set(before.elements()))
