@@ -37,7 +37,11 @@ def stream_topic(
 ) -> DataFrame:
     """Unbounded read of one topic (all topics when ``topic`` is None) from the earliest message."""
     if kafka_options is not None:
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        reader = (
+            spark.readStream.format("kafka")
+            .option("startingOffsets", "earliest")
+            .option("kafka.isolation.level", "read_committed")
+        )
         reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
         return reader.options(**kafka_options).load().select(*schemas.ENVELOPE_COLUMNS)
     messages = stream_table(spark, data_dir, "topic_messages", schemas.ENVELOPE, max_files_per_trigger)

@@ -4,6 +4,11 @@ Each function streams a table of ``data_dir`` (every file present is new
 input), runs its job with the ``availableNow`` trigger into a fresh folder
 under the session's checkpoint directory, waits for it to catch up, and
 returns what the job's sink holds.
+
+Decoding streams read the schema registry once, when the stream starts: a
+running stream cannot change its output columns, so a schema registered later
+takes effect at the next restart (its messages are quarantined as
+unknown_schema until then).
 """
 
 from __future__ import annotations
