@@ -257,6 +257,8 @@ def load_pageviews_into(
 def load_pageviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pageviews topic into a new pageviews table partitioned by page."""
     ws = tables.new_workspace(spark, "pageviews-table")
+    columns = schemas.PAGEVIEWS_TABLE_DDL + ", _src_partition INT, _src_offset BIGINT"
+    tables.create_table(spark, f"pageviews_{ws.rsplit('-', 1)[-1]}", columns, ["pageid"], f"{ws}/pageviews")
     return load_pageviews_into(
         spark, read_topic(spark, PAGEVIEWS, data_dir), read_registry(spark, data_dir),
         f"{ws}/pageviews", f"{ws}/pageviews_quarantine",

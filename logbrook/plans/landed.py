@@ -16,7 +16,7 @@ from logbrook.functions.columns import with_constant as add_constant
 from logbrook.functions.time import millis_to_timestamp
 from logbrook.operators import aggregates
 from logbrook.operators.joins import bounded_broadcast
-from logbrook.plans.pageviews import views
+from logbrook.plans.pageviews import PAGEVIEW_FIELDS, views
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_table, scan_parquet as scan_parquet_path
 from logbrook.sources.tables import table_path
@@ -88,7 +88,7 @@ def with_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decodable pageviews positions shaped as landed rows."""
-    v = views(spark, data_dir)
+    v = views(spark, data_dir, *PAGEVIEW_FIELDS)
     return v.select(
         "viewtime", "userid", "pageid", "referrer", "duration_ms",
         millis_to_timestamp(F.col("viewtime")).alias("ts"),

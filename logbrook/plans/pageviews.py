@@ -32,27 +32,31 @@ def decoded_messages(spark: SparkSession, data_dir: str, topic: str = PAGEVIEWS)
     return decode_framed(spread(read_topic(spark, topic, data_dir)), registry, value_subject(topic))
 
 
-def distinct_views(decoded: DataFrame, *extra: str) -> DataFrame:
-    """One row per distinct (partition, offset) whose value decodes, with the decoded fields."""
+def distinct_views(decoded: DataFrame, *columns) -> DataFrame:
+    """One row per distinct (partition, offset) whose value decodes, with the given columns.
+
+    Copies of a position are identical, so a distinct over the position and any of its
+    columns keeps one row per position; it is a hash aggregation on keys alone, and
+    only the columns a query uses are shuffled.  ``columns`` are names or named Column
+    expressions; by default, the schema id and every decoded field.
+    """
     ok = decoded.where(F.col("value").isNotNull() & F.col("error").isNull())
-    cols = ["partition", "offset", "schema_id", *PAGEVIEW_FIELDS, *extra]
-    # Copies of a position are identical, so a distinct over the decoded columns keeps one
-    # row per (partition, offset); it is a hash aggregation on keys alone.
-    return ok.select(*cols).distinct()
+    wanted = columns or ("schema_id", *PAGEVIEW_FIELDS)
+    return ok.select("partition", "offset", *wanted).distinct()
 
 
-def views(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return distinct_views(decoded_messages(spark, data_dir), *extra)
+def views(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    return distinct_views(decoded_messages(spark, data_dir), *columns)
 
 
 def topic_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per page, from the encoded pageviews messages: pageid, count."""
-    return aggregates.count_by(views(spark, data_dir), "pageid")
+    return aggregates.count_by(views(spark, data_dir, "pageid"), "pageid")
 
 
 def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct users per UTC hour of view time and page: hour, pageid, views, users."""
-    v = views(spark, data_dir).withColumn("hour", utc_hour(millis_to_timestamp(F.col("viewtime"))))
+    v = views(spark, data_dir, utc_hour(millis_to_timestamp(F.col("viewtime"))).alias("hour"), "pageid", "userid")
     return v.groupBy("hour", "pageid").agg(
         F.count(F.lit(1)).alias("views"), F.countDistinct("userid").alias("users")
     )
@@ -60,13 +64,13 @@ def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewing users and views per UTC day of view time: day, users, views."""
-    v = views(spark, data_dir).withColumn("day", utc_day(millis_to_timestamp(F.col("viewtime"))))
+    v = views(spark, data_dir, utc_day(millis_to_timestamp(F.col("viewtime"))).alias("day"), "userid")
     return v.groupBy("day").agg(F.countDistinct("userid").alias("users"), F.count(F.lit(1)).alias("views"))
 
 
 def top_pages_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed pages of each UTC day: day, rank, pageid, views (ties by pageid)."""
-    v = views(spark, data_dir).withColumn("day", utc_day(millis_to_timestamp(F.col("viewtime"))))
+    v = views(spark, data_dir, utc_day(millis_to_timestamp(F.col("viewtime"))).alias("day"), "pageid")
     counts = aggregates.count_by(v, "day", "pageid", name="views")
     top = aggregates.top_k_per_group(counts, ["day"], [F.desc("views"), F.asc("pageid")], k)
     return top.select("day", F.col("rank").cast("int"), "pageid", "views")
@@ -85,7 +89,7 @@ def referrer_source(referrer):
 
 def referrer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per writer schema id and referrer source: schema_id, source, views."""
-    v = views(spark, data_dir).withColumn("source", referrer_source(F.col("referrer")))
+    v = views(spark, data_dir, "schema_id", referrer_source(F.col("referrer")).alias("source"))
     return aggregates.count_by(v, "schema_id", "source", name="views")
 
 
@@ -96,7 +100,7 @@ def approx_distinct_users_per_page(spark: SparkSession, data_dir: str, lg_k: int
     registers only for large ones (relative standard error about 0.8% at the default),
     so the memory per page stays small for the long tail of pages.
     """
-    return views(spark, data_dir).groupBy("pageid").agg(
+    return views(spark, data_dir, "pageid", "userid").groupBy("pageid").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("users"), F.count(F.lit(1)).alias("views")
     )
 
@@ -112,7 +116,7 @@ def heavy_hitter_users(spark: SparkSession, data_dir: str, threshold: float = 0.
     # The per-user counts are small; checkpointing them lets the total and the result
     # share one decoding pass.
     tables.checkpoint_root(spark)
-    counts = aggregates.count_by(views(spark, data_dir), "userid", name="views").checkpoint()
+    counts = aggregates.count_by(views(spark, data_dir, "userid"), "userid", name="views").checkpoint()
     total = counts.agg(F.sum("views")).first()[0] or 0
     return counts.where(F.col("views") >= F.lit(threshold * total))
 
@@ -147,7 +151,7 @@ def publish_page_counts_to(
 def republish_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable position re-encoded as a plain version 1 Avro record keyed by user id."""
     v1 = avro.parse_record_schema(schemas.PAGEVIEW_V1_AVRO)
-    v = views(spark, data_dir)
+    v = views(spark, data_dir, *v1.field_names)
     body = avro.encode_record({f: F.col(f) for f in v1.field_names}, v1)
     return v.select(
         F.col("partition").alias("src_partition"),
