@@ -18,7 +18,7 @@ from logbrook.operators import aggregates
 from logbrook.operators.joins import bounded_broadcast
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, views
 from logbrook.sinks import tables
-from logbrook.sources.tables import read_table, scan_parquet as scan_parquet_path
+from logbrook.sources.tables import read_table, read_topic, scan_parquet as scan_parquet_path
 from logbrook.sources.tables import table_path
 
 LANDED = "landed_pageviews"
@@ -127,6 +127,28 @@ def reconcile_landed_with_topic(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile(landed(spark, data_dir), topic_rows(spark, data_dir))
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the landed table trails the pageviews topic, per topic partition.
+
+    landed_end_offset is the largest src_offset landed for the partition (null if
+    none); backlog counts the distinct messages past it (all of them when nothing is
+    landed) and oldest_backlog_timestamp is the earliest message time among them.
+    The landed ends (one row per partition) are broadcast behind a row bound.
+    """
+    ends = landed(spark, data_dir).groupBy("src_partition").agg(F.max("src_offset").alias("landed_end_offset"))
+    topic = read_topic(spark, "pageviews", data_dir).select("partition", "offset", "timestamp").distinct()
+    joined = topic.join(
+        bounded_broadcast(ends.withColumnRenamed("src_partition", "partition")), "partition", "left"
+    )
+    pending = F.col("landed_end_offset").isNull() | (F.col("offset") > F.col("landed_end_offset"))
+    return joined.groupBy("partition").agg(
+        F.max("landed_end_offset").alias("landed_end_offset"),
+        (F.max("offset") + 1).alias("log_end_offset"),
+        F.count_if(pending).alias("backlog"),
+        F.min(F.when(pending, F.col("timestamp"))).alias("oldest_backlog_timestamp"),
+    )
+
+
 def rewrite_without_repeats(spark: SparkSession, path: str, new_path: str, fmt: str = "parquet") -> DataFrame:
     """Write a new version of the landed table at ``path`` to ``new_path``, one row per source position.
 
@@ -193,3 +215,14 @@ SELECT viewtime, userid, pageid, referrer, duration_ms, ts, src_offset, src_part
 WITH_CONSTANT_SQL = "SELECT *, 'data is fun' AS happy FROM text_lines"
 
 LANDED_DEDUPE_SQL = "SELECT DISTINCT * FROM landed_pageviews"
+
+LANDING_BACKLOG_SQL = """
+WITH ends AS (SELECT src_partition, max(src_offset) AS landed_end_offset FROM landed_pageviews GROUP BY src_partition),
+t AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_messages WHERE topic = 'pageviews')
+SELECT t."partition", max(e.landed_end_offset) AS landed_end_offset, max(t."offset") + 1 AS log_end_offset,
+       count(*) FILTER (WHERE e.landed_end_offset IS NULL OR t."offset" > e.landed_end_offset) AS backlog,
+       min(t."timestamp") FILTER (WHERE e.landed_end_offset IS NULL OR t."offset" > e.landed_end_offset)
+         AS oldest_backlog_timestamp
+FROM t LEFT JOIN ends e ON e.src_partition = t."partition"
+GROUP BY t."partition"
+"""

@@ -42,6 +42,7 @@ CASES = [
     (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
     (offsets.commit_regressions, offsets.COMMIT_REGRESSIONS_SQL),
     (offsets.read_since_committed, offsets.UNREAD_MESSAGES_SQL),
+    (landed.landing_backlog, landed.LANDING_BACKLOG_SQL),
 ]
 
 
