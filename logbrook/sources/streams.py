@@ -37,10 +37,12 @@ def stream_topic(
 ) -> DataFrame:
     """Unbounded read of one topic (all topics when ``topic`` is None) from the earliest message."""
     if kafka_options is not None:
+        # A topic has few partitions; splitting them keeps decoding spread over the cluster.
         reader = (
             spark.readStream.format("kafka")
             .option("startingOffsets", "earliest")
             .option("kafka.isolation.level", "read_committed")
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
         )
         reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
         return reader.options(**kafka_options).load().select(*schemas.ENVELOPE_COLUMNS)

@@ -50,12 +50,14 @@ def read_topic(
     broker through Spark's Kafka source, committed messages only.
     """
     if kafka_options is not None:
+        # A topic has few partitions; splitting them keeps decoding spread over the cluster.
         reader = (
             spark.read.format("kafka")
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
             .option("kafka.isolation.level", "read_committed")
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
         )
         return reader.options(**kafka_options).load().select(*schemas.ENVELOPE_COLUMNS)
     messages = read_table(spark, data_dir, "topic_messages")
