@@ -116,6 +116,28 @@ def keyed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.changelog(compacted_topic(spark, data_dir))
 
 
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the keyed topic: messages and value bytes before and after compaction.
+
+    Sizes the log cleaner's work: distinct messages and their value bytes, then the
+    live keys and value bytes the compacted state keeps.
+    """
+    topic = compacted_topic(spark, data_dir)
+    before = logs.dedupe_positions(topic.select("partition", "offset", F.octet_length("value").alias("_bytes")))
+    before = before.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("value_bytes")
+    )
+    state = logs.compact(topic).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("live_keys"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("live_value_bytes"),
+    )
+    return before.join(state, "partition", "left").select(
+        "partition", "messages", "value_bytes",
+        F.coalesce("live_keys", F.lit(0)).alias("live_keys"),
+        F.coalesce("live_value_bytes", F.lit(0)).cast("long").alias("live_value_bytes"),
+    )
+
+
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message dump with one row per (topic, partition, offset)."""
     return logs.dedupe_positions(read_all_topics(spark, data_dir))
@@ -303,3 +325,19 @@ WITH m AS ({_KEYED_MESSAGES}),
 last AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id DESC) AS rn FROM m)
 SELECT key, value, line_id FROM last WHERE rn = 1 AND value IS NOT NULL
 """
+
+COMPACTION_SAVINGS_SQL = "WITH " + _COMPACTED.format(extra="") + """,
+before AS (
+  SELECT "partition", count(*) AS messages, coalesce(sum(b), 0) AS value_bytes
+  FROM (SELECT DISTINCT "partition", "offset", octet_length(value) AS b
+        FROM topic_messages WHERE topic = 'pageviews-compacted')
+  GROUP BY "partition"
+),
+after AS (
+  SELECT "partition", count(*) AS live_keys, coalesce(sum(strlen(value)), 0) AS live_value_bytes
+  FROM state GROUP BY "partition"
+)
+SELECT b."partition", b.messages, b.value_bytes, coalesce(a.live_keys, 0) AS live_keys,
+       coalesce(a.live_value_bytes, 0) AS live_value_bytes
+FROM before b LEFT JOIN after a ON a."partition" = b."partition"
+"""

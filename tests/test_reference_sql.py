@@ -43,6 +43,7 @@ CASES = [
     (offsets.commit_regressions, offsets.COMMIT_REGRESSIONS_SQL),
     (offsets.read_since_committed, offsets.UNREAD_MESSAGES_SQL),
     (landed.landing_backlog, landed.LANDING_BACKLOG_SQL),
+    (messages.compaction_savings, messages.COMPACTION_SAVINGS_SQL),
 ]
 
 
