@@ -14,7 +14,6 @@ unknown_schema until then).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logbrook import schemas
 from logbrook.operators import decode

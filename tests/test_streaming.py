@@ -7,7 +7,6 @@ import os
 import time
 
 from logbrook import schemas
-from logbrook.sources.streams import stream_lines, stream_topic
 from logbrook.streaming import jobs
 
 
@@ -25,11 +24,6 @@ def _lines(batch_id, values, first_id):
     return [(first_id + i, batch_id, now, v) for i, v in enumerate(values)]
 
 
-def _flat_source(folder):
-    # Each batch directory holds one file; the stream reads the files of all of them.
-    return folder
-
-
 def test_word_counts_over_batches_and_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "lines")
     os.makedirs(src)
