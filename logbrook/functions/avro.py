@@ -411,7 +411,7 @@ def _method_break(df: DataFrame) -> DataFrame:
     runs interpreted.  A generator starts a new generated method, so breaking the chain
     every few projections keeps each method small enough to be compiled.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(F.inline(F.array(F.struct("*"))))
 
 
 def apply_stages(df: DataFrame, stages, stages_per_method: int = 4) -> tuple[DataFrame, Any]:
