@@ -36,14 +36,16 @@ def decode_framed(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_avro_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed topic's unframed values decoded with schema id 1; 'bad_body' unless exactly one record."""
     registry = decode.Registry.load(read_registry(spark, data_dir))
-    decoded = decode.decode_plain(spread(read_topic(spark, PROCESSED, data_dir)), registry.by_id[1])
+    topic = read_topic(spark, PROCESSED, data_dir).select("partition", "offset", "value")
+    decoded = decode.decode_plain(spread(topic), registry.by_id[1])
     return decoded.select("partition", "offset", "viewtime", "userid", "pageid", "error").distinct()
 
 
 def decode_framed_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pageviews position decoded with its writer's schema alone, as JSON text ('' for null)."""
     registry = decode.Registry.load(read_registry(spark, data_dir))
-    decoded = decode.decode_framed_to_text(spread(read_topic(spark, PAGEVIEWS, data_dir)), registry)
+    topic = read_topic(spark, PAGEVIEWS, data_dir).select("partition", "offset", "value")
+    decoded = decode.decode_framed_to_text(spread(topic), registry)
     return decoded.select("partition", "offset", "text", "error").distinct()
 
 
@@ -75,7 +77,7 @@ def schema_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews messages whose non-null value does not decode, with their envelope and the reason."""
-    decoded = decoded_messages(spark, data_dir)
+    decoded = decoded_messages(spark, data_dir, ("key", "partition", "offset", "timestamp"))
     bad = decoded.where(F.col("value").isNotNull() & F.col("error").isNotNull())
     return bad.select("key", "value", "partition", "offset", "timestamp", "error").distinct()
 
@@ -86,7 +88,7 @@ def decode_errors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     A rise in one reason at one hour points at a producer rollout gone wrong (a schema
     registered late, a client writing unframed or truncated values).
     """
-    decoded = decoded_messages(spark, data_dir)
+    decoded = decoded_messages(spark, data_dir, ("partition", "offset", "timestamp"))
     bad = decoded.where(F.col("value").isNotNull() & F.col("error").isNotNull())
     positions = bad.select("partition", "offset", utc_hour(F.col("timestamp")).alias("hour"), "error").distinct()
     return aggregates.count_by(positions, "hour", "error", name="messages")

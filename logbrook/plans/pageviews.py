@@ -26,10 +26,18 @@ PAGEVIEWS = "pageviews"
 PAGEVIEW_FIELDS = ["viewtime", "userid", "pageid", "referrer", "duration_ms"]
 
 
-def decoded_messages(spark: SparkSession, data_dir: str, topic: str = PAGEVIEWS) -> DataFrame:
-    """Every message of the topic with schema_id, the resolved fields and error."""
+def decoded_messages(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("partition", "offset"), topic: str = PAGEVIEWS
+) -> DataFrame:
+    """Every message of the topic with ``keep``, value, schema_id, the resolved fields and error.
+
+    Only ``keep`` and the value are read: the decoding chain passes its input columns
+    through generators, which column pruning cannot see past, so the narrowing is done
+    here, before it.
+    """
     registry = Registry.load(read_registry(spark, data_dir))
-    return decode_framed(spread(read_topic(spark, topic, data_dir)), registry, value_subject(topic))
+    messages = read_topic(spark, topic, data_dir).select(*dict.fromkeys((*keep, "value")))
+    return decode_framed(spread(messages), registry, value_subject(topic))
 
 
 def distinct_views(decoded: DataFrame, *columns) -> DataFrame:
@@ -123,7 +131,7 @@ def heavy_hitter_users(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 def latest_view_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest decodable view by timestamp, then offset, then partition."""
-    decoded = decoded_messages(spark, data_dir)
+    decoded = decoded_messages(spark, data_dir, ("partition", "offset", "timestamp"))
     ok = decoded.where(F.col("value").isNotNull() & F.col("error").isNull())
     cols = ["viewtime", "pageid", "referrer", "duration_ms", "timestamp", "partition", "offset"]
     return aggregates.latest_per_key(ok, ["userid"], ["timestamp", "offset", "partition"], cols)

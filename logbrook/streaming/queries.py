@@ -35,9 +35,13 @@ def _await(queries) -> None:
             raise q.exception()
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str, topic: str = PAGEVIEWS) -> DataFrame:
+def _decoded_stream(spark: SparkSession, data_dir: str, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """The decoded pageviews stream; ``keep`` narrows the envelope columns carried through decoding."""
     registry = decode.Registry.load(read_registry(spark, data_dir))
-    return decode.decode_framed(stream_topic(spark, topic, data_dir), registry, decode.value_subject(topic))
+    stream = stream_topic(spark, PAGEVIEWS, data_dir)
+    if keep is not None:
+        stream = stream.select(*dict.fromkeys((*keep, "value")))
+    return decode.decode_framed(stream, registry, decode.value_subject(PAGEVIEWS))
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +94,15 @@ def ingest_stream_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running views per page over the decoded pageviews stream."""
     ws = tables.new_workspace(spark, "stream-page-counts")
-    _await(jobs.page_count_stream(_decoded_stream(spark, data_dir), f"{ws}/counts", f"{ws}/_checkpoint"))
+    _await(jobs.page_count_stream(_decoded_stream(spark, data_dir, ()), f"{ws}/counts", f"{ws}/_checkpoint"))
     return jobs.latest_snapshot(spark, f"{ws}/counts")
 
 
 def windowed_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per page in one-minute event-time windows over the topic stream, late messages included."""
     ws = tables.new_workspace(spark, "windowed-page-counts")
-    _await(jobs.windowed_page_count_stream(_decoded_stream(spark, data_dir), f"{ws}/counts", f"{ws}/_checkpoint"))
+    decoded = _decoded_stream(spark, data_dir, ("partition", "offset", "timestamp"))
+    _await(jobs.windowed_page_count_stream(decoded, f"{ws}/counts", f"{ws}/_checkpoint"))
     return jobs.latest_snapshot(spark, f"{ws}/counts")
 
 
