@@ -69,3 +69,12 @@ def test_produce_keeps_a_key_in_one_partition(spark, scratch_dir):
     back = spark.read.parquet(scratch_dir + "/counts").withColumn("f", F.input_file_name())
     per_key = back.groupBy("key").agg(F.countDistinct("f").alias("files")).collect()
     assert back.count() == 50 and all(r.files == 1 for r in per_key)
+
+
+def test_literal_table_keeps_the_declared_types(spark):
+    from logbrook.sources.tables import literal_table
+
+    rows = [("Java", "20000"), ("Python", "100000"), ("Scala", "3000")]
+    df = literal_table(spark, rows, "language string, users_count string")
+    assert df.schema.simpleString() == "struct<language:string,users_count:string>"
+    assert [tuple(r) for r in df.collect()] == rows
