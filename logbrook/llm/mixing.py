@@ -80,52 +80,91 @@ def mix(
     """Add to every document its ``size`` in words, its source's size and target, and the ``shards`` that take it.
 
     ``shards`` has an entry for each copy in the mix and is empty for a document that is left out.  Each source's
-    taken words differ from its target by about half a document.  A null source is a source of its own, the last
+    taken words differ from its target by less than half a document.  A null source is a source of its own, the last
     one; null and empty texts have size 0.  Rows with equal or null keys are taken together.  Reruns give the same
     mix.  Columns of ``docs`` named like a result are replaced.
     """
     docs = docs.drop(*ADDED)
     draw = F.xxhash64(F.lit(seed), key)
-    dealt = docs.select(
-        F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(BLOCKS)).alias("block")
+    dealt = checkpointed(
+        docs.select(F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw")).withColumn("block", F.pmod("draw", F.lit(BLOCKS)))
     )
+    plan = checkpointed(_block_plan(dealt, weights, most_copies, levels, seed))
+    plan = plan.join(_corrections(dealt, plan, most_copies), F.expr("mix_source <=> fix_source"), "left")
+    return (
+        _placed(docs.withColumns({"size": word_count(text), "mix_draw": draw}), checkpointed(plan), source, F.pmod(draw, F.lit(BLOCKS)))
+        .withColumn(
+            "shards",
+            F.when(~F.equal_null("mix_draw", "fix_draw"), F.col("shards"))
+            .when(F.col("gap") < 0, F.slice("shards", F.lit(1), F.size("shards") - 1))
+            .otherwise(F.concat("shards", F.array(F.pmod("mix_draw", F.lit(1 << levels)).cast("int")))),
+        )
+        .select(*docs.columns, *ADDED)
+    )
+
+
+def _block_plan(dealt: DataFrame, weights: tuple[float, ...], most_copies: int, levels: int, seed: int) -> DataFrame:
+    """For every block of a source the shards of its draws, the first ``passes`` of which take all its documents.
+
+    In the block in which a source reaches its target (``partly``), the last draw takes the documents up to ``cut``.
+    """
     blocks = checkpointed(dealt.groupBy("source", "block").agg(F.sum("size").alias("words")))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
     permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block")
     quotas = (
-        blocks.join(targets, blocks["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+        blocks.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source"))
+        .select("b.*", "source_size", "target")
         .withColumn("passes", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int"))
         .withColumn("left", F.col("target") - F.col("passes") * F.col("source_size"))
         .withColumn("left", F.col("left") - (F.sum("words").over(permuted) - F.col("words")))
-        .withColumn("more", (F.col("left") > 0).cast("int"))
+        .withColumn("draws", F.col("passes") + (F.col("left") > 0).cast("int"))
+    )
+    draws = quotas.select("source", "block", F.explode(F.sequence(F.lit(0), "draws")).alias("copy")).where("copy > 0")
+    shards = (
+        split_among_shards(draws, levels, seed).groupBy("source", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
     )
-    draws = quotas.select("source", "block", F.explode(F.sequence(F.lit(0), F.col("passes") + F.col("more"))).alias("copy"))
-    draws = split_among_shards(draws.where("copy > 0"), levels, seed)
-    shards = draws.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
-
-    # Of the block in which a source reaches its target, documents are taken up to a cut in hash order.
     partial = quotas.where("left > 0 AND left < words").select("source", "block", "left")
-    within = Window.partitionBy("source").orderBy("draw")
     cuts = (
         dealt.alias("d").join(partial.alias("p"), F.expr("d.source <=> p.source AND d.block = p.block"))
         .select("d.source", "d.block", "draw", "size", "left")
-        .withColumn("reached", F.sum("size").over(within))
+        .withColumn("reached", F.sum("size").over(Window.partitionBy("source").orderBy("draw")))
         .groupBy("source", "block")
         .agg(F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("left"), F.col("draw"))).alias("cut"), F.lit(True).alias("partly"))
     )
-    plan = checkpointed(
-        quotas.select("source", "block", "source_size", "target", "passes").alias("q")
+    return (
+        quotas.alias("q")
         .join(shards.alias("s"), F.expr("q.source <=> s.source AND q.block = s.block"), "left")
         .join(cuts.alias("c"), F.expr("q.source <=> c.source AND q.block = c.block"), "left")
-        .selectExpr("q.source AS mix_source", "q.block AS mix_block", "source_size", "target", "passes", "shards AS all_shards", "partly", "cut")
+        .selectExpr("q.source AS mix_source", "q.block AS mix_block", "source_size", "target", "passes", "shards AS block_shards", "partly", "cut")
     )
-    left_out = F.col("partly") & (draw > F.coalesce("cut", F.lit(-(1 << 63))))
-    taken = F.coalesce("all_shards", F.array().cast("array<int>"))
+
+
+def _placed(rows: DataFrame, plan: DataFrame, source: str, block: Column) -> DataFrame:
+    """``rows`` (with ``mix_draw``) with the plan of their block and the ``shards`` that take each."""
+    left_out = F.coalesce("partly", F.lit(False)) & (F.col("mix_draw") > F.coalesce("cut", F.lit(-(1 << 63))))
+    shards = F.coalesce("block_shards", F.array().cast("array<int>"))
+    return rows.join(plan, rows[source].eqNullSafe(plan["mix_source"]) & (block == plan["mix_block"])).withColumn(
+        "shards", F.when(left_out, F.slice(shards, F.lit(1), F.col("passes"))).otherwise(shards)
+    )
+
+
+def _corrections(dealt: DataFrame, plan: DataFrame, most_copies: int) -> DataFrame:
+    """For each source the words still missing from its target (``gap``) and the document whose size comes nearest.
+
+    Taking that document once more, or once less if the gap is negative, closes the gap but for the difference.
+    """
+    rows = dealt.withColumnRenamed("draw", "mix_draw")
+    taken = _placed(rows, plan, "source", rows["block"]).groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("size") * F.size("shards"))).alias("gap")
+    )
+    open_plan = plan.join(taken.withColumnRenamed("source", "gap_source"), F.expr("mix_source <=> gap_source"))
+    usable = F.when(F.col("gap") > 0, F.size("shards") < most_copies).otherwise(F.size("shards") > 0)
+    rest = F.abs(F.abs("gap") - F.col("size"))
     return (
-        docs.join(plan, docs[source].eqNullSafe(plan["mix_source"]) & (F.pmod(draw, F.lit(BLOCKS)) == plan["mix_block"]))
-        .withColumn("size", word_count(text))
-        .withColumn("shards", F.when(left_out, F.slice(taken, 1, F.col("passes"))).otherwise(taken))
-        .select(*docs.columns, *ADDED)
+        _placed(rows, open_plan, "source", rows["block"]).where(usable & (rest < F.abs("gap")))
+        .groupBy(F.col("source").alias("fix_source"))
+        .agg(F.min_by("mix_draw", F.struct(rest, "mix_draw")).alias("fix_draw"), F.first("gap").alias("gap"))
     )
 
 
