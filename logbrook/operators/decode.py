@@ -22,15 +22,10 @@ from pyspark.sql import functions as F
 
 from logbrook.functions import avro
 
-# A registry larger than this is not metadata any more; refuse rather than collect it.
-MAX_REGISTRY_ROWS = 100_000
-
 SHORT_FRAME = "short_frame"
 BAD_MAGIC = "bad_magic"
 UNKNOWN_SCHEMA = "unknown_schema"
 BAD_BODY = "bad_body"
-# The writer schema is known but cannot be read as the reader schema.
-INCOMPATIBLE_SCHEMA = "incompatible_schema"
 
 _MAGIC = bytearray(b"\x00")
 
@@ -44,16 +39,12 @@ class Registry:
 
     @classmethod
     def load(cls, registry: DataFrame) -> "Registry":
-        rows = registry.select("schema_id", "subject", "version", "schema").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} rows")
-        reg = cls()
-        for r in rows:
-            reg.by_id[r.schema_id] = r.schema
-            best = reg.latest.get(r.subject)
-            if best is None or r.version > best[0]:
-                reg.latest[r.subject] = (r.version, r.schema_id, r.schema)
-        return reg
+        """Each schema id's text and each subject's latest schema; the decoder is built from them."""
+        writers = registry.groupBy("schema_id").agg(F.first("schema").alias("schema"))
+        latest = latest_schemas(registry).collect()
+        return cls(
+            {r.schema_id: r.schema for r in writers.collect()}, {r.subject: (r.version, r.schema_id, r.schema) for r in latest}
+        )
 
     def reader_for(self, subject: str) -> tuple[int, avro.RecordSchema]:
         if subject not in self.latest:
@@ -126,8 +117,8 @@ def decode_framed(
 
     Adds ``schema_id`` (the frame's id, null without a valid frame), one column per reader
     field and ``error``: null on success or for a null value, else the first failing check
-    of short_frame, bad_magic, unknown_schema, incompatible_schema, bad_body.  Fields are
-    null unless the value decodes.
+    of short_frame, bad_magic, unknown_schema, bad_body.  A body whose schema cannot be read
+    as the subject's is a bad one.  Fields are null unless the value decodes.
     """
     _, reader = registry.reader_for(reader_subject)
     writers = registry.record_schemas()
@@ -150,7 +141,6 @@ def decode_framed(
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.col(frame_error_col).isNotNull(), F.col(frame_error_col))
         .when(~sid.isin(known), F.lit(UNKNOWN_SCHEMA))
-        .when(~sid.isin(list(readable)), F.lit(INCOMPATIBLE_SCHEMA))
         .when(~ok_any, F.lit(BAD_BODY))
     )
     out = {"schema_id": sid}
@@ -187,8 +177,8 @@ def decode_framed_to_text(messages: DataFrame, registry: Registry, prefix: str =
     """Decode framed values with their writer's schema alone into JSON text.
 
     Adds ``text`` ('' for a null value, null on error) and ``error`` (short_frame,
-    bad_magic, unknown_schema, bad_body, or incompatible_schema for a registered
-    schema that is not a flat record).  No resolution and no defaults are applied.
+    bad_magic, unknown_schema or bad_body, which a registered schema that is not a
+    flat record also gives).  No resolution and no defaults are applied.
     """
     writers = registry.record_schemas()
     value = F.col("value")
@@ -201,12 +191,10 @@ def decode_framed_to_text(messages: DataFrame, registry: Registry, prefix: str =
     text = F.lit(None).cast("string")
     for i, (ok, fields) in decoded.items():
         text = F.when((sid == i) & ok, record_json(fields)).otherwise(text)
-    readable = [i for i, w in writers.items() if w is not None]
     error = (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.col(frame_error_col).isNotNull(), F.col(frame_error_col))
         .when(~sid.isin(sorted(registry.by_id)), F.lit(UNKNOWN_SCHEMA))
-        .when(~sid.isin(readable), F.lit(INCOMPATIBLE_SCHEMA))
         .when(text.isNull(), F.lit(BAD_BODY))
     )
     out = {
@@ -228,13 +216,12 @@ def resolve_schemas(messages: DataFrame, registry_df: DataFrame, registry: Regis
 
     Adds schema_id, writer_schema (looked up by id through a broadcast join; null when
     unknown), and the subject's latest schema as reader_schema_id and reader_schema.
-    The registry has been bounded by ``Registry.load``; it is reduced to one row per
-    id before it is broadcast.
+    Positions are made distinct before the schema texts are attached.
     """
     schema_id, _, _ = frame_columns(F.col("value"))
     writers = registry_df.groupBy("schema_id").agg(F.first("schema").alias("writer_schema"))
     reader_id = registry.latest[subject][1]
     framed = messages.withColumn("schema_id", schema_id)
-    return framed.join(F.broadcast(writers), "schema_id", "left").withColumns(
+    return framed.join(writers, "schema_id", "left").withColumns(
         {"reader_schema_id": F.lit(reader_id), "reader_schema": F.lit(registry.by_id[reader_id])}
     )

@@ -1,10 +1,4 @@
-"""Consumer positions: latest commits, lag against the log, backward commits.
-
-Commit tables are small next to the log (one row per commit), and the latest
-commit per (group, topic, partition) is smaller still.  That table is checked
-against a row bound before it is broadcast to the log side; beyond the bound
-the join falls back to an ordinary shuffle join.
-"""
+"""Consumer positions: latest commits, lag against the log, backward commits."""
 
 from __future__ import annotations
 
@@ -12,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logbrook.operators import aggregates, sequences
-from logbrook.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from logbrook.operators.logs import dedupe_positions
+from logbrook.operators.positions import from_offsets
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 
@@ -25,76 +19,36 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _unread_by_broadcast(unique: DataFrame, latest: DataFrame) -> DataFrame:
-    """Messages at or past each commit, with the commits broadcast to the message side."""
-    side = F.broadcast(latest.select(*GROUP_PARTITION, "committed_offset"))
-    joined = unique.join(side, ["topic", "partition"]).where(F.col("offset") >= F.col("committed_offset"))
-    return joined.groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("lag"))
-
-
-def _unread_by_buckets(unique: DataFrame, latest: DataFrame, width: int) -> DataFrame:
-    """The same count without a broadcast: whole offset buckets after the commit's bucket are
-    summed from per-bucket counts, and only the commit's own bucket is joined row by row."""
-    bucket = F.floor(F.col("offset") / width)
-    per_bucket = unique.groupBy("topic", "partition", bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-    later = Window.partitionBy("topic", "partition").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    suffix = per_bucket.withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
-    commits = latest.select(*GROUP_PARTITION, "committed_offset").withColumn(
-        "_bucket", F.floor(F.col("committed_offset") / width)
-    )
-    key = ["topic", "partition", "_bucket"]
-    after = commits.join(suffix.select(*key, "_after"), key, "left")
-    # Commits past the last bucket with messages: every later bucket is empty.
-    last = per_bucket.groupBy("topic", "partition").agg(F.max("_bucket").alias("_last"))
-    after = after.join(last, ["topic", "partition"], "left").withColumn(
-        "_after",
-        F.when(F.col("_after").isNotNull(), F.col("_after"))
-        .when(F.col("_bucket") > F.col("_last"), F.lit(0))
-        .otherwise(F.lit(None)),
-    )
-    within = (
-        unique.withColumn("_bucket", bucket)
-        .join(commits, key)
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy(*GROUP_PARTITION)
-        .agg(F.count(F.lit(1)).alias("_within"))
-    )
-    # A commit inside a bucket gap sees the suffix of the next bucket with messages.
-    following = Window.partitionBy("topic", "partition").orderBy("_bucket").rowsBetween(0, Window.unboundedFollowing)
-    totals_from = per_bucket.withColumn("_from", F.sum("_n").over(following)).select("topic", "partition", "_bucket", "_from")
-    gap = commits.join(after.select(*GROUP_PARTITION, "_after"), GROUP_PARTITION).where(F.col("_after").isNull())
-    gap_counts = (
-        gap.join(totals_from.withColumnRenamed("_bucket", "_b"), ["topic", "partition"])
-        .where(F.col("_b") > F.col("_bucket"))
-        .groupBy(*GROUP_PARTITION)
-        .agg(F.max("_from").alias("_gap"))
-    )
-    out = after.select(*GROUP_PARTITION, "_after").join(within, GROUP_PARTITION, "left").join(
-        gap_counts, GROUP_PARTITION, "left"
-    )
-    lag = F.coalesce("_after", "_gap", F.lit(0)) + F.coalesce("_within", F.lit(0))
-    return out.select(*GROUP_PARTITION, lag.alias("lag"))
-
+def _unread(unique: DataFrame, latest: DataFrame, width: int) -> DataFrame:
+    """Messages at or past each commit.
 
-def consumer_lag(
-    commits: DataFrame, messages: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS, bucket_width: int = 1_000_000
-) -> DataFrame:
+    Messages and commits are merged by offset and counted backwards inside offset buckets; the messages of all
+    later buckets are added.  So a message is counted once, however many groups read its partition.
+    """
+    key = ["topic", "partition", "bucket"]
+    group = F.struct("group_id").alias("commit")
+    events = unique.select("topic", "partition", "offset", F.lit(1).alias("n"), F.lit(None).cast("struct<group_id: string>").alias("commit"))
+    events = events.union(latest.select("topic", "partition", F.col("committed_offset").alias("offset"), F.lit(0), group))
+    events = events.withColumn("bucket", F.floor(F.col("offset") / width))
+    backwards = Window.partitionBy(*key).orderBy(F.desc("offset"), F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    after = events.groupBy(*key).agg(F.sum("n").alias("n")).select(*key, F.coalesce(F.sum("n").over(later), F.lit(0)).alias("after"))
+    within = events.withColumn("within", F.sum("n").over(backwards)).where("commit IS NOT NULL")
+    return within.join(after, key).select("commit.group_id", "topic", "partition", (F.col("within") + F.col("after")).alias("lag"))
+
+
+def consumer_lag(commits: DataFrame, messages: DataFrame, bucket_width: int = 1_000_000) -> DataFrame:
     """Latest committed offset, log end and unread message count per (group, topic, partition).
 
     lag counts the distinct messages at or past the committed offset; it is never an
-    offset difference, because offsets have gaps.  The latest commits (one row per
-    group and partition) are broadcast to the messages when they number at most
-    ``max_broadcast``; beyond that, the count is assembled from offset buckets so that
-    no task holds a whole topic partition.
+    offset difference, because offsets have gaps.
     """
     latest = latest_commits(commits)
     unique = dedupe_positions(messages.select("topic", "partition", "offset"))
     ends = unique.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
-    small = latest.limit(max_broadcast + 1).count() <= max_broadcast
-    unread = _unread_by_broadcast(unique, latest) if small else _unread_by_buckets(unique, latest, bucket_width)
     return (
         latest.join(ends, ["topic", "partition"], "left")
-        .join(unread, GROUP_PARTITION, "left")
+        .join(_unread(unique, latest, bucket_width), GROUP_PARTITION, "left")
         .select(*GROUP_PARTITION, "committed_offset", "committed_at", "log_end_offset",
                 F.coalesce("lag", F.lit(0)).alias("lag"))
     )
@@ -123,8 +77,5 @@ def read_since_committed(messages: DataFrame, commits: DataFrame, group_id: str,
     Partitions without a commit contribute every row; repeated rows stay repeated.
     """
     mine = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-    starts = bounded_broadcast(latest_commits(mine).select("partition", "committed_offset"))
-    topic_rows = messages.where(F.col("topic") == topic)
-    joined = topic_rows.join(starts, "partition", "left")
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return joined.where(keep).select(*[c for c in messages.columns])
+    starts = {r.partition: r.committed_offset for r in latest_commits(mine).collect()}  # one for each partition
+    return messages.where((F.col("topic") == topic) & from_offsets(starts))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from logbrook import schemas
 from logbrook.functions.time import millis_to_timestamp
 from logbrook.operators import decode, sequences
-from logbrook.operators.joins import bounded_broadcast
+from logbrook.operators.positions import before_offsets, from_offsets, next_offsets
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_all_topics, read_registry, read_topic, spread
 
@@ -85,9 +85,17 @@ def archive_all_topics(spark: SparkSession, messages: DataFrame, base_path: str,
     return base_path
 
 
+def register_archives(spark: SparkSession, base_path: str, database: str) -> None:
+    """Make each topic's folder a table of ``database``, named after the topic."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for (name,) in spark.read.parquet(base_path).select("target_table").distinct().collect():
+        tables.create_table(spark, f"{database}.`{name}`", schemas.LANDED_ENVELOPE_DDL, location=f"{base_path}/target_table={name}")
+
+
 def ingest_batch_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every topic into its own new table; the appended rows with their target table."""
     base = archive_all_topics(spark, read_all_topics(spark, data_dir), tables.new_workspace(spark, "archive-all"))
+    register_archives(spark, base, f"archive_{base.rsplit('-', 1)[-1]}")
     return spark.read.parquet(base).select(*schemas.ENVELOPE_COLUMNS, "target_table")
 
 
@@ -104,11 +112,10 @@ def landed_shape(decoded: DataFrame) -> DataFrame:
     )
 
 
-def after_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages past their partition's start offset (``starts``: partition, start); absent partitions
-    start at the beginning.  ``starts`` has one row per partition and is broadcast behind a row bound."""
-    joined = messages.join(bounded_broadcast(starts), "partition", "left")
-    return joined.where(F.col("start").isNull() | (F.col("offset") > F.col("start"))).drop("start")
+def append_quarantine(spark: SparkSession, rejected: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append rejected messages past those that ``path`` already holds, so that a repeated load adds none again."""
+    held = next_offsets(_read_or_empty(spark, path, rejected.schema, fmt))
+    tables.append(rejected.where(from_offsets(held)), path, fmt)
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,12 +156,10 @@ def ingest_incremental_into(
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
     target = _read_or_empty(spark, target_path, schemas.LANDED_PAGEVIEWS, fmt)
-    starts = target.groupBy(F.col("src_partition").alias("partition")).agg(F.max("src_offset").alias("start"))
-    # One row per partition: computed once, so the target is scanned once.
-    starts = starts.checkpoint()
-    pending = spread(after_positions(messages.where(F.col("topic") == topic), starts))
+    starts = next_offsets(target, "src_partition", "src_offset")
+    pending = spread(messages.where((F.col("topic") == topic) & from_offsets(starts)))
     rows, quarantine = split_decoded(decode.decode_framed(pending, registry, decode.value_subject(topic)))
-    tables.append(quarantine, quarantine_path, fmt)
+    append_quarantine(spark, quarantine, quarantine_path, fmt)
     tables.append(rows, target_path, fmt)
     return rows
 
@@ -187,36 +192,28 @@ def catch_up_into(
     # Start after both the recorded progress and the target's own largest landed offset, so
     # a run that appended rows but died before recording its progress is not loaded again.
     target = _read_or_empty(spark, target_path, schemas.LANDED_PAGEVIEWS, fmt)
-    progress = target.select(F.col("src_partition").alias("partition"), F.col("src_offset").alias("start"))
+    starts = next_offsets(target, "src_partition", "src_offset")
     if _exists(spark, progress_path):
-        progress = progress.unionByName(spark.read.parquet(progress_path).withColumnRenamed("offset", "start"))
-    progress = progress.groupBy("partition").agg(F.max("start").alias("start")).checkpoint()
-    batches = []
+        done = next_offsets(spark.read.parquet(progress_path))
+        starts = {p: max(starts.get(p, 0), done.get(p, 0)) for p in starts.keys() | done.keys()}
+    first = dict(starts)
     run = 0
     while True:
-        pending = after_positions(topic_rows, progress)
+        pending = topic_rows.where(from_offsets(starts))
         cutoffs = sequences.nth_smallest(pending, ["partition"], "offset", max_offsets, bucket_width)
         cut = cutoffs.checkpoint()
-        if cut.limit(1).count() == 0:
+        ends = next_offsets(cut)
+        if not ends:
             break
-        window = pending.join(F.broadcast(cut.withColumnRenamed("offset", "_cut")), "partition").where(
-            F.col("offset") <= F.col("_cut")
-        ).drop("_cut")
+        window = pending.where(before_offsets(ends))
         rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
-        tables.append(quarantine, quarantine_path, fmt)
+        append_quarantine(spark, quarantine, quarantine_path, fmt)
         tables.append(rows, target_path, fmt)
         cut.write.mode("append").parquet(f"{progress_path}/run={run}")
-        progress = progress.unionByName(cut.withColumnRenamed("offset", "start")).groupBy("partition").agg(
-            F.max("start").alias("start")
-        ).checkpoint()
-        batches.append(rows)
+        starts |= ends
         run += 1
-    if not batches:
-        return spark.createDataFrame([], schemas.LANDED_PAGEVIEWS)
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
+    loaded = spark.read.format(fmt).load(target_path) if run else spark.createDataFrame([], schemas.LANDED_PAGEVIEWS)
+    return loaded.where(from_offsets(first, "src_partition", "src_offset")).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
 
 
 # ---------------------------------------------------------------- pageviews table
@@ -241,16 +238,16 @@ def load_pageviews_into(
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
     existing = _read_or_empty(spark, table_path, PAGEVIEWS_TABLE, fmt)
-    starts = existing.groupBy(F.col("_src_partition").alias("partition")).agg(F.max("_src_offset").alias("start"))
-    starts = starts.checkpoint()
-    pending = after_positions(messages.where(F.col("topic") == topic), starts)
+    starts = next_offsets(existing, "_src_partition", "_src_offset")
+    pending = spread(messages.where((F.col("topic") == topic) & from_offsets(starts)))
     rows, quarantine = split_decoded(decode.decode_framed(pending, registry, decode.value_subject(topic)))
     table_rows = rows.select(
         "viewtime", "userid", "pageid", "ts",
         F.col("src_partition").alias("_src_partition"), F.col("src_offset").alias("_src_offset"),
     ).distinct()
-    tables.append(quarantine.distinct(), quarantine_path, fmt)
-    tables.append(table_rows, table_path, fmt, partition_by=["pageid"])
+    append_quarantine(spark, quarantine.distinct(), quarantine_path, fmt)
+    # Rows of a page meet in few tasks, and a page with many rows is split over several.
+    tables.append(table_rows.hint("rebalance", "pageid"), table_path, fmt, partition_by=["pageid"])
     return spark.read.format(fmt).load(table_path).select("viewtime", "userid", "pageid", "ts")
 
 
@@ -258,11 +255,14 @@ def load_pageviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pageviews topic into a new pageviews table partitioned by page."""
     ws = tables.new_workspace(spark, "pageviews-table")
     columns = schemas.PAGEVIEWS_TABLE_DDL + ", _src_partition INT, _src_offset BIGINT"
-    tables.create_table(spark, f"pageviews_{ws.rsplit('-', 1)[-1]}", columns, ["pageid"], f"{ws}/pageviews")
-    return load_pageviews_into(
+    name = f"pageviews_{ws.rsplit('-', 1)[-1]}"
+    tables.create_table(spark, name, columns, ["pageid"], f"{ws}/pageviews")
+    load_pageviews_into(
         spark, read_topic(spark, PAGEVIEWS, data_dir), read_registry(spark, data_dir),
         f"{ws}/pageviews", f"{ws}/pageviews_quarantine",
     )
+    spark.catalog.recoverPartitions(name)  # the catalog learns of the pages' folders
+    return spark.table(name).select("viewtime", "userid", "pageid", "ts")
 
 
 # Reference SQL (DuckDB) stating what one archive run appends to new tables.

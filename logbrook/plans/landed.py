@@ -14,12 +14,13 @@ from logbrook import schemas
 from logbrook.functions.columns import is_even as is_even_column
 from logbrook.functions.columns import with_constant as add_constant
 from logbrook.functions.time import millis_to_timestamp
-from logbrook.operators import aggregates
-from logbrook.operators.joins import bounded_broadcast
+from logbrook.operators import aggregates, decode
+from logbrook.operators.positions import before_offsets, next_offsets
+from logbrook.plans.ingest import append_quarantine, split_decoded
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, views
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_table, read_topic, scan_parquet as scan_parquet_path
-from logbrook.sources.tables import table_path
+from logbrook.sources.tables import spread, table_path
 
 LANDED = "landed_pageviews"
 KEY = ["src_partition", "src_offset"]
@@ -104,9 +105,8 @@ def reconcile(landed_rows: DataFrame, topic: DataFrame) -> DataFrame:
     partitions present in the landed table take part.
     """
     land = unique_landed(landed_rows.select(*KEY, "viewtime", "userid", "pageid")).withColumn("_landed", F.lit(True))
-    ends = land.groupBy("src_partition").agg(F.max("src_offset").alias("_end"))
     source = topic.select(*KEY, *[F.col(c).alias(f"t_{c}") for c in ("viewtime", "userid", "pageid")])
-    source = source.join(bounded_broadcast(ends), "src_partition").where(F.col("src_offset") <= F.col("_end")).drop("_end")
+    source = source.where(before_offsets(next_offsets(landed_rows, *KEY), *KEY))
     source = source.withColumn("_decoded", F.lit(True))
     both = land.join(source, KEY, "full_outer")
     differs = (
@@ -133,13 +133,10 @@ def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_end_offset is the largest src_offset landed for the partition (null if
     none); backlog counts the distinct messages past it (all of them when nothing is
     landed) and oldest_backlog_timestamp is the earliest message time among them.
-    The landed ends (one row per partition) are broadcast behind a row bound.
     """
     ends = landed(spark, data_dir).groupBy("src_partition").agg(F.max("src_offset").alias("landed_end_offset"))
     topic = read_topic(spark, "pageviews", data_dir).select("partition", "offset", "timestamp").distinct()
-    joined = topic.join(
-        bounded_broadcast(ends.withColumnRenamed("src_partition", "partition")), "partition", "left"
-    )
+    joined = topic.join(ends.withColumnRenamed("src_partition", "partition"), "partition", "left")
     pending = F.col("landed_end_offset").isNull() | (F.col("offset") > F.col("landed_end_offset"))
     return joined.groupBy("partition").agg(
         F.max("landed_end_offset").alias("landed_end_offset"),
@@ -154,11 +151,9 @@ def rewrite_without_repeats(spark: SparkSession, path: str, new_path: str, fmt:
 
     The old version is left in place (point the catalog table at ``new_path``, for
     example with ``ALTER TABLE ... SET LOCATION``, and retire the old files when no
-    reader needs them); the new version is written once, from a checkpoint, so a
-    retried task writes the same rows.  Returns the new version.
+    reader needs them).  Returns the new version.
     """
-    tables.checkpoint_root(spark)
-    deduped = unique_landed(spark.read.format(fmt).load(path)).checkpoint()
+    deduped = unique_landed(spark.read.format(fmt).load(path))
     deduped.write.mode("errorifexists").format(fmt).save(new_path)
     return spark.read.format(fmt).load(new_path)
 
@@ -179,15 +174,27 @@ def merge_into_landed(
     incoming = incoming.select(*schemas.LANDED_PAGEVIEW_COLUMNS).distinct()
     # Rows sharing a position are copies, so the target counts one row per key.
     current = unique_landed(spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS))
-    touched = bounded_broadcast(incoming.select("src_partition").distinct().checkpoint())
-    kept = current.join(touched, "src_partition", "left_semi").join(incoming.select(*KEY), KEY, "left_anti")
-    merged = kept.unionByName(incoming).checkpoint()
+    touched = F.col("src_partition").isin(sorted(next_offsets(incoming, *KEY)))
+    kept = current.where(touched).join(incoming.select(*KEY), KEY, "left_anti")
+    merged = kept.unionByName(incoming)
     merged.write.mode("errorifexists").format(fmt).partitionBy("src_partition").save(new_path)
-    untouched = current.join(touched, "src_partition", "left_anti")
+    untouched = current.where(~touched)
     rewritten = spark.read.format(fmt).load(new_path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
     return untouched.unionByName(rewritten)
 
 
+def merge_topic_into_landed(
+    spark: SparkSession, messages: DataFrame, registry_df: DataFrame, path: str, new_path: str, quarantine_path: str, topic: str = "pageviews"
+) -> DataFrame:
+    """Decode ``topic`` once, upsert what decodes into the landed table at ``path`` and quarantine the rest."""
+    tables.checkpoint_root(spark)
+    registry = decode.Registry.load(registry_df)
+    decoded = decode.decode_framed(spread(messages.where(F.col("topic") == topic)), registry, decode.value_subject(topic))
+    rows, rejected = split_decoded(decoded)
+    append_quarantine(spark, rejected.distinct(), quarantine_path)
+    return merge_into_landed(spark, path, rows, new_path)
+
+
 # Reference SQL (DuckDB, tables as views named after them) stating what the queries above return.
 
 PAGE_COUNTS_SQL = "SELECT pageid, count(*) AS count FROM landed_pageviews GROUP BY pageid"

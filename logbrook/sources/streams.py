@@ -1,8 +1,7 @@
 """Unbounded sources: topic streams and text line streams.
 
 Offline, a stream is a directory of Parquet files read by Spark's file source;
-each new file is new input.  A data directory holding several tables is read
-with a file-name filter, so a single table file can drive a stream.  With
+each new file is new input, whether the table is one file or a folder of files.  With
 ``kafka_options`` the topic is read from a broker instead.
 """
 
@@ -21,11 +20,14 @@ def stream_table(
     schema,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name``: ``<name>.parquet`` itself or the files of a directory."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name``, a single Parquet file or a folder of them.
+
+    The path's last letter is written as a pattern, because the file source accepts a single file only from a pattern.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_topic(

@@ -65,18 +65,13 @@ def read_topic(
 
 
 def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Spread a batch scan that arrives in fewer partitions than the session has cores.
+    """Deal rows out to as many tasks as the session's ``logbrook.scanTasks`` says; without it, leave the scan as it is.
 
-    Row-heavy work that runs before the first shuffle (decoding, tokenising) is
-    otherwise bound to the scan's splits; a small file with one row group is one task.
-    Rows are hash-partitioned on ``keys`` (deterministic, so a retried task gets the
-    same rows).  Large inputs already have more splits than cores and pass through
-    unchanged.
+    Decoding and tokenising run before the first shuffle and so in the scan's tasks.  A table of one small file
+    is one task; a session that reads such tables sets the number of its cores.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    tasks = df.sparkSession.conf.get("logbrook.scanTasks", None)
+    return df.repartition(int(tasks), *keys) if tasks and not df.isStreaming else df
 
 
 def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ the session before the first start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +48,14 @@ def snapshot_writer(path: str):
     return write
 
 
+def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The current row of every key, where each batch under ``path`` holds the keys that it changed."""
+    changes = spark.read.parquet(path)
+    rest = [c for c in changes.columns if c not in (*key, "batch_id")]
+    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+    return newest.select(*key, "_row.*")
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result written by ``snapshot_writer`` (a replay's copy dropped)."""
     snapshots = spark.read.parquet(path)
@@ -92,7 +100,11 @@ def word_count_per_batch(
     def write(batch: DataFrame, epoch: int) -> None:
         counts = split_words(batch, keep=["batch_id"]).groupBy("batch_id", "value").count()
         counts.write.mode("append").parquet(f"{sink_path}/epoch={epoch}")
-        tables.show(counts, preview_rows)
+        written = batch.sparkSession.read.parquet(f"{sink_path}/epoch={epoch}").distinct()
+        first = Window.partitionBy("batch_id").orderBy(F.desc("count"), "value")
+        preview = written.withColumn("place", F.row_number().over(first)).where(F.col("place") <= preview_rows)
+        for row in preview.orderBy("batch_id", "place").toLocalIterator():
+            print(f"batch {row.batch_id}: {row['count']} {row.value}")
 
     return _start(lines.writeStream.foreachBatch(write), trigger, checkpoint).start()
 
@@ -126,13 +138,13 @@ def stream_append(
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
-    trigger: dict | None = None,
+    trigger: dict = LANDING_TRIGGER,
 ) -> list[StreamingQuery]:
     """Append decoded messages as text key and JSON value to a table partitioned by partition.
 
     Null values pass as null; values that do not decode go to the quarantine table with
     their envelope.  Both sinks are file sinks with their own checkpoints, so each
-    micro-batch lands exactly once.
+    micro-batch lands exactly once.  By default they commit once a minute until they are stopped.
     """
     good = _decoded_text(decoded.where(F.col("value").isNull() | F.col("error").isNull()), fields)
     landing = (
@@ -160,7 +172,7 @@ def stream_keyed_upsert(
     Each micro-batch is reduced to one row per record key (greatest ordering field, then
     offset and partition) and written to its own directory; a replayed batch writes the
     same rows again, which the read side collapses, so a replay changes nothing.  ``keyed_view`` reads the table: per key, the
-    row with the greatest ordering field, later batches winning ties.
+    row with the greatest ordering field, then offset and partition.  ``quarantined_view`` reads the rejected messages.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -176,12 +188,17 @@ def stream_keyed_upsert(
 def keyed_view(spark: SparkSession, table_path: str, record_key: list[str], ordering: str) -> DataFrame:
     """The current rows of a keyed table written by ``stream_keyed_upsert``."""
     rows = spark.read.parquet(table_path)
-    order = F.struct(F.col(ordering), F.col("_batch"))
+    order = F.struct(F.col(ordering), F.col("offset"), F.col("partition"))
     keep = [c for c in rows.columns if c != "_batch"]
     best = rows.groupBy(*record_key).agg(F.max_by(F.struct(*keep), order).alias("_row"))
     return best.select("_row.*")
 
 
+def quarantined_view(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The messages that ``stream_keyed_upsert`` rejected, without the copies that a replayed batch appended."""
+    return spark.read.parquet(quarantine_path).distinct().drop("_batch")
+
+
 # ---------------------------------------------------------------- stateful topic streams
 
 
@@ -203,7 +220,7 @@ def keyed_state_stream(
     """Maintain the compacted state of a keyed topic: the highest-offset message per (partition, key).
 
     A later arrival with a lower offset never overwrites; a key whose latest message is a
-    tombstone has no row.  The whole state is written after each trigger.
+    tombstone has a null value.  Each trigger writes the keys that changed; ``keyed_state`` reads them.
     """
     keyed = messages.where(F.col("key").isNotNull())
     latest = keyed.groupBy("partition", "key").agg(
@@ -211,16 +228,21 @@ def keyed_state_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        live = batch.where(F.col("_last.value").isNotNull()).select(
+        changed = batch.select(
             as_text(F.col("key")).alias("key"),
             as_text(F.col("_last.value")).alias("value"),
             "partition",
             F.col("_last.offset").alias("offset"),
             F.col("_last.timestamp").alias("timestamp"),
         )
-        snapshot_writer(sink_path)(live, batch_id)
+        snapshot_writer(sink_path)(changed, batch_id)
+
+    return _start(latest.writeStream.outputMode("update").foreachBatch(write), trigger, checkpoint).start()
+
 
-    return _start(latest.writeStream.outputMode("complete").foreachBatch(write), trigger, checkpoint).start()
+def keyed_state(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The live keys of a topic that ``keyed_state_stream`` follows, with their latest messages."""
+    return latest_rows(spark, sink_path, ["partition", "key"]).where(F.col("value").isNotNull())
 
 
 def page_count_stream(
@@ -239,8 +261,8 @@ def windowed_page_count_stream(
     """Views per page in tumbling event-time windows of the message timestamp.
 
     Each position counts once however often it is delivered, and nothing is dropped
-    as late: there is no watermark, so window counts stay open and the whole result is
-    written after each trigger.
+    as late: there is no watermark, so window counts stay open.  Each trigger writes the
+    counts that changed; ``latest_rows`` reads them.
     """
     ok = decoded.where(F.col("value").isNotNull() & F.col("error").isNull())
     unique = ok.select("partition", "offset", "pageid", "timestamp").dropDuplicates(["partition", "offset"])
@@ -248,5 +270,5 @@ def windowed_page_count_stream(
     shaped = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "pageid", "views"
     )
-    writer = shaped.writeStream.outputMode("complete").foreachBatch(snapshot_writer(sink_path))
+    writer = shaped.writeStream.outputMode("update").foreachBatch(snapshot_writer(sink_path))
     return _start(writer, trigger, checkpoint).start()

@@ -64,7 +64,7 @@ def ingest_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{ws}/pageviews"
     tables.create_table(spark, f"landing_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
     decoded = _decoded_stream(spark, data_dir)
-    _await(jobs.stream_append(spark, decoded, PAGEVIEW_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint"))
+    _await(jobs.stream_append(spark, decoded, PAGEVIEW_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
     return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def ingest_processed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.create_table(spark, f"processed_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
     registry = decode.Registry.load(read_registry(spark, data_dir))
     decoded = decode.decode_plain(stream_topic(spark, PROCESSED, data_dir), registry.by_id[1])
-    _await(jobs.stream_append(spark, decoded, V1_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint"))
+    _await(jobs.stream_append(spark, decoded, V1_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
     return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
 
 
@@ -103,7 +103,8 @@ def windowed_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = tables.new_workspace(spark, "windowed-page-counts")
     decoded = _decoded_stream(spark, data_dir, ("partition", "offset", "timestamp"))
     _await(jobs.windowed_page_count_stream(decoded, f"{ws}/counts", f"{ws}/_checkpoint"))
-    return jobs.latest_snapshot(spark, f"{ws}/counts")
+    counts = jobs.latest_rows(spark, f"{ws}/counts", ["window_start", "pageid"])
+    return counts.select("window_start", "window_end", "pageid", "views")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +118,4 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted state of the keyed topic, maintained from its stream."""
     ws = tables.new_workspace(spark, "stream-keyed-state")
     _await(jobs.keyed_state_stream(stream_topic(spark, COMPACTED, data_dir), f"{ws}/state", f"{ws}/_checkpoint"))
-    return jobs.latest_snapshot(spark, f"{ws}/state")
+    return jobs.keyed_state(spark, f"{ws}/state").select("key", "value", "partition", "offset", "timestamp")

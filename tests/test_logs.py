@@ -78,5 +78,5 @@ def test_consumer_lag_without_broadcast_matches(spark, odd_dir):
     commits, messages = read_table(spark, odd_dir, "consumer_offsets"), read_all_topics(spark, odd_dir)
     broadcast = {tuple(r) for r in offsets.consumer_lag(commits, messages).collect()}
     for width in (7, 1000, 10_000_000):
-        bucketed = {tuple(r) for r in offsets.consumer_lag(commits, messages, max_broadcast=0, bucket_width=width).collect()}
+        bucketed = {tuple(r) for r in offsets.consumer_lag(commits, messages, bucket_width=width).collect()}
         assert bucketed == broadcast, width

@@ -7,7 +7,7 @@ import os
 import time
 
 from logbrook import schemas
-from logbrook.streaming import jobs
+from logbrook.streaming import jobs, queries
 
 
 def _write_batch(spark, folder, name, rows, schema, index):
@@ -59,7 +59,7 @@ def test_keyed_state_keeps_the_highest_offset(spark, scratch_dir):
     stream = spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1).parquet(src + "/*")
     out = os.path.join(scratch_dir, "state")
     jobs.keyed_state_stream(stream, out, out + "_ck").awaitTermination()
-    rows = jobs.latest_snapshot(spark, out).collect()
+    rows = jobs.keyed_state(spark, out).collect()
     assert [(r.key, r.value, r.offset) for r in rows] == [("k", "new", 5)]
 
     dedup = os.path.join(scratch_dir, "dedup")
@@ -97,11 +97,11 @@ def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
 
     table, quarantine, ck = (os.path.join(scratch_dir, x) for x in ("table", "quarantine", "ck"))
     fields = ["viewtime", "userid", "pageid"]
-    for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck):
+    for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck, jobs.DEFAULT_TRIGGER):
         q.awaitTermination()
     _write_batch(spark, src, "topic_messages", _framed_messages(20, 10), schemas.ENVELOPE, 1)
     for _ in range(2):  # the second restart finds nothing new
-        for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck):
+        for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck, jobs.DEFAULT_TRIGGER):
             q.awaitTermination()
     landed = spark.read.parquet(table)
     assert sorted(r.offset for r in landed.collect()) == [i for i in range(30) if i not in (0, 7, 14)]
@@ -112,3 +112,28 @@ def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
         jobs.stream_keyed_upsert(decoded(), fields, keyed, keyed_q, keyed_ck, ["key"], "offset").awaitTermination()
     view = {r.key: r.offset for r in jobs.keyed_view(spark, keyed, ["key"], "offset").collect()}
     assert view == {"User_0": 27, "User_1": 28, "User_2": 29}
+
+
+def test_a_batch_writes_only_the_keys_that_changed(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "state")
+    os.makedirs(src)
+    ts = dt.datetime(2026, 3, 2)
+    stream = lambda: spark.readStream.schema(schemas.ENVELOPE).parquet(src + "/*")
+    for number, keys in enumerate(["abc", "b"]):  # made-up messages
+        rows = [(k.encode(), f"{k}{number}".encode(), "c", 0, 10 * number + i, ts, 0) for i, k in enumerate(keys)]
+        _write_batch(spark, src, "topic_messages", rows, schemas.ENVELOPE, number)
+        jobs.keyed_state_stream(stream(), out, out + "_ck").awaitTermination()
+    assert spark.read.parquet(out).where("batch_id = 1").count() == 1
+    assert {r.key: r.value for r in jobs.keyed_state(spark, out).collect()} == {"a": "a0", "b": "b1", "c": "c0"}
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, scratch_dir):
+    for name in ("topic_messages", "text_lines", "schema_registry"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    every = [
+        queries.word_count_running, queries.word_count_per_batch, queries.ingest_stream_append, queries.ingest_processed_stream,
+        queries.ingest_stream_keyed, queries.stream_page_counts, queries.windowed_page_counts, queries.stream_dedupe_messages, queries.stream_keyed_state,
+    ]
+    for query in every:
+        one, folder = query(spark, small_dir), query(spark, scratch_dir)
+        assert folder.count() and not folder.exceptAll(one).count() and not one.exceptAll(folder).count(), query.__name__
