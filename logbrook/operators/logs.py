@@ -9,7 +9,7 @@ map-side, so hot keys do not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,3 +210,24 @@ def compact_keyed_lines(lines: DataFrame) -> DataFrame:
     messages = to_keyed_messages(lines)
     last = aggregates.latest_per_key(messages, ["key"], ["line_id"], ["value", "line_id"])
     return last.where(F.col("value").isNotNull()).select("key", "value", "line_id")
+
+
+def repartitioned(messages: DataFrame, partitions: int, bucket_width: int) -> DataFrame:
+    """Messages with their place in a topic of ``partitions`` partitions, chosen by a hash of the key.
+
+    New offsets run without gaps in the order of the old ones.  They are counted inside buckets of old offsets, and
+    the sizes of the earlier buckets are added, so a partition is never numbered by one task.  Null keys are spread.
+    """
+    place = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("partition", "offset"))
+    placed = messages.select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value", "timestamp",
+        F.pmod(place, F.lit(partitions)).cast("int").alias("new_partition"),
+        F.floor(F.col("offset") / bucket_width).alias("bucket"),
+    )
+    part = ["new_partition", "bucket"]
+    earlier = Window.partitionBy("new_partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(*part).agg(F.count("*").alias("n")).select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.row_number().over(Window.partitionBy(*part).orderBy("src_offset", "src_partition")) - 1
+    return placed.withColumn("number", number).join(before, part).select(
+        "src_partition", "src_offset", "key", "value", "timestamp", "new_partition", (F.col("number") + F.col("before")).alias("new_offset")
+    )

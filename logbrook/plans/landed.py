@@ -14,7 +14,7 @@ from logbrook import schemas
 from logbrook.functions.columns import is_even as is_even_column
 from logbrook.functions.columns import with_constant as add_constant
 from logbrook.functions.time import millis_to_timestamp
-from logbrook.operators import aggregates, decode
+from logbrook.operators import aggregates, decode, sequences
 from logbrook.operators.positions import before_offsets, next_offsets
 from logbrook.plans.ingest import append_quarantine, split_decoded
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, views
@@ -50,6 +50,27 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_visits(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Each user's views grouped into visits, which end when the next view is ``pause_minutes`` or more away.
+
+    Views are compared inside days, and each day's last view and last visit start are carried on to the next, so a
+    user with very many views is never one task's work.
+    """
+    order = ["ts", *KEY]
+    day = F.floor(F.unix_micros("ts") / 86_400_000_000)
+    rows = unique_landed(landed(spark, data_dir).select("userid", "pageid", *order))
+    views = sequences.previous_row(rows, ["userid"], order, ["ts"], day)
+    pause = F.unix_micros("ts") - F.unix_micros("previous.ts")
+    starts = F.when(F.col("previous").isNull() | (pause >= pause_minutes * 60_000_000), F.struct(*order))
+    marked = sequences.max_before(views.withColumn("start", starts), ["userid"], order, "start", day, "earlier")
+    at = F.struct(*order)
+    visits = marked.groupBy("userid", F.coalesce("start", "earlier").alias("visit")).agg(
+        F.max("ts").alias("visit_end"), F.count("*").alias("views"),
+        F.min_by("pageid", at).alias("entry_page"), F.max_by("pageid", at).alias("exit_page"),
+    )
+    return visits.select("userid", F.col("visit.ts").alias("visit_start"), "visit_end", "views", "entry_page", "exit_page")
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per page: exact count of views with a duration, and approximate median and 95th percentile.
 
@@ -204,6 +225,17 @@ SELECT userid, count(*) AS views, count(DISTINCT pageid) AS pages, min(ts) AS fi
 FROM (SELECT DISTINCT * FROM landed_pageviews) GROUP BY userid
 """
 
+USER_VISITS_SQL = """
+WITH v AS (SELECT DISTINCT userid, pageid, ts, src_partition, src_offset FROM landed_pageviews),
+p AS (SELECT *, lag(ts) OVER w AS previous FROM v WINDOW w AS (PARTITION BY userid ORDER BY ts, src_partition, src_offset)),
+n AS (SELECT *, count(*) FILTER (WHERE previous IS NULL OR ts - previous >= INTERVAL 30 MINUTE) OVER (
+               PARTITION BY userid ORDER BY ts, src_partition, src_offset ROWS UNBOUNDED PRECEDING) AS visit FROM p)
+SELECT userid, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS views,
+       first(pageid ORDER BY ts, src_partition, src_offset) AS entry_page,
+       last(pageid ORDER BY ts, src_partition, src_offset) AS exit_page
+FROM n GROUP BY userid, visit
+"""
+
 IS_EVEN_SQL = "SELECT viewtime, viewtime % 2 = 0 AS is_even FROM landed_pageviews"
 
 PREDICATE_SHARE_SQL = """

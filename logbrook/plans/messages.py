@@ -7,11 +7,12 @@ unless the query says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook.functions.time import utc_day, utc_hour
 from logbrook.operators import aggregates, decode, logs
+from logbrook.operators.logs import dedupe_positions
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, PAGEVIEWS, decoded_messages
 from logbrook.sources.tables import read_all_topics, read_registry, read_table, read_topic, spread
 
@@ -75,6 +76,30 @@ def schema_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.count_by(positions.distinct(), "day", "schema_id", name="messages")
 
 
+def schema_rollout_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each writer schema id's first and last message, and its share of every day's well-framed messages."""
+    messages = read_topic(spark, PAGEVIEWS, data_dir)
+    schema_id, _, frame_error = decode.frame_columns(F.col("value"))
+    framed = messages.where(F.col("value").isNotNull() & frame_error.isNull())
+    positions = framed.select("partition", "offset", "timestamp", schema_id.alias("schema_id")).distinct()
+    days = positions.groupBy("schema_id", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    of_id, of_day = Window.partitionBy("schema_id"), Window.partitionBy("day")
+    return days.select(
+        "schema_id", "day",
+        F.min("first").over(of_id).alias("first_message"),
+        F.max("last").over(of_id).alias("last_message"),
+        (F.col("n") / F.sum("n").over(of_day)).alias("day_share"),
+    )
+
+
+def repartition_topic(spark: SparkSession, data_dir: str, partitions: int = 10, bucket_width: int = 100_000) -> DataFrame:
+    """The pageviews topic copied into ``partitions`` new partitions, the messages of a key together and in order."""
+    messages = dedupe_positions(read_topic(spark, PAGEVIEWS, data_dir))
+    return logs.repartitioned(messages, partitions, bucket_width)
+
+
 def bad_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews messages whose non-null value does not decode, with their envelope and the reason."""
     decoded = decoded_messages(spark, data_dir, ("key", "partition", "offset", "timestamp"))
@@ -218,6 +243,21 @@ SELECT day, CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS schema_i
 FROM f GROUP BY ALL
 """
 
+SCHEMA_ROLLOUT_SQL = """
+WITH f AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", ('0x' || substr(hex(value), 3, 8))::BIGINT AS u
+  FROM topic_messages
+  WHERE topic = 'pageviews' AND octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+), d AS (
+  SELECT CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INT) AS schema_id, CAST("timestamp" AS DATE) AS day,
+         count(*) AS n, min("timestamp") AS first, max("timestamp") AS last
+  FROM f GROUP BY ALL
+)
+SELECT schema_id, day, min(first) OVER (PARTITION BY schema_id) AS first_message,
+       max(last) OVER (PARTITION BY schema_id) AS last_message, n / sum(n) OVER (PARTITION BY day) AS day_share
+FROM d
+"""
+
 _COMPACTED = """
 m AS (
   SELECT DISTINCT key, value, "partition", "offset", "timestamp"

@@ -18,6 +18,7 @@ from logbrook.functions import avro
 from logbrook.functions.time import millis_to_timestamp, utc_day, utc_hour
 from logbrook.operators import aggregates
 from logbrook.operators.decode import Registry, decode_framed, record_json, value_subject
+from logbrook.operators.sequences import max_before
 from logbrook.sinks import tables
 from logbrook.sinks.topics import produce
 from logbrook.sources.tables import read_registry, read_topic, spread
@@ -57,6 +58,25 @@ def views(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
     return distinct_views(decoded_messages(spark, data_dir), *columns)
 
 
+def views_with_page_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view with its page's title, owner and revision as the keyed page topic held them just before.
+
+    Views and page messages are merged by time for each page; a view takes the message with the highest offset
+    among the earlier ones.  That is found inside days and carried on from day to day.
+    """
+    decoded = decoded_messages(spark, data_dir, ("partition", "offset", "timestamp"))
+    views = distinct_views(decoded, "timestamp", "userid", "pageid")
+    record = F.struct("offset", "partition", F.col("value").cast("string").alias("value"))
+    pages = read_topic(spark, "pageviews-compacted", data_dir).where("key IS NOT NULL").select(
+        "timestamp", F.col("key").cast("string").alias("pageid"), record.alias("record"), F.lit(1).alias("is_record")
+    ).distinct()
+    events = views.withColumn("is_record", F.lit(0)).unionByName(pages, allowMissingColumns=True)
+    day = F.floor(F.unix_micros("timestamp") / 86_400_000_000)
+    held = max_before(events, ["pageid"], ["timestamp", "is_record"], "record", day, "held").where("is_record = 0")
+    page = F.from_json("held.value", "title string, owner string, rev bigint")
+    return held.withColumn("page", page).select("partition", "offset", "timestamp", "userid", "pageid", "page.title", "page.owner", "page.rev")
+
+
 def topic_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per page, from the encoded pageviews messages: pageid, count."""
     return aggregates.count_by(views(spark, data_dir, "pageid"), "pageid")
@@ -179,3 +199,5 @@ def republish_processed_to(
         messages.write.format("kafka").option("topic", topic).options(**kafka_options).save()
     else:
         messages.repartition(partitions, "key").write.mode("append").parquet(path)
+
+

@@ -44,6 +44,8 @@ CASES = [
     (offsets.read_since_committed, offsets.UNREAD_MESSAGES_SQL),
     (landed.landing_backlog, landed.LANDING_BACKLOG_SQL),
     (messages.compaction_savings, messages.COMPACTION_SAVINGS_SQL),
+    (messages.schema_rollout_lag, messages.SCHEMA_ROLLOUT_SQL),
+    (landed.user_visits, landed.USER_VISITS_SQL),
 ]
 
 
