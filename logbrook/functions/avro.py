@@ -14,8 +14,8 @@ a null position, and every later step stays null.  The record decodes only
 when the last position lands exactly one byte past the end: leftover bytes are
 an error, as the Avro specification requires when a value holds one record.
 
-Supported field types: null, boolean, int, long, string, bytes, enum, fixed,
-and unions of null with one of these.  Schema resolution follows the Avro
+Supported field types: null, boolean, int, long, float, double, string, bytes,
+enum, fixed, and unions of null with one of these.  Schema resolution follows the Avro
 specification: fields match by name, writer-only fields are skipped,
 reader-only fields take their defaults, and numeric types are promoted.
 """
@@ -38,6 +38,8 @@ _PRIMITIVE_TYPES = {
     "boolean": T.BooleanType(),
     "int": T.IntegerType(),
     "long": T.LongType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
     "string": T.StringType(),
     "bytes": T.BinaryType(),
 }
@@ -206,6 +208,26 @@ def _zigzag_int(bits: Column) -> Column:
     return F.shiftrightunsigned(low, 1).bitwiseXOR(-(low.bitwiseAND(1))).cast("int")
 
 
+def _little_endian(chunk: Column) -> Column:
+    """A 4-byte big-endian chunk read as the little-endian number it is."""
+    byte = lambda k: F.shiftright(chunk, 8 * k).bitwiseAND(255)
+    return F.shiftleft(byte(0), 24) + F.shiftleft(byte(1), 16) + F.shiftleft(byte(2), 8) + byte(3)
+
+
+def _binary_float(sign: Column, exponent: Column, fraction: Column, exponent_bits: int, fraction_bits: int) -> Column:
+    """The IEEE 754 number of these parts as a double; every step is exact."""
+    bias = (1 << (exponent_bits - 1)) - 1 + fraction_bits
+    normal = (fraction + (1 << fraction_bits)).cast("double") * F.pow(F.lit(2.0), exponent - bias)
+    tiny = fraction.cast("double") * F.pow(F.lit(2.0), F.lit(1 - bias))
+    size = (
+        F.when(exponent == 0, tiny)
+        .when(exponent < (1 << exponent_bits) - 1, normal)
+        .when(fraction == 0, F.lit(float("inf")))
+        .otherwise(F.lit(float("nan")))
+    )
+    return F.when(sign == 1, -size).otherwise(size)
+
+
 class _Names:
     """Unique helper column names under one prefix."""
 
@@ -272,6 +294,19 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
             ok = length.isNotNull() & index.between(0, len(symbols) - 1)
             value = F.element_at(F.array(*[F.lit(s) for s in symbols]), index + 1)
         yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + length)}
+    elif name in ("float", "double"):
+        width = 4 if name == "float" else 8
+        low_col, high_col = names("low"), names("high")
+        yield {low_col: _little_endian(_chunk(data, pos, 4)), high_col: _little_endian(_chunk(data, pos + (width - 4), 4))}
+        low, high = F.col(low_col), F.col(high_col)
+        sign = F.shiftright(high, 31)
+        if name == "float":
+            value = _binary_float(sign, F.shiftright(high, 23).bitwiseAND(0xFF), high.bitwiseAND(0x7FFFFF), 8, 23).cast("float")
+        else:
+            fraction = F.shiftleft(high.bitwiseAND(0xFFFFF), 32) + low
+            value = _binary_float(sign, F.shiftright(high, 20).bitwiseAND(0x7FF), fraction, 11, 52)
+        ok = pos + (width - 1) <= size
+        yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + width)}
     elif name in ("string", "bytes"):
         length, bits = yield from _read_varint(names, data, pos, size, 10)
         count = _zigzag_long(bits)
@@ -332,6 +367,9 @@ def _default_literal(field: AvroField) -> Column:
 
 def _promote(value: Column, writer_type: Any, reader_type: Any) -> Column:
     wn, rn = _type_name(_plain(writer_type)), _type_name(_plain(reader_type))
+    if rn == "enum" and "default" in _plain(reader_type):
+        known = value.isNull() | value.isin(_plain(reader_type)["symbols"])
+        return F.when(known, value).otherwise(F.lit(_plain(reader_type)["default"]))
     if wn == rn:
         return value
     if rn == "string":
@@ -390,6 +428,24 @@ def records_decoder(data: Column, start: Column, writer_of: Column, writers: dic
     return out
 
 
+def resolvable(decoded: dict[str, Column], writer: RecordSchema, reader: RecordSchema) -> Column:
+    """Whether a decoded record's values fit the reader.
+
+    A null does not fit a field that takes none, nor a symbol an enum that lacks both it and a default.
+    """
+    fits = F.lit(True)
+    for rf in reader.fields:
+        wf = writer.field(rf.name)
+        if wf is None:
+            continue
+        value, plain = decoded[rf.name], _plain(rf.type)
+        if _type_name(wf.type) == "union" and _type_name(rf.type) not in ("union", "null"):
+            fits &= value.isNotNull()
+        if _type_name(plain) == "enum" and "default" not in plain and plain["symbols"] != _plain(wf.type)["symbols"]:
+            fits &= value.isNull() | value.isin(plain["symbols"])
+    return fits
+
+
 def resolve_fields(ok: Column, decoded: dict[str, Column], writer: RecordSchema, reader: RecordSchema) -> dict[str, Column]:
     """Reader fields from a writer's decoded fields: matched by name, promoted, or defaulted."""
     problem = resolution_error(writer, reader)
@@ -475,6 +531,8 @@ def decode_record(
     always = F.lit(0)
     df, decoded = apply_stages(df, cached_records_decoder(data_col, start, always, {0: writer}, prefix))
     ok, fields = decoded[0]
+    if reader is not None and resolution_error(writer, reader) is None:
+        ok = ok & resolvable(fields, writer, reader)
     return df, ok, resolve_fields(ok, fields, writer, reader or writer)
 
 

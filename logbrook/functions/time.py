@@ -23,7 +23,7 @@ def millis_to_timestamp(millis: Column) -> Column:
 
 def _floor_to(ts: Column, unit_micros: int) -> Column:
     micros = F.unix_micros(ts)
-    return F.timestamp_micros(F.floor(micros / unit_micros).cast("long") * unit_micros)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
 def utc_minute(ts: Column) -> Column:
@@ -36,4 +36,6 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(ts)
+    days = (micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY
+    return F.date_from_unix_date(days.cast("int"))

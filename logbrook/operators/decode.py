@@ -130,8 +130,8 @@ def decode_framed(
 
     readable = {i: w for i, w in writers.items() if w is not None and avro.resolution_error(w, reader) is None}
     df, decoded = avro.apply_stages(df, avro.cached_records_decoder(value, F.lit(6), sid, readable, prefix=f"{prefix}w_"))
-    ok_by_id = {i: decoded[i][0] for i in readable}
-    fields_by_id = {i: avro.resolve_fields(decoded[i][0], decoded[i][1], readable[i], reader) for i in readable}
+    ok_by_id = {i: decoded[i][0] & avro.resolvable(decoded[i][1], readable[i], reader) for i in readable}
+    fields_by_id = {i: avro.resolve_fields(ok_by_id[i], decoded[i][1], readable[i], reader) for i in readable}
 
     known = sorted(registry.by_id)
     ok_any = F.lit(False)

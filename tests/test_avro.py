@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
+import random
+import struct
 
 import pytest
 from hypothesis import given, settings
@@ -148,3 +151,33 @@ def test_frame_errors(spark):
     assert json.loads(text[0].text) == {"viewtime": 1, "userid": "User_1", "pageid": "Page_10"}
     assert text[6].text == "" and text[6].error is None
     assert text[3].text is None and text[3].error == "unknown_schema"
+
+
+def _same(a, b):
+    return a == b and math.copysign(1, a) == math.copysign(1, b) or math.isnan(a) and math.isnan(b)
+
+
+def test_floats_and_doubles_match_struct(spark):
+    rng = random.Random(1)
+    raw = [rng.randbytes(12) for _ in range(500)]
+    raw += [struct.pack("<fd", x, x) for x in (0.0, -0.0, 1.5, -1e-40, float("inf"), float("-inf"), float("nan"))]
+    raw += [struct.pack("<fd", 1e-45, 5e-324), struct.pack("<fd", 3.4028234e38, 1.7976931348623157e308)]
+    fields = [{"name": "f", "type": "float"}, {"name": "d", "type": "double"}]
+    writer = avro.parse_record_schema(json.dumps({"type": "record", "name": "r", "fields": fields}))
+    rows = _decode(spark, [*raw, raw[0][:-1]], writer)
+    assert [r.ok for r in rows] == [True] * len(raw) + [False]
+    for r, b in zip(rows, raw):
+        f, d = struct.unpack("<fd", b)
+        assert _same(r.f, f) and _same(r.d, d), b.hex()
+
+
+def test_values_that_do_not_fit_the_reader_are_errors(spark):
+    record = lambda *types: avro.parse_record_schema(
+        json.dumps({"type": "record", "name": "r", "fields": [{"name": f"c{i}", "type": t} for i, t in enumerate(types)]})
+    )
+    enum = lambda *symbols, **more: {"type": "enum", "name": "e", "symbols": symbols, **more}
+    writer = record(["null", "int"], enum("a", "b"))
+    bodies = [b"\x02\x04\x00", b"\x00\x00", b"\x02\x04\x02"]  # (2, a), (null, a), (2, b)
+    assert [r.ok for r in _decode(spark, bodies, writer, record("int", enum("a")))] == [True, False, False]
+    rows = _decode(spark, bodies, writer, record(["null", "int"], enum("a", "z", default="z")))
+    assert [(r.ok, r.c0, r.c1) for r in rows] == [(True, 2, "a"), (True, None, "a"), (True, 2, "z")]
