@@ -1,8 +1,8 @@
 """Writing token ids as length-delimited binary records, with an offset index for shuffled reads.
 
 A record is one document: the payload's length (8 bytes), a masked checksum of
-the length, the ids as little-endian unsigned 32-bit integers, and a masked
-checksum of the ids.  Data files follow the order of the documents' keys.  The
+the length, the ids as little-endian unsigned integers of 2 bytes, or of 4 if
+the vocabulary needs them, and a masked checksum of the ids.  Data files follow the order of the documents' keys.  The
 index, a Parquet table, says where each record lies; it lists only files whose
 task committed, so what a lost executor left half written is never read.
 """
@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -50,27 +51,49 @@ def unframe(record: bytes) -> bytes:
 
 
 class WordIds(dict):
-    """Ids of words as bytes, for tokenizers that never join text across white space."""
+    """Ids of words as bytes, for tokenizers that never join text across white space.
+
+    Plain words are encoded many at a time: each ends in an id that only ends words.  A capital or a full stop does
+    not make a word another one.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
         small = word.lower()
         if word.isascii() and small != word and "<|" not in word:
-            ids = self[small]
-        elif word[-1] in ".," and word[:-1].isalpha() and word.isascii():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.encode(word)
-        self[word] = ids
+            return self[small]
+        if word[-1] in ".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        ids = self[word] = self.earlier.get(word) or self.encode(word)
         return ids
 
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
     def encode(self, text: str) -> bytes:
-        found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(found)}I", *found)
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode the plain words that are new in ``texts``; the oldest words are forgotten beyond MOST_WORDS."""
+        if len(self) > MOST_WORDS // 2:
+            self.earlier = dict(self)
+            self.clear()
+        words = {w[:-1] if w[-1] in ".," else w for t in texts for w in set(t.split())}
+        words = {w.lower() if w.isascii() else w for w in words if w.isalpha()}
+        new = sorted(w for w in words if w not in self and w not in self.earlier)
+        for start in range(0, len(new), 1000):
+            some, done = new[start : start + 1000], 0
+            ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
+            ends = [i + 1 for i, x in enumerate(ids) if x in self.ends]
+            if len(ends) == len(some):  # else a word falls apart, and each is encoded when it is met
+                for word, end in zip(some, ends):
+                    self[word] = self.pack(ids[done:end])
+                    done = end
 
     def of(self, text: str | None) -> bytes:
         """The ids of a whole text, as the tokenizer gives them."""
@@ -98,27 +121,30 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, text: str = "tex
     """
     store, path = _open(folder)
     store.create_dir(f"{path}/data", recursive=True)
-    schema = f"{key} {docs.schema[key].dataType.simpleString()}, file string, tokens_before bigint, offset bigint, length bigint, n_tokens bigint"
-    end = struct.pack("<I", end_id)
+    schema = f"{key} {docs.schema[key].dataType.simpleString()}, file string, tokens_before bigint, offset bigint, length bigint, n_tokens bigint, id_bytes int"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WORDS.get(tokenizer) or _WORDS.setdefault(tokenizer, WordIds(tokenizer))
+        end, id_bytes = words.pack([end_id]), struct.calcsize(f"<{words.code}")
         store, path = _open(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
         out, at, tokens = None, 0, 0
         for batch in pieces(batches, text):
             out = out or store.open_output_stream(f"{path}/data/{name}")
-            places = []
-            for value in batch.column(text).to_pylist():
+            places, texts = [], batch.column(text).to_pylist()
+            words.learn([t for t in texts if t])
+            for value in texts:
                 payload = words.of(value) + end
                 record = frame(payload)
                 out.write(record)
-                places.append((name, tokens, at, len(record), len(payload) // 4))
+                places.append((name, tokens, at, len(record), len(payload) // id_bytes, id_bytes))
                 at += len(record)
-                tokens += len(payload) // 4
+                tokens += len(payload) // id_bytes
             columns = [pa.array(c) for c in zip(*places)]
-            yield pa.RecordBatch.from_arrays([batch.column(key), *columns], names=[key, "file", "tokens_before", "offset", "length", "n_tokens"])
+            columns[-1] = columns[-1].cast(pa.int32())
+            names = [key, "file", "tokens_before", "offset", "length", "n_tokens", "id_bytes"]
+            yield pa.RecordBatch.from_arrays([batch.column(key), *columns], names=names)
         if out:
             out.close()
 
@@ -127,7 +153,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, text: str = "tex
 
 
 def read_records(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """Every record read back through the index and checked: key, ``start``, ``n_tokens`` and the ids as ``tokens``.
+    """Every record read back through the index and checked: key, ``start``, ``n_tokens`` and the ids as ``tokens``, 4 bytes each.
 
     ``start`` counts the ids of all records before it, in the order of the keys.
     """
@@ -136,7 +162,7 @@ def read_records(spark: SparkSession, folder: str, key: str = "doc_id") -> DataF
     before = F.coalesce(F.sum("file_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = (
         index.join(files.select("file", before.alias("before")), "file")
-        .select(key, "file", "offset", "length", (F.col("tokens_before") + F.col("before")).alias("start"))
+        .select(key, "file", "offset", "length", "id_bytes", (F.col("tokens_before") + F.col("before")).alias("start"))
     )
     schema = f"{key} {index.schema[key].dataType.simpleString()}, start bigint, n_tokens bigint, tokens binary"
 
@@ -147,11 +173,12 @@ def read_records(spark: SparkSession, folder: str, key: str = "doc_id") -> DataF
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
                 payloads = []
-                for row in rows.select(["file", "offset", "length"]).to_pylist():
+                for row in rows.select(["file", "offset", "length", "id_bytes"]).to_pylist():
                     if row["file"] != name:
                         name = row["file"]
                         opened = store.open_input_file(f"{path}/data/{name}")
-                    payloads.append(unframe(opened.read_at(row["length"], row["offset"])))
+                    ids = np.frombuffer(unframe(opened.read_at(row["length"], row["offset"])), f"<u{row['id_bytes']}")
+                    payloads.append(ids.astype("<u4").tobytes())
                 counts = pa.array([len(p) // 4 for p in payloads], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(key), rows.column("start"), counts, pa.array(payloads, pa.binary())], names=[key, "start", "n_tokens", "tokens"]

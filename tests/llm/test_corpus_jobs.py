@@ -91,10 +91,11 @@ def test_word_cache_gives_the_tokenizers_ids():
     words, tokenizer = token_records.WordIds(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     parts = ["It's", "DON'T.", "a,b.", "x.", "Ünï.", "éA", "J̌", "<|endoftext|>", "<|ENDOFTEXT|>", "12.", "İ", "ΟΔΟΣ.", " ", " ", "\x1d", "日本", "!!!", ".", ","]
     rng = random.Random(9)
+    words.learn(["Some Words, learnt İn advance: ΟΔΟΣ. 日本 éA"])
     for _ in range(500):
         text = rng.choice([" ", "\n", ""]).join(rng.choices(parts, k=6))
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert words.of(text) == struct.pack(f"<{len(ids)}I", *ids), text
+        assert words.of(text) == struct.pack(f"<{len(ids)}H", *ids), text
 
 
 def test_damaged_records_are_refused():
