@@ -9,6 +9,7 @@ task committed, so what a lost executor left half written is never read.
 
 from __future__ import annotations
 
+import string
 import struct
 import uuid
 import zlib
@@ -26,7 +27,7 @@ from logbrook.llm.texts import pieces
 
 END_ID = 1
 #: Words that a worker remembers the ids of.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 _ODD_SPACES = "\x1c\x1d\x1e\x1f"
 _HEAD = struct.Struct("<QI")
 
@@ -53,8 +54,8 @@ def unframe(record: bytes) -> bytes:
 class WordIds(dict):
     """Ids of words as bytes, for tokenizers that never join text across white space.
 
-    Plain words are encoded many at a time: each ends in an id that only ends words.  A capital or a full stop does
-    not make a word another one.
+    Plain words are encoded many at a time: each ends in an id that only ends words.  Capitals and punctuation after
+    a word do not make it another one.
     """
 
     def __init__(self, path: str):
@@ -64,12 +65,16 @@ class WordIds(dict):
         self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        small = word.lower()
-        if word.isascii() and small != word and "<|" not in word:
-            return self[small]
-        if word[-1] in ".," and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        ids = self[word] = self.earlier.get(word) or self.encode(word)
+        letters = word.rstrip(string.punctuation)
+        if word in self.earlier:
+            ids = self.earlier[word]
+        elif letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif letters.isalpha() and word.isascii() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = self.encode(word)
+        self[word] = ids
         return ids
 
     def pack(self, ids: list[int]) -> bytes:
@@ -83,9 +88,12 @@ class WordIds(dict):
         if len(self) > MOST_WORDS // 2:
             self.earlier = dict(self)
             self.clear()
-        words = {w[:-1] if w[-1] in ".," else w for t in texts for w in set(t.split())}
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.split())
+        words = {w.rstrip(string.punctuation) for w in words - self.keys() - self.earlier.keys()}
         words = {w.lower() if w.isascii() else w for w in words if w.isalpha()}
-        new = sorted(w for w in words if w not in self and w not in self.earlier)
+        new = sorted(words - self.keys() - self.earlier.keys())
         for start in range(0, len(new), 1000):
             some, done = new[start : start + 1000], 0
             ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
