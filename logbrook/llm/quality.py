@@ -89,15 +89,23 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    label: str = "quality",
+    key: str = "doc_id",
+    per_class: int = SAMPLE_PER_CLASS,
+) -> CompressionModel:
     """Build both dictionaries from one half of a sample and calibrate on the other.
 
-    ``labelled`` has 1 for good text and 0 for bad; other labels are ignored.  The sample holds about
+    ``labels`` has 1 for a good document and 0 for a bad one; other labels are ignored.  The sample holds about
     ``per_class`` whole texts of each.  With no good or no bad text, every score is near the share of good texts.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(key, text, label)
+    rows = labels.where(F.col(label).isin(0, 1)).select(key, label)
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    sample = sorted(sampled(rows, counts, label, key, per_class).collect(), key=str)
+    few = F.broadcast(sampled(rows, counts, label, key, per_class))  # about per_class rows of each class
+    sample = sorted(docs.select(key, text).join(few, key).select(key, text, label).collect(), key=str)
     by_class = {c: [r[1] for r in sample if r[2] == c] for c in (1, 0)}
     good, bad = (_dictionary(texts[::2]) for texts in by_class.values())
     rest = [(t, c) for c, texts in by_class.items() for t in (texts[1::2] or texts)]

@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> quality.CompressionModel:
     """The quality model learnt from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    return quality.fit(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

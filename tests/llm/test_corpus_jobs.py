@@ -119,12 +119,12 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root, odd_docs,
 
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality IS NOT NULL").select("doc_id", "quality")
     labelled = docs.join(labels, "doc_id")
-    scorer = quality.fit(labelled.where(~held_out()))
+    scorer = quality.fit(docs, labels.where(~held_out()))
     scored = quality.with_scores(labelled.where(held_out()), scorer).select("quality", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("p"))
     assert scored.where("p = quality").count() >= 0.93 * scored.count()
     assert all(0 <= r.score <= 1 for r in quality.with_scores(odd_docs, scorer).collect())
     assert quality.good_documents(odd_docs, scorer).columns == odd_docs.columns and not quality.with_scores(no_docs, scorer).count()
-    assert quality.with_scores(odd_docs, quality.fit(labelled.where("quality = 1"))).where("score > 0.9").count() == 10
+    assert quality.with_scores(odd_docs, quality.fit(docs, labels.where("quality = 1"))).where("score > 0.9").count() == 10
 
 
 def test_pipeline_on_odd_tables(spark, odd_dir):
