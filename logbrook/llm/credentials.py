@@ -31,7 +31,9 @@ KINDS = (
     Kind("hex", r"((?<![0-9a-f])[0-9a-f]{16,}+)", 1, 16),
 )
 #: Key-like words: long, with upper-case and lower-case letters and digits.  Only those of a single owner count.
-KEY_LIKE = Kind("key", r"((?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}+)", 1, 24)
+KEY_LIKE = Kind(
+    "key", r"((?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}+)", 1, 24
+)
 #: Owners from which on a value counts as a copied example.
 EXAMPLE_OWNERS = 3
 SPAN = "array<struct<start: bigint, end: bigint, place: int, kind: string, value: string>>"
@@ -52,15 +54,25 @@ def spans(text: str | Column, kind: Kind, place: int) -> Column:
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"), part["value"].alias("value"))
-        longer = F.when(F.length(part["value"]) >= kind.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        span = F.struct(
+            start.cast("bigint").alias("start"),
+            end.cast("bigint").alias("end"),
+            F.lit(place).alias("place"),
+            F.lit(kind.name).alias("kind"),
+            part["value"].alias("value")
+        )
+        longer = F.when(
+            F.length(part["value"]) >= kind.least, F.concat(state["found"], F.array(span))
+        ).otherwise(state["found"])
         return F.struct(end.cast("bigint").alias("at"), longer.cast(SPAN).alias("found"))
 
     found = F.aggregate(parts, nothing, add, lambda state: state["found"])
     return F.when(F.regexp_like(text, F.lit(kind.pattern)), found).otherwise(F.array().cast(SPAN))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS
+) -> DataFrame:
     """One row per row of ``docs``: its key, the ``base`` spans of KINDS, and ``secrets``, all spans with a verdict.
 
     A span has start, end (in code points, end exclusive), place in the order of kinds, kind and a digest of its
@@ -72,17 +84,39 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", repos
     found = F.concat(*(spans(text, kind, i) for i, kind in enumerate(kinds)))
     hashed = F.transform(found, lambda s: s.withField("value", F.sha2(s["value"], 256)))
     rows = checkpointed(
-        docs.select(F.col(key).alias("id"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), F.array_sort(hashed).alias("spans"))
+        docs.select(
+            F.col(key).alias("id"),
+            F.col(repository).cast("string").alias("repository"),
+            F.col(owner).cast("string").alias("owner"),
+            F.array_sort(hashed).alias("spans")
+        )
         .withColumn("row", F.monotonically_increasing_id())
     )
     each = rows.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    owners = each.select("span.value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    owners = each.select(
+        "span.value", "owner", "repository"
+    ).distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = (
         each.withColumn("value", F.col("span.value")).join(spread, "value")
         .where((F.col("span.kind") != KEY_LIKE.name) | (F.col("owners") == 1))
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.end", "span.place", "span.kind", "span.value", "repositories", "owners", (F.col("owners") < example_owners).alias("live")))).alias("secrets"))
+        .agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct(
+                        "span.start",
+                        "span.end",
+                        "span.place",
+                        "span.kind",
+                        "span.value",
+                        "repositories",
+                        "owners",
+                        (F.col("owners") < example_owners).alias("live")
+                    )
+                )
+            ).alias("secrets")
+        )
     )
     return rows.join(judged, "row", "left").select(
         F.col("id").alias(key),
@@ -93,4 +127,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", repos
 
 def joined(found: str | Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return F.array_join(
+        F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
+        ","
+    )

@@ -88,7 +88,9 @@ class WindowSearch:
 def item_windows(text: str | None, window: int) -> set[bytes]:
     """An item's windows of consecutive words; a shorter item is one window, one without words none."""
     words = plain_words(text).split()
-    return {b" %b " % b" ".join(words[i : i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
+    return {
+        b" %b " % b" ".join(words[i : i + window]) for i in range(max(1, len(words) - window + 1))
+    } if words else set()
 
 
 def _searches(items: list[tuple[str | None, str | None]], window: int) -> list[tuple[WindowSearch, list[list[str]]]]:
@@ -125,7 +127,11 @@ def _scan(searches, text: str, schema: pa.Schema):
                 "item_ids": [sorted(i) for i in ids],
             }
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[f.name], f.type) if f.name in found else batch.column(f.name).cast(f.type) for f in schema],
+                [
+                    pa.array(
+                        found[f.name], f.type
+                    ) if f.name in found else batch.column(f.name).cast(f.type) for f in schema
+                ],
                 schema=schema,
             )
 

@@ -34,22 +34,31 @@ def repeated_words(words: Column) -> Column:
 
     Window hashes are sorted together with their places, so equal windows become neighbours.
     """
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])
+    )
     bits = F.lit((1 << _INDEX_BITS) - 1)
-    packed = F.transform(windows, lambda h, i: F.shiftleft(F.shiftright(h, _INDEX_BITS), _INDEX_BITS).bitwiseOR(i.cast("bigint")))
+    packed = F.transform(
+        windows, lambda h, i: F.shiftleft(F.shiftright(h, _INDEX_BITS), _INDEX_BITS).bitwiseOR(i.cast("bigint"))
+    )
 
     def places(ordered: Column, hashes: Column) -> Column:
         same = lambda a, b: hashes[a.bitwiseAND(bits).cast("int")] == hashes[b.bitwiseAND(bits).cast("int")]
         twice = F.filter(
             ordered,
-            lambda x, i: F.coalesce(same(F.get(ordered, i - 1), x), F.lit(False)) | F.coalesce(same(F.get(ordered, i + 1), x), F.lit(False)),
+            lambda x, i: F.coalesce(
+                same(F.get(ordered, i - 1), x), F.lit(False)
+            ) | F.coalesce(same(F.get(ordered, i + 1), x), F.lit(False)),
         )
         return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(bits)))
 
     start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
     add = lambda s, x: F.struct(x.alias("last"), (s["n"] + F.least(F.lit(3).cast("bigint"), x - s["last"])).alias("n"))
     # One-element arrays name what would otherwise be computed for every element.
-    counted = F.transform(F.array(F.struct(windows.alias("h"), F.sort_array(packed).alias("p"))), lambda w: F.aggregate(places(w["p"], w["h"]), start, add, lambda s: s["n"]))[0]
+    counted = F.transform(
+        F.array(F.struct(windows.alias("h"), F.sort_array(packed).alias("p"))),
+        lambda w: F.aggregate(places(w["p"], w["h"]), start, add, lambda s: s["n"])
+    )[0]
     return F.when(F.size(words) > 3, counted).otherwise(F.lit(0).cast("bigint"))
 
 
@@ -74,8 +83,15 @@ def host_verdicts(judged: DataFrame, host: str, most_failures: float = MOST_FAIL
 
     The beta prior of a rule has the mean and variance that the hosts' own rates have (method of moments).
     """
-    rates = judged.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), *(F.sum(F.col(r).cast("int")).alias(r) for r in RULES))
-    moments = rates.agg(*(f(F.col(r) / F.col("n")).alias(f"{r}_{name}") for r in RULES for name, f in (("mean", F.avg), ("var", F.var_samp))))
+    rates = judged.groupBy(F.col(host).alias("host")).agg(
+        F.count("*").alias("n"), *(F.sum(F.col(r).cast("int")).alias(r) for r in RULES)
+    )
+    moments = rates.agg(
+        *(
+            f(F.col(r) / F.col("n")).alias(f"{r}_{name}") for r in RULES for name,
+            f in (("mean", F.avg), ("var", F.var_samp))
+        )
+    )
     prior = rates.join(moments, F.lit(True))  # one row of moments
 
     def shrunk(rule: str) -> Column:
@@ -87,13 +103,17 @@ def host_verdicts(judged: DataFrame, host: str, most_failures: float = MOST_FAIL
     return verdicts.withColumn("host_ok", F.greatest(*(F.col(f"{r}_rate") for r in RULES)) < most_failures)
 
 
-def judge(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id", most_failures: float = MOST_FAILURES) -> DataFrame:
+def judge(
+    docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id", most_failures: float = MOST_FAILURES
+) -> DataFrame:
     """One row per row of ``docs``: key, host, counts, a column for each rule (true: failed), ``base_failed`` and ``kept``.
 
     A document is kept if it passes BASE_RULES and its host is not rejected.  Documents without a host are judged
     together, as one host.
     """
-    counted = with_counts(docs.select(F.col(key), F.col(host).alias("host"), F.col(text).alias("text")), "text").drop("text")
+    counted = with_counts(
+        docs.select(F.col(key), F.col(host).alias("host"), F.col(text).alias("text")), "text"
+    ).drop("text")
     judged = checkpointed(counted.select("*", *(F.expr(rule).alias(name) for name, rule in RULES.items())))
     verdicts = host_verdicts(judged, "host", most_failures)
     base_failed = F.greatest(*(F.col(r) for r in BASE_RULES))

@@ -67,7 +67,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE, epochs: int = 5) -> LanguageModel:
+def fit(
+    labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE, epochs: int = 5
+) -> LanguageModel:
     """Train on about ``per_language`` whole texts of every language; rows without a language are left out.
 
     A fifth of the sample sets the sharpness of the probabilities and the confidence from which a prediction is
@@ -77,7 +79,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     sample = sorted(sampled(rows, counts, lang, key, per_language).collect(), key=str)
     languages = sorted(counts)
-    model = LanguageModel(languages, np.zeros((BUCKETS, len(languages)), np.float32), np.zeros(len(languages), np.float32))
+    model = LanguageModel(
+        languages, np.zeros((BUCKETS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
+    )
     if not sample:
         return model
     rng = np.random.default_rng(7)
@@ -104,7 +108,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     model.table, model.bias = embed @ out, bias
     check = np.flatnonzero(held if held.any() else ~held)
     logits = np.array([model.logits(sample[i][1]) for i in check])
-    losses = {s: -np.log(_softmax(logits * s)[np.arange(len(check)), answers[check]] + 1e-9).mean() for s in (0.5, 1, 2, 4, 8)}
+    losses = {
+        s: -np.log(_softmax(logits * s)[np.arange(len(check)), answers[check]] + 1e-9).mean() for s in (0.5, 1, 2, 4, 8)
+    }
     model.sharpness = min(losses, key=losses.get)
     p = _softmax(logits * model.sharpness)
     right = p.max(1)[p.argmax(1) == answers[check]]
@@ -127,7 +133,11 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             found = [shared.value.predict(t) for t in batch.column(text).to_pylist()]
             accepted = [lang != UNKNOWN and p >= shared.value.accept_from for lang, p in found]
             kept = [batch.column(n) for n in schema.names[:-3]]
-            new = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), pa.array(accepted, pa.bool_())]
+            new = [
+                pa.array([f[0] for f in found], pa.string()),
+                pa.array([f[1] for f in found], pa.float64()),
+                pa.array(accepted, pa.bool_())
+            ]
             yield pa.RecordBatch.from_arrays([*kept, *new], names=schema.names)
 
     return docs.mapInArrow(predict, schema)

@@ -61,10 +61,16 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text", key: st
     ``known`` has ``license`` and ``text``.  A document matches if its whole text, or a whole line of it, is a known
     text in canonical form.  Null texts, and texts without letters or digits, have a null digest and match nothing.
     """
-    known = known.select(digest(F.col("text")).alias("known_digest"), "license").where("known_digest IS NOT NULL").distinct()
+    known = known.select(
+        digest(F.col("text")).alias("known_digest"), "license"
+    ).where("known_digest IS NOT NULL").distinct()
     rows = docs.select(F.col(key), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     whole = rows.select(key, "row", digest(F.col("text")).alias("text_digest"))
     lines = rows.select("row", F.explode(F.split("text", r"\n", -1)).alias("line"))
     units = lines.select("row", digest(F.col("line")).alias("digest")).union(whole.select("row", "text_digest"))
-    found = units.join(known, F.col("digest") == F.col("known_digest")).groupBy("row").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
-    return whole.join(found, "row", "left").select(key, "text_digest", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
+    found = units.join(known, F.col("digest") == F.col("known_digest")).groupBy("row").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses")
+    )
+    return whole.join(found, "row", "left").select(
+        key, "text_digest", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses")
+    )

@@ -46,7 +46,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
         sizes.withColumn("weight", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), place))
         .withColumn("most", F.col("source_size").cast("double") * most_copies)
         .withColumn("total", F.sum("source_size").over(everything))
-        .withColumn("level", (F.col("total") - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onwards))
+        .withColumn(
+            "level",
+            (F.col("total") - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
+        )
         .withColumn("target", F.least("most", F.max("level").over(everything) * F.col("weight")))
         .select("source", "source_size", "target")
     )
@@ -87,12 +90,18 @@ def mix(
     docs = docs.drop(*ADDED)
     draw = F.xxhash64(F.lit(seed), key)
     dealt = checkpointed(
-        docs.select(F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw")).withColumn("block", F.pmod("draw", F.lit(BLOCKS)))
+        docs.select(
+            F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw")
+        ).withColumn("block", F.pmod("draw", F.lit(BLOCKS)))
     )
     plan = checkpointed(_block_plan(dealt, weights, most_copies, levels, seed))
     plan = plan.join(_corrections(dealt, plan, most_copies), F.expr("mix_source <=> fix_source"), "left")
     return (
-        _placed(docs.withColumns({"size": word_count(text), "mix_draw": draw}), checkpointed(plan), source, F.pmod(draw, F.lit(BLOCKS)))
+        _placed(
+            docs.withColumns(
+                {"size": word_count(text), "mix_draw": draw}
+            ), checkpointed(plan), source, F.pmod(draw, F.lit(BLOCKS))
+        )
         .withColumn(
             "shards",
             F.when(~F.equal_null("mix_draw", "fix_draw"), F.col("shards"))
@@ -130,13 +139,18 @@ def _block_plan(dealt: DataFrame, weights: tuple[float, ...], most_copies: int,
         .select("d.source", "d.block", "draw", "size", "left")
         .withColumn("reached", F.sum("size").over(Window.partitionBy("source").orderBy("draw")))
         .groupBy("source", "block")
-        .agg(F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("left"), F.col("draw"))).alias("cut"), F.lit(True).alias("partly"))
+        .agg(
+            F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("left"), F.col("draw"))).alias("cut"),
+            F.lit(True).alias("partly")
+        )
     )
     return (
         quotas.alias("q")
         .join(shards.alias("s"), F.expr("q.source <=> s.source AND q.block = s.block"), "left")
         .join(cuts.alias("c"), F.expr("q.source <=> c.source AND q.block = c.block"), "left")
-        .selectExpr("q.source AS mix_source", "q.block AS mix_block", "source_size", "target", "passes", "shards AS block_shards", "partly", "cut")
+        .selectExpr(
+            "q.source AS mix_source", "q.block AS mix_block", "source_size", "target", "passes", "shards AS block_shards", "partly", "cut"
+        )
     )
 
 
@@ -170,6 +184,8 @@ def _corrections(dealt: DataFrame, plan: DataFrame, most_copies: int) -> DataFra
 
 def mixed_documents(docs: DataFrame, seed: int = 20, **options) -> DataFrame:
     """The mix itself: a row for each copy, dealt to the shards and shuffled within them, with the columns of ``docs``."""
-    copies = mix(docs, seed=seed, **options).select(*docs.columns, F.posexplode("shards").alias("mix_copy", "mix_shard"))
+    copies = mix(docs, seed=seed, **options).select(
+        *docs.columns, F.posexplode("shards").alias("mix_copy", "mix_shard")
+    )
     order = F.xxhash64(F.lit(seed), F.lit("order"), options.get("key", "doc_id"), "mix_copy")
     return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", order).select(*docs.columns)

@@ -31,7 +31,9 @@ _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, (2, TREES * SIGNATURE_LEN
 _POWERS = np.random.default_rng(6).integers(0, 1 << 63, 64, np.uint64) | np.uint64(1)
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, longest: int = SIGNATURE_LENGTH) -> int:
+def prefix_length(
+    similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, longest: int = SIGNATURE_LENGTH
+) -> int:
     """The longest signature prefix by which a pair at the threshold still meets in some tree with probability ``recall``."""
     length = longest
     while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
@@ -90,7 +92,9 @@ def _sign(length: int):
         for batch in pieces(batches, "text"):
             runs = [shingles(t) for t in batch.column("text").to_pylist()]
             keys = [tree_keys(r, length).tolist() if len(r) else None for r in runs]
-            columns = [batch.column("doc"), pa.array(map(_digest, runs), pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            columns = [
+                batch.column("doc"), pa.array(map(_digest, runs), pa.binary()), pa.array(keys, pa.list_(pa.int64()))
+            ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc", "digest", "keys"])
 
     return sign
@@ -141,7 +145,9 @@ def _verify(similarity: float, schema: pa.Schema):
         for _, group in groupby(rows, key=lambda r: (r["tree"], r["key"], r["low"], r["high"])):
             found += _compare(list(group), similarity)
             if len(found) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema
+                )
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
@@ -155,7 +161,9 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node passes its larger neighbours on to the least node
     it knows, then its smaller ones.  Rounds grow with the logarithm of the links' number, and no task holds a node's neighbours together.
     """
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    edges = checkpointed(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    )
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -170,7 +178,9 @@ def components(links: DataFrame) -> DataFrame:
             return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def join_near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL
+) -> DataFrame:
     """One row per row of ``docs``: its key, ``class_id`` and ``n_links``.
 
     ``n_links`` counts the other documents whose sets of 5-word runs have a Jaccard similarity of ``similarity`` or
@@ -180,14 +190,20 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """
     plain = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = plain.schema["doc"].dataType.simpleString()
-    signed = checkpointed(plain.mapInArrow(_sign(prefix_length(similarity, recall)), f"doc {kind}, digest binary, keys array<bigint>"))
-    texts = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.any_value("keys").alias("keys"))
+    signed = checkpointed(
+        plain.mapInArrow(_sign(prefix_length(similarity, recall)), f"doc {kind}, digest binary, keys array<bigint>")
+    )
+    texts = signed.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")
+    )
 
     places = texts.select("doc", F.posexplode("keys").alias("tree", "key"))
     groups = places.groupBy("tree", "key").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    placed = places.join(groups, ["tree", "key"]).select("doc", F.struct("tree", "key", own.alias("own_block"), blocks.alias("blocks")).alias("place"))
+    placed = places.join(groups, ["tree", "key"]).select(
+        "doc", F.struct("tree", "key", own.alias("own_block"), blocks.alias("blocks")).alias("place")
+    )
     candidates = texts.join(placed.groupBy("doc").agg(F.collect_list("place").alias("places")), "doc")
     pair = F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)).alias("other")
     rows = (
@@ -198,8 +214,18 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
                 F.least("place.own_block", "other").alias("low"), F.greatest("place.own_block", "other").alias("high"))
     )
     group = ["tree", "key", "low", "high"]
-    schema = pa.schema([("doc", pa.int64() if kind == "bigint" else pa.string()), ("root", pa.int64() if kind == "bigint" else pa.string()), ("links", pa.int64())])
-    found = checkpointed(rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(_verify(similarity, schema), f"doc {kind}, root {kind}, links bigint"))
+    schema = pa.schema(
+        [
+            ("doc", pa.int64() if kind == "bigint" else pa.string()),
+            ("root", pa.int64() if kind == "bigint" else pa.string()),
+            ("links", pa.int64())
+        ]
+    )
+    found = checkpointed(
+        rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(
+            _verify(similarity, schema), f"doc {kind}, root {kind}, links bigint"
+        )
+    )
 
     roots = components(found.select(F.col("doc").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("doc").agg(F.sum("links").alias("links"))
@@ -207,14 +233,22 @@ def join_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         texts.select("digest", "doc", "copies")
         .join(links, "doc", "left")
         .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-        .select("digest", F.coalesce("root", "doc").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+        .select(
+            "digest",
+            F.coalesce("root", "doc").alias("root"),
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")
+        )
     )
     return signed.join(classes, "digest", "left").select(
-        F.col("doc").alias(key), F.coalesce("root", "doc").alias("class_id"), F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links")
+        F.col("doc").alias(key), F.coalesce("root", "doc").alias("class_id"), F.coalesce(
+            "links", F.lit(0)
+        ).cast("bigint").alias("n_links")
     )
 
 
 def one_of_each_class(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The document with the least key of every class, with its own columns."""
-    kept = join_near_duplicates(docs, key=key, **options).where(F.col(key) == F.col("class_id")).select(F.col(key).alias("kept_key")).distinct()
+    kept = join_near_duplicates(docs, key=key, **options).where(
+        F.col(key) == F.col("class_id")
+    ).select(F.col(key).alias("kept_key")).distinct()
     return docs.join(kept, docs[key] == kept["kept_key"], "left_semi")

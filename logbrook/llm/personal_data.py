@@ -53,7 +53,11 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def identifiers(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all identifiers, in the order of their starts, then of KINDS."""
     found = [(start, end, 0) for start, end in _emails(text)]
-    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
+    found += [
+        (*m.span(), 1) for m in _IP.finditer(text) if all(
+            int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split(".")
+        )
+    ]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -74,7 +78,15 @@ def _surroundings(text: str, found: list[tuple[int, int, str]]) -> list[dict]:
                 break
         near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e, _ in found)]
         context = " ".join(m[0].lower() for m in near)
-        out += [{"entity": text[start:end].lower(), "context": context, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in near]
+        out += [
+            {
+                "entity": text[start:end].lower(),
+                "context": context,
+                "term": m[0].lower(),
+                "start": m.start(),
+                "end": m.end()
+            } for m in near
+        ]
     return out
 
 
@@ -83,13 +95,25 @@ FOUND = "spans array<struct<start: bigint, end: bigint, kind: string>>, near arr
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-    near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    near_type = pa.list_(
+        pa.struct(
+            [
+                ("entity", pa.string()),
+                ("context", pa.string()),
+                ("term", pa.string()),
+                ("start", pa.int64()),
+                ("end", pa.int64())
+            ]
+        )
+    )
     for batch in pieces(batches, "text"):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         found = [identifiers(t) for t in texts]
         spans = [[dict(zip(("start", "end", "kind"), f)) for f in row] for row in found]
         near = [_surroundings(t, f) for t, f in zip(texts, found)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, spans_type), pa.array(near, near_type)], names=["id", "spans", "near"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(spans, spans_type), pa.array(near, near_type)], names=["id", "spans", "near"]
+        )
 
 
 def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> DataFrame:
@@ -100,7 +124,9 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> D
     that are copies of each other count once.
     """
     places = near.select("entity", "context", "term").distinct()
-    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
+    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("together")).where(
+        F.col("together") >= LEAST_CONTEXTS
+    )
     entities = places.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
     uses = (
         texts.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}'-]+")).alias("term"))
@@ -124,15 +150,21 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = plain.schema["id"].dataType.simpleString()
-    rows = checkpointed(plain.mapInArrow(_find, f"id {kind}, {FOUND}").withColumn("row", F.monotonically_increasing_id()))
+    rows = checkpointed(
+        plain.mapInArrow(_find, f"id {kind}, {FOUND}").withColumn("row", F.monotonically_increasing_id())
+    )
     near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
     terms = disclosing_terms(near, plain)
     action = F.when(F.col("revealed") >= REMOVE_FROM, "remove").otherwise("generalise")
     more = near.join(terms, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max(action).alias("kind"))
     more = more.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms"))
-    together = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>")))
+    together = F.concat(
+        "spans", F.coalesce("terms", F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>"))
+    )
     by_start = lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0)
-    return rows.join(more, "row", "left").select(F.col("id").alias(key), F.col("spans").alias("base"), F.array_sort(together, by_start).alias("spans"))
+    return rows.join(more, "row", "left").select(
+        F.col("id").alias(key), F.col("spans").alias("base"), F.array_sort(together, by_start).alias("spans")
+    )
 
 
 def sanitise(text: str | None, spans: list) -> str | None:

@@ -47,7 +47,9 @@ class CompressionModel:
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         return [
             zstandard.ZstdCompressor(
-                level=3, dict_data=zstandard.ZstdCompressionDict(d) if d else None, write_content_size=False, write_dict_id=False
+                level=3, dict_data=zstandard.ZstdCompressionDict(
+                    d
+                ) if d else None, write_content_size=False, write_dict_id=False
             )
             for d in (self.good, self.bad)
         ]
@@ -145,8 +147,12 @@ def with_scores(docs: DataFrame, model: CompressionModel, text: str = "text") ->
     return docs.mapInArrow(score, schema)
 
 
-def good_documents(docs: DataFrame, model: CompressionModel, text: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
+def good_documents(
+    docs: DataFrame, model: CompressionModel, text: str = "text", keep_from: float = KEEP_FROM
+) -> DataFrame:
     """The documents that the model does not reject, with their own columns."""
     names = docs.columns
     inner = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return with_scores(inner, model).where(F.col("score") >= keep_from).select(*(F.col("row")[n].alias(n) for n in names))
+    return with_scores(inner, model).where(F.col("score") >= keep_from).select(
+        *(F.col("row")[n].alias(n) for n in names)
+    )

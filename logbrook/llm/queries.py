@@ -24,14 +24,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = decontamination.hit_words()
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+        F.sha2(
+            F.array_join("item_ids", ",").cast("binary"), 256
+        ).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix takes from each document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"
+    )
 
 
 def _digest(spans: str) -> Column:
@@ -48,13 +52,20 @@ def _counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document, and terms that disclose it."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", *_counts("base", personal_data.KINDS), _digest("base").alias("base_sha256"), credentials.joined("spans").alias("spans"))
+    return found.select(
+        "doc_id",
+        *_counts("base", personal_data.KINDS),
+        _digest("base").alias("base_sha256"),
+        credentials.joined("spans").alias("spans")
+    )
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of each document and whether it and its host pass."""
     judged = host_rules.judge(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +78,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_records.write_records(read_table(spark, data_dir, "documents"), folder, tokenizer)
-    return token_records.read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    return token_records.read_records(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document; a quarter of them is held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.fit(docs.where(~held_out()))
-    return language.with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+    return language.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted"
+    )
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.CompressionModel:
@@ -85,8 +100,15 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.CompressionMode
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each document; a quarter of them is held out of training."""
-    scored = quality.with_scores(read_table(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted"))
+    scored = quality.with_scores(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir)
+    )
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted")
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +121,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
     live = F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint")
     return found.select(
-        "doc_id", *_counts("base", tuple(k.name for k in credentials.KINDS)), _digest("base").alias("base_sha256"), credentials.joined("secrets").alias("spans"), live.alias("n_live")
+        "doc_id", *_counts(
+            "base", tuple(k.name for k in credentials.KINDS)
+        ), _digest("base").alias("base_sha256"), credentials.joined("secrets").alias("spans"), live.alias("n_live")
     )

@@ -39,14 +39,18 @@ def masked(checksum: int) -> int:
 
 def frame(payload: bytes) -> bytes:
     length = struct.pack("<Q", len(payload))
-    return length + struct.pack("<I", masked(zlib.crc32(length))) + payload + struct.pack("<I", masked(zlib.crc32(payload)))
+    return length + struct.pack("<I", masked(zlib.crc32(length))) + payload + struct.pack(
+        "<I", masked(zlib.crc32(payload))
+    )
 
 
 def unframe(record: bytes) -> bytes:
     """The payload of a record; a ValueError if a checksum or the length is wrong."""
     length, check = _HEAD.unpack_from(record)
     payload = record[_HEAD.size : -4]
-    if check != masked(zlib.crc32(record[:8])) or length != len(payload) or record[-4:] != struct.pack("<I", masked(zlib.crc32(payload))):
+    if check != masked(zlib.crc32(record[:8])) or length != len(payload) or record[-4:] != struct.pack(
+        "<I", masked(zlib.crc32(payload))
+    ):
         raise ValueError("damaged record")
     return payload
 
@@ -120,7 +124,9 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"file:///{local.lstrip('/')}" if local.startswith("/") else folder)
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer: str, text: str = "text", key: str = "doc_id", end_id: int = END_ID) -> None:
+def write_records(
+    docs: DataFrame, folder: str, tokenizer: str, text: str = "text", key: str = "doc_id", end_id: int = END_ID
+) -> None:
     """Encode every document, add ``end_id`` and write data files and their index under the new ``folder``.
 
     The tokenizer must lower-case and drop white space.  It is a file of the tokenizers library that every
@@ -167,7 +173,9 @@ def read_records(spark: SparkSession, folder: str, key: str = "doc_id") -> DataF
     """
     index = spark.read.parquet(f"{folder}/index")
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"))
-    before = F.coalesce(F.sum("file_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(
+        F.sum("file_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
     placed = (
         index.join(files.select("file", before.alias("before")), "file")
         .select(key, "file", "offset", "length", "id_bytes", (F.col("tokens_before") + F.col("before")).alias("start"))
@@ -189,7 +197,9 @@ def read_records(spark: SparkSession, folder: str, key: str = "doc_id") -> DataF
                     payloads.append(ids.astype("<u4").tobytes())
                 counts = pa.array([len(p) // 4 for p in payloads], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(key), rows.column("start"), counts, pa.array(payloads, pa.binary())], names=[key, "start", "n_tokens", "tokens"]
+                    [
+                        rows.column(key), rows.column("start"), counts, pa.array(payloads, pa.binary())
+                    ], names=[key, "start", "n_tokens", "tokens"]
                 )
 
     return placed.mapInArrow(read, schema)

@@ -27,7 +27,9 @@ def _valid(kind: str, m: re.Match) -> bool:
         return 12 <= len(digits) <= 19 and total % 10 == 0
     if kind == "phone":
         return 9 <= len(digits) <= 15
-    return {"assign": lambda: len(m[2]) >= 12, "access": lambda: len(m[0]) >= 18, "hex": lambda: len(m[0]) >= 16}.get(kind, lambda: True)()
+    return {
+        "assign": lambda: len(m[2]) >= 12, "access": lambda: len(m[0]) >= 18, "hex": lambda: len(m[0]) >= 16
+    }.get(kind, lambda: True)()
 
 
 def spans(text: str | None, kinds: dict[str, str]) -> str:
@@ -64,7 +66,9 @@ def rule_counts(text: str | None) -> tuple[int, int, int, int, int]:
     lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
     windows = Counter(zip(parts, parts[1:], parts[2:]))
     repeated = {i + k for i, w in enumerate(zip(parts, parts[1:], parts[2:])) if windows[w] > 1 for k in range(3)}
-    return len(parts), sum(map(len, parts)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(parts), sum(map(len, parts)), len(
+        re.findall(r"[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:

@@ -30,7 +30,11 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, monkeypatch):
                 copy[rng.randrange(len(copy))] = "new" + str(rng.random())[2:]
             rows.append((len(rows), " ".join(copy)))
     rows += [(len(rows), rows[0][1].upper()), (len(rows) + 1, "a b"), (len(rows) + 2, "A, b")]
-    found = {r.doc_id: r for r in near_duplicates.join_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    found = {
+        r.doc_id: r for r in near_duplicates.join_near_duplicates(
+            spark.createDataFrame(rows, "doc_id bigint, text string")
+        ).collect()
+    }
     root = {i: i for i, _ in rows}
     links = dict.fromkeys(root, 0)
     for i, a in rows:
@@ -89,7 +93,9 @@ def test_token_records_round_trip(spark, odd_docs, no_docs, scratch_dir):
 
 def test_word_cache_gives_the_tokenizers_ids():
     words, tokenizer = token_records.WordIds(TOKENIZER), Tokenizer.from_file(TOKENIZER)
-    parts = ["It's", "DON'T.", "a,b.", "x.", "Ünï.", "éA", "J̌", "<|endoftext|>", "<|ENDOFTEXT|>", "12.", "İ", "ΟΔΟΣ.", " ", " ", "\x1d", "日本", "!!!", ".", ","]
+    parts = [
+        "It's", "DON'T.", "a,b.", "x.", "Ünï.", "éA", "J̌", "<|endoftext|>", "<|ENDOFTEXT|>", "12.", "İ", "ΟΔΟΣ.", " ", " ", "\x1d", "日本", "!!!", ".", ","
+    ]
     rng = random.Random(9)
     words.learn(["Some Words, learnt İn advance: ΟΔΟΣ. 日本 éA"])
     for _ in range(500):
@@ -115,16 +121,24 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root, odd_docs,
     odd = {r.doc_id: r for r in language.with_language(odd_docs, model).collect()}
     assert {i for i, r in odd.items() if r.lang_pred == language.UNKNOWN} == {0, 1, 2}
     assert not language.with_language(no_docs, model).count()
-    assert {r.lang_pred for r in language.with_language(odd_docs, language.fit(no_docs)).collect()} == {language.UNKNOWN}
+    assert {
+        r.lang_pred for r in language.with_language(odd_docs, language.fit(no_docs)).collect()
+    } == {language.UNKNOWN}
 
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality IS NOT NULL").select("doc_id", "quality")
     labelled = docs.join(labels, "doc_id")
     scorer = quality.fit(docs, labels.where(~held_out()))
-    scored = quality.with_scores(labelled.where(held_out()), scorer).select("quality", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("p"))
+    scored = quality.with_scores(labelled.where(held_out()), scorer).select(
+        "quality", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("p")
+    )
     assert scored.where("p = quality").count() >= 0.93 * scored.count()
     assert all(0 <= r.score <= 1 for r in quality.with_scores(odd_docs, scorer).collect())
-    assert quality.good_documents(odd_docs, scorer).columns == odd_docs.columns and not quality.with_scores(no_docs, scorer).count()
-    assert quality.with_scores(odd_docs, quality.fit(docs, labels.where("quality = 1"))).where("score > 0.9").count() == 10
+    assert quality.good_documents(
+        odd_docs, scorer
+    ).columns == odd_docs.columns and not quality.with_scores(no_docs, scorer).count()
+    assert quality.with_scores(
+        odd_docs, quality.fit(docs, labels.where("quality = 1"))
+    ).where("score > 0.9").count() == 10
 
 
 def test_pipeline_on_odd_tables(spark, odd_dir):

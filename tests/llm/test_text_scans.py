@@ -27,7 +27,10 @@ def test_benchmark_search_finds_what_a_plain_search_finds(spark):
     items = [(i, text(rng.choice([1, 3, 9, 10, 11, 40]))) for i in range(12)] + [(50, None), (51, ""), (52, "--")]
     items += [(60, items[5][1]), (61, items[7][1] + " more"), items[0]]
     docs = [(i, text(rng.randrange(60)) + " " + rng.choice(items[:12])[1].upper() + "! " + text(5)) for i in range(40)]
-    found = _benchmark(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    found = _benchmark(
+        spark.createDataFrame(docs, "doc_id bigint, text string"),
+        spark.createDataFrame(items, "item_id bigint, text string")
+    )
     texts = dict(docs)
     assert len(found) == len(docs)
     for doc_id, n_words, hit, ids in found:
@@ -35,7 +38,9 @@ def test_benchmark_search_finds_what_a_plain_search_finds(spark):
 
 
 def test_benchmark_search_takes_odd_rows(spark, odd_docs, no_docs):
-    items = spark.createDataFrame([(1, "word7 of the tale word8 of the tale word9 of"), (None, "日本語 text")], "item_id bigint, text string")
+    items = spark.createDataFrame(
+        [(1, "word7 of the tale word8 of the tale word9 of"), (None, "日本語 text")], "item_id bigint, text string"
+    )
     found = _benchmark(odd_docs.withColumn("hits", F.lit("clash")), items)
     assert len(found) == 10 and {f[0] for f in found if f[2]} == {4, 5, 6}
     assert not _benchmark(no_docs, items) and not any(f[2] for f in _benchmark(odd_docs, items.limit(0)))
@@ -52,7 +57,9 @@ def _odd_numbers(rng):
 def test_spans_match_plain_patterns(spark, odd_docs, no_docs):
     rng = random.Random(4)
     rows = [(i, _odd_numbers(rng), "s") for i in range(300)]  # made-up identifiers and credentials
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").unionByName(odd_docs.selectExpr("doc_id + 1000 AS doc_id", "text", "source"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").unionByName(
+        odd_docs.selectExpr("doc_id + 1000 AS doc_id", "text", "source")
+    )
     texts = _texts(docs)
     private = personal_data.find_personal_data(docs).select("doc_id", credentials.joined("base").alias("s")).collect()
     secret = credentials.find_secrets(docs).select("doc_id", credentials.joined("base").alias("s")).collect()
@@ -66,8 +73,12 @@ def test_a_term_that_gives_an_identifier_away_is_a_span(spark):
     fill = "the cat sat on a mat near old door by warm light all day long".split()
     rng = random.Random(5)
     text = lambda mid: " ".join(rng.sample(fill, 6)) + f" {mid} " + " ".join(rng.sample(fill, 6))
-    rows = [text("Zorblat jo@made.up") for _ in range(6)] + [text(f"u{i}@made.up") for i in range(60)]  # made-up addresses
-    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")).collect()
+    rows = [
+        text("Zorblat jo@made.up") for _ in range(6)
+    ] + [text(f"u{i}@made.up") for i in range(60)]  # made-up addresses
+    found = personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    ).collect()
     for r in found:
         more = [s for s in r.spans if s not in r.base]
         assert [rows[r.doc_id][s.start : s.end] for s in more] == (["Zorblat"] if r.doc_id < 6 else [])
@@ -85,8 +96,15 @@ def test_copied_examples_are_told_from_live_secrets(spark):
 
 
 def test_licences_match_in_any_spelling(spark, odd_docs, no_docs):
-    known = spark.createDataFrame([("MIT", "Released under the MIT License."), ("X", "Use it as you like.\nFavor the authorized copy.")], "license string, text string")
-    rows = [(1, "Intro\nRELEASED under the MIT licence\nmore"), (2, "Copyright (c) 2020 A. Author\n\nuse it, as you like: favour the authorised copy!"), (3, "under the MIT License")]
+    known = spark.createDataFrame(
+        [("MIT", "Released under the MIT License."), ("X", "Use it as you like.\nFavor the authorized copy.")],
+        "license string, text string"
+    )
+    rows = [
+        (1, "Intro\nRELEASED under the MIT licence\nmore"),
+        (2, "Copyright (c) 2020 A. Author\n\nuse it, as you like: favour the authorised copy!"),
+        (3, "under the MIT License")
+    ]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), known)
     assert {r.doc_id: r.licenses for r in found.collect()} == {1: ["MIT"], 2: ["X"], 3: []}
     assert licenses.find_licenses(odd_docs, known).count() == 10 and not licenses.find_licenses(no_docs, known).count()
@@ -94,18 +112,26 @@ def test_licences_match_in_any_spelling(spark, odd_docs, no_docs):
 
 def test_rule_counts_match_plain_counts(spark, odd_docs, no_docs):
     rng = random.Random(6)
-    text = lambda: "".join(rng.choice(["a", "b", "c#", "dd"]) + rng.choice([" ", "  ", "\n", "\n \n"]) for _ in range(rng.randrange(90)))
-    docs = spark.createDataFrame([(i, text(), f"s{i % 3}") for i in range(200)], "doc_id bigint, text string, source string")
+    text = lambda: "".join(
+        rng.choice(["a", "b", "c#", "dd"]) + rng.choice([" ", "  ", "\n", "\n \n"]) for _ in range(rng.randrange(90))
+    )
+    docs = spark.createDataFrame(
+        [(i, text(), f"s{i % 3}") for i in range(200)], "doc_id bigint, text string, source string"
+    )
     docs = docs.unionByName(odd_docs.selectExpr("doc_id + 1000 AS doc_id", "text", "source"))
     texts = _texts(docs)
     judged = host_rules.judge(docs).collect()
     assert len(judged) == 210 and not host_rules.judge(no_docs).count()
     for r in judged:
-        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == brute_force.rule_counts(texts[r.doc_id])
+        assert (
+            r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words
+        ) == brute_force.rule_counts(texts[r.doc_id])
 
 
 def test_a_bad_host_loses_all_documents(spark):
     good = " ".join(f"w{i}" for i in range(60))
-    rows = [(i, "too short" if i % 10 else good, "bad") for i in range(200)] + [(200 + i, good, f"h{i % 9}") for i in range(200)] + [(500, "too short", "h1")]
+    rows = [
+        (i, "too short" if i % 10 else good, "bad") for i in range(200)
+    ] + [(200 + i, good, f"h{i % 9}") for i in range(200)] + [(500, "too short", "h1")]
     kept = host_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).where("kept")
     assert {r.doc_id for r in kept.collect()} == set(range(200, 400))
