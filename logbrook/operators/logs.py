@@ -226,8 +226,12 @@ def repartitioned(messages: DataFrame, partitions: int, bucket_width: int) -> Da
     )
     part = ["new_partition", "bucket"]
     earlier = Window.partitionBy("new_partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy(*part).agg(F.count("*").alias("n")).select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = placed.groupBy(*part).agg(F.count("*").alias("n")).select(
+        *part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
     number = F.row_number().over(Window.partitionBy(*part).orderBy("src_offset", "src_partition")) - 1
     return placed.withColumn("number", number).join(before, part).select(
-        "src_partition", "src_offset", "key", "value", "timestamp", "new_partition", (F.col("number") + F.col("before")).alias("new_offset")
+        "src_partition", "src_offset", "key", "value", "timestamp", "new_partition", (
+            F.col("number") + F.col("before")
+        ).alias("new_offset")
     )

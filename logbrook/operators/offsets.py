@@ -27,14 +27,30 @@ def _unread(unique: DataFrame, latest: DataFrame, width: int) -> DataFrame:
     """
     key = ["topic", "partition", "bucket"]
     group = F.struct("group_id").alias("commit")
-    events = unique.select("topic", "partition", "offset", F.lit(1).alias("n"), F.lit(None).cast("struct<group_id: string>").alias("commit"))
-    events = events.union(latest.select("topic", "partition", F.col("committed_offset").alias("offset"), F.lit(0), group))
+    events = unique.select(
+        "topic",
+        "partition",
+        "offset",
+        F.lit(1).alias("n"),
+        F.lit(None).cast("struct<group_id: string>").alias("commit")
+    )
+    events = events.union(
+        latest.select("topic", "partition", F.col("committed_offset").alias("offset"), F.lit(0), group)
+    )
     events = events.withColumn("bucket", F.floor(F.col("offset") / width))
-    backwards = Window.partitionBy(*key).orderBy(F.desc("offset"), F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
-    later = Window.partitionBy("topic", "partition").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    after = events.groupBy(*key).agg(F.sum("n").alias("n")).select(*key, F.coalesce(F.sum("n").over(later), F.lit(0)).alias("after"))
+    backwards = Window.partitionBy(*key).orderBy(
+        F.desc("offset"), F.desc("n")
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("bucket")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    after = events.groupBy(*key).agg(F.sum("n").alias("n")).select(
+        *key, F.coalesce(F.sum("n").over(later), F.lit(0)).alias("after")
+    )
     within = events.withColumn("within", F.sum("n").over(backwards)).where("commit IS NOT NULL")
-    return within.join(after, key).select("commit.group_id", "topic", "partition", (F.col("within") + F.col("after")).alias("lag"))
+    return within.join(after, key).select(
+        "commit.group_id", "topic", "partition", (F.col("within") + F.col("after")).alias("lag")
+    )
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame, bucket_width: int = 1_000_000) -> DataFrame:

@@ -89,7 +89,9 @@ def register_archives(spark: SparkSession, base_path: str, database: str) -> Non
     """Make each topic's folder a table of ``database``, named after the topic."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for (name,) in spark.read.parquet(base_path).select("target_table").distinct().collect():
-        tables.create_table(spark, f"{database}.`{name}`", schemas.LANDED_ENVELOPE_DDL, location=f"{base_path}/target_table={name}")
+        tables.create_table(
+            spark, f"{database}.`{name}`", schemas.LANDED_ENVELOPE_DDL, location=f"{base_path}/target_table={name}"
+        )
 
 
 def ingest_batch_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def user_visits(spark: SparkSession, data_dir: str, pause_minutes: int = 30) ->
         F.max("ts").alias("visit_end"), F.count("*").alias("views"),
         F.min_by("pageid", at).alias("entry_page"), F.max_by("pageid", at).alias("exit_page"),
     )
-    return visits.select("userid", F.col("visit.ts").alias("visit_start"), "visit_end", "views", "entry_page", "exit_page")
+    return visits.select(
+        "userid", F.col("visit.ts").alias("visit_start"), "visit_end", "views", "entry_page", "exit_page"
+    )
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -210,7 +212,9 @@ def merge_topic_into_landed(
     """Decode ``topic`` once, upsert what decodes into the landed table at ``path`` and quarantine the rest."""
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
-    decoded = decode.decode_framed(spread(messages.where(F.col("topic") == topic)), registry, decode.value_subject(topic))
+    decoded = decode.decode_framed(
+        spread(messages.where(F.col("topic") == topic)), registry, decode.value_subject(topic)
+    )
     rows, rejected = split_decoded(decoded)
     append_quarantine(spark, rejected.distinct(), quarantine_path)
     return merge_into_landed(spark, path, rows, new_path)

@@ -74,7 +74,9 @@ def views_with_page_record(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.floor(F.unix_micros("timestamp") / 86_400_000_000)
     held = max_before(events, ["pageid"], ["timestamp", "is_record"], "record", day, "held").where("is_record = 0")
     page = F.from_json("held.value", "title string, owner string, rev bigint")
-    return held.withColumn("page", page).select("partition", "offset", "timestamp", "userid", "pageid", "page.title", "page.owner", "page.rev")
+    return held.withColumn("page", page).select(
+        "partition", "offset", "timestamp", "userid", "pageid", "page.title", "page.owner", "page.rev"
+    )
 
 
 def topic_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

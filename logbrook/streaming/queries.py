@@ -64,7 +64,11 @@ def ingest_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{ws}/pageviews"
     tables.create_table(spark, f"landing_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
     decoded = _decoded_stream(spark, data_dir)
-    _await(jobs.stream_append(spark, decoded, PAGEVIEW_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
+    _await(
+        jobs.stream_append(
+            spark, decoded, PAGEVIEW_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER
+        )
+    )
     return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
 
 
@@ -75,7 +79,11 @@ def ingest_processed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.create_table(spark, f"processed_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
     registry = decode.Registry.load(read_registry(spark, data_dir))
     decoded = decode.decode_plain(stream_topic(spark, PROCESSED, data_dir), registry.by_id[1])
-    _await(jobs.stream_append(spark, decoded, V1_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
+    _await(
+        jobs.stream_append(
+            spark, decoded, V1_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER
+        )
+    )
     return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
 
 

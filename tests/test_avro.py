@@ -124,7 +124,11 @@ def test_unresolvable_pair_is_refused():
     )
     assert avro.resolution_error(V1, reader) is not None
     with pytest.raises(avro.AvroSchemaError):
-        avro.parse_record_schema(json.dumps({"type": "record", "name": "R", "fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]}))
+        avro.parse_record_schema(
+            json.dumps(
+                {"type": "record", "name": "R", "fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]}
+            )
+        )
 
 
 def test_frame_errors(spark):
@@ -142,7 +146,9 @@ def test_frame_errors(spark):
         b"\x00\x00\x00\x00\x01" + body + b"\x07",
         None,
     ]
-    df = spark.createDataFrame([(i, None if v is None else bytearray(v)) for i, v in enumerate(values)], "i int, value binary")
+    df = spark.createDataFrame(
+        [(i, None if v is None else bytearray(v)) for i, v in enumerate(values)], "i int, value binary"
+    )
     rows = decode.decode_framed(df, registry, "t-value").orderBy("i").collect()
     assert [r.error for r in rows] == [None, "short_frame", "bad_magic", "unknown_schema", "bad_body", "bad_body", None]
     assert [r.schema_id for r in rows] == [1, None, None, 9, 1, 1, None]
@@ -173,7 +179,9 @@ def test_floats_and_doubles_match_struct(spark):
 
 def test_values_that_do_not_fit_the_reader_are_errors(spark):
     record = lambda *types: avro.parse_record_schema(
-        json.dumps({"type": "record", "name": "r", "fields": [{"name": f"c{i}", "type": t} for i, t in enumerate(types)]})
+        json.dumps(
+            {"type": "record", "name": "r", "fields": [{"name": f"c{i}", "type": t} for i, t in enumerate(types)]}
+        )
     )
     enum = lambda *symbols, **more: {"type": "enum", "name": "e", "symbols": symbols, **more}
     writer = record(["null", "int"], enum("a", "b"))

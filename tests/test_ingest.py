@@ -55,7 +55,9 @@ def test_merge_and_dedupe_are_idempotent(spark, odd_dir, scratch_dir):
     assert _rows(spark.read.parquet(target)) == before  # the old version is untouched
     # Merging the same rows into the merged version changes nothing.
     merged_df.write.partitionBy("src_partition").parquet(os.path.join(scratch_dir, "merged"))
-    again = landed.merge_into_landed(spark, os.path.join(scratch_dir, "merged"), incoming, os.path.join(scratch_dir, "v3"))
+    again = landed.merge_into_landed(
+        spark, os.path.join(scratch_dir, "merged"), incoming, os.path.join(scratch_dir, "v3")
+    )
     assert _rows(again) == merged
     deduped = landed.rewrite_without_repeats(spark, target, os.path.join(scratch_dir, "deduped"))
     assert deduped.count() == deduped.select("src_partition", "src_offset").distinct().count()

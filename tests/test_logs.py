@@ -10,7 +10,14 @@ from logbrook import schemas
 from logbrook.operators import logs, sequences
 
 # A made-up keyed log in one partition: (offset, key, value); None is a tombstone.
-KEYED_LOG = [(0, "one", "one"), (1, "two", "two"), (2, "three", "three"), (3, "three", None), (4, "four", "four"), (5, "three", "3")]
+KEYED_LOG = [
+    (0, "one", "one"),
+    (1, "two", "two"),
+    (2, "three", "three"),
+    (3, "three", None),
+    (4, "four", "four"),
+    (5, "three", "3")
+]
 
 
 def _log(spark, entries):

@@ -27,7 +27,11 @@ def data(request):
     registry = pq.read_table(os.path.join(data_dir, "schema_registry.parquet")).to_pylist()
     by_id = {r["schema_id"]: r["schema"] for r in registry}
     latest = max((r for r in registry if r["subject"] == "pageviews-value"), key=lambda r: r["version"])
-    rows = [r for r in pq.read_table(os.path.join(data_dir, "topic_messages.parquet")).to_pylist() if r["topic"] == "pageviews"]
+    rows = [
+        r for r in pq.read_table(
+            os.path.join(data_dir, "topic_messages.parquet")
+        ).to_pylist() if r["topic"] == "pageviews"
+    ]
     decoded = [(r, *avro_oracle.decode_framed(r["value"], by_id, latest["schema"])) for r in rows]
     return data_dir, by_id, latest, decoded
 
@@ -100,7 +104,11 @@ def test_keyed_stream_keeps_one_decodable_message_per_timestamp(spark, data):
 
 def test_duration_quantiles(spark, data):
     data_dir = data[0]
-    rows = {(r["src_partition"], r["src_offset"]): r for r in pq.read_table(os.path.join(data_dir, "landed_pageviews.parquet")).to_pylist()}
+    rows = {
+        (r["src_partition"], r["src_offset"]): r for r in pq.read_table(
+            os.path.join(data_dir, "landed_pageviews.parquet")
+        ).to_pylist()
+    }
     per_page = collections.defaultdict(list)
     for r in rows.values():
         if r["duration_ms"] is not None:
@@ -120,7 +128,11 @@ def test_duration_quantiles(spark, data):
 
 def test_reconcile(spark, data):
     data_dir, _, _, decoded = data
-    land = {(r["src_partition"], r["src_offset"]): r for r in pq.read_table(os.path.join(data_dir, "landed_pageviews.parquet")).to_pylist()}
+    land = {
+        (r["src_partition"], r["src_offset"]): r for r in pq.read_table(
+            os.path.join(data_dir, "landed_pageviews.parquet")
+        ).to_pylist()
+    }
     ends = collections.defaultdict(lambda: -1)
     for p, o in land:
         ends[p] = max(ends[p], o)
@@ -137,5 +149,7 @@ def test_reconcile(spark, data):
             want[pos] = "orphan"
         elif any(land[pos][f] != topic[pos][f] for f in ("viewtime", "userid", "pageid")):
             want[pos] = "mismatch"
-    got = {(r.src_partition, r.src_offset): r.status for r in landed.reconcile_landed_with_topic(spark, data_dir).collect()}
+    got = {
+        (r.src_partition, r.src_offset): r.status for r in landed.reconcile_landed_with_topic(spark, data_dir).collect()
+    }
     assert got == want

@@ -138,7 +138,9 @@ def test_republish_round_trip(spark, expected):
     data_dir, by_id, decoded = expected
     for r in pageviews.republish_processed(spark, data_dir).collect():
         _, _, rec, _ = decoded[(r.src_partition, r.src_offset)]
-        assert avro_oracle.read_record(bytes(r.value), by_id[1]) == {k: rec[k] for k in ("viewtime", "userid", "pageid")}
+        assert avro_oracle.read_record(bytes(r.value), by_id[1]) == {
+            k: rec[k] for k in ("viewtime", "userid", "pageid")
+        }
         assert r.key == rec["userid"]
 
 

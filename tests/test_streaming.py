@@ -86,7 +86,9 @@ def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
     from logbrook import schemas
     from logbrook.operators import decode
 
-    registry = decode.Registry(by_id={1: schemas.PAGEVIEW_V1_AVRO}, latest={"pageviews-value": (1, 1, schemas.PAGEVIEW_V1_AVRO)})
+    registry = decode.Registry(
+        by_id={1: schemas.PAGEVIEW_V1_AVRO}, latest={"pageviews-value": (1, 1, schemas.PAGEVIEW_V1_AVRO)}
+    )
     src = os.path.join(scratch_dir, "topic")
     os.makedirs(src)
     _write_batch(spark, src, "topic_messages", _framed_messages(0, 20, bad_every=7), schemas.ENVELOPE, 0)
@@ -136,4 +138,6 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, scratch_dir):
     ]
     for query in every:
         one, folder = query(spark, small_dir), query(spark, scratch_dir)
-        assert folder.count() and not folder.exceptAll(one).count() and not one.exceptAll(folder).count(), query.__name__
+        assert folder.count() and not folder.exceptAll(one).count() and not one.exceptAll(
+            folder
+        ).count(), query.__name__
