@@ -128,10 +128,9 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> D
         F.col("together") >= LEAST_CONTEXTS
     )
     entities = places.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
-    uses = (
-        texts.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}'-]+")).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
-    )
+    # Counted before any shuffle: only each task's distinct terms move.
+    terms = texts.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}'-]+")).alias("term"))
+    uses = terms.groupBy("term").agg(F.count("*").alias("uses"))
     everything = entities.agg(F.greatest(F.sum("seen"), F.lit(2)).alias("n"))
     left = F.greatest(-F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))), F.lit(0.0))
     information = F.log((F.col("n") + 1) / F.col("seen"))
