@@ -37,18 +37,17 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?im)^[^\n]{0,9}(copyright\b|\(c\)|©)[^\n]*$"
 
 
-def canonical(text: Column) -> Column:
-    """The text without copyright lines, in lower case, its words joined by single spaces, in one spelling."""
-    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    for other, one in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {one} "))
-    return F.trim(plain)
+def plain(text: Column) -> Column:
+    """The text in lower case without copyright lines, a space for whatever else is no letter, digit or line end."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def digest(text: Column) -> Column:
-    """The canonical form's SHA-256; null for a text of which nothing remains."""
-    return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
+def digest(plain_text: Column) -> Column:
+    """SHA-256 of the words of a ``plain`` text in one spelling; null where there are none."""
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain_text, r" *\n[ \n]*", " ")), F.lit(" "))
+    for other, one in SPELLINGS.items():
+        words = F.replace(words, F.lit(f" {other} "), F.lit(f" {one} "))
+    return F.sha2(F.nullif(F.trim(words), F.lit("")), 256)
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -61,16 +60,17 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text", key: st
     ``known`` has ``license`` and ``text``.  A document matches if its whole text, or a whole line of it, is a known
     text in canonical form.  Null texts, and texts without letters or digits, have a null digest and match nothing.
     """
-    known = known.select(
-        digest(F.col("text")).alias("known_digest"), "license"
-    ).where("known_digest IS NOT NULL").distinct()
-    rows = docs.select(F.col(key), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    whole = rows.select(key, "row", digest(F.col("text")).alias("text_digest"))
-    lines = rows.select("row", F.explode(F.split("text", r"\n", -1)).alias("line"))
-    units = lines.select("row", digest(F.col("line")).alias("digest")).union(whole.select("row", "text_digest"))
-    found = units.join(known, F.col("digest") == F.col("known_digest")).groupBy("row").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses")
-    )
-    return whole.join(found, "row", "left").select(
-        key, "text_digest", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses")
+    known = known.select(digest(plain(F.col("text"))).alias("digest"), "license").where("digest IS NOT NULL").distinct()
+    rows = docs.select(
+        F.col(key).alias("id"), plain(F.col(text)).alias("plain"), F.monotonically_increasing_id().alias("row")
     )
+    # The whole text comes first, at position 0, then each different line.
+    units = F.concat(F.array("plain"), F.coalesce(F.array_distinct(F.split("plain", r"\n", -1)), F.array()))
+    units = rows.select("id", "row", F.posexplode(units).alias("at", "unit"))
+    found = units.select("id", "row", "at", digest(F.col("unit")).alias("digest")).join(known, "digest", "left")
+    # Lines that match nothing end here, so about one row a document moves.
+    return found.where("at = 0 OR license IS NOT NULL").groupBy("row").agg(
+        F.first("id").alias(key),
+        F.max(F.when(F.col("at") == 0, F.col("digest"))).alias("text_digest"),
+        F.sort_array(F.collect_set("license")).alias("licenses")
+    ).drop("row")
