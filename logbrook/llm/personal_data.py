@@ -9,13 +9,16 @@ replaced by what kind of term they are, or removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from logbrook.llm.texts import checkpointed, pieces
+from logbrook.llm.texts import pieces, written
 
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -23,6 +26,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W_]+(?:[-'][^\W_]+)*")
+#: The same terms for Spark's functions.
+TERM = r"[\p{L}\p{N}]+(?:[-'][\p{L}\p{N}]+)*"
 #: Terms on either side of an identifier that count as near it.
 NEAR_TERMS = 8
 #: Different surroundings in which a term must stand near an identifier.
@@ -67,45 +72,39 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
 
 
 def _surroundings(text: str, found: list[tuple[int, int, str]]) -> list[dict]:
-    """Terms near each identifier, with the identifier and a text that stands for the place."""
+    """Each identifier with the terms near it and a hash that stands for the place."""
+    covered: list[list[int]] = []  # the identifiers as intervals that do not overlap
+    for start, end, _ in found:
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(end, covered[-1][1])
+        else:
+            covered.append([start, end])
+
+    def free(term: re.Match) -> bool:
+        i = bisect_left(covered, [term.end()]) - 1
+        return i < 0 or covered[i][1] <= term.start()
+
     out = []
     for start, end, _ in found:
         before = [m for m in _TERM.finditer(text, max(0, start - 400), start)][-NEAR_TERMS:]
-        after = []
-        for m in _TERM.finditer(text, end, min(len(text), end + 400)):
-            after.append(m)
-            if len(after) == NEAR_TERMS:
-                break
-        near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e, _ in found)]
-        context = " ".join(m[0].lower() for m in near)
-        out += [
-            {
-                "entity": text[start:end].lower(),
-                "context": context,
-                "term": m[0].lower(),
-                "start": m.start(),
-                "end": m.end()
-            } for m in near
-        ]
+        after = islice(_TERM.finditer(text, end, min(len(text), end + 400)), NEAR_TERMS)
+        terms = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in (*before, *after) if free(m)]
+        context = xxh3_64_intdigest(" ".join(t["term"] for t in terms).encode("utf-8", "replace")) - (1 << 63)
+        out.append({"entity": text[start:end].lower(), "context": context, "terms": terms})
     return out
 
 
-FOUND = "spans array<struct<start: bigint, end: bigint, kind: string>>, near array<struct<entity: string, context: string, term: string, start: bigint, end: bigint>>"
+FOUND = (
+    "spans array<struct<start: bigint, end: bigint, kind: string>>, near array<struct<entity: string, "
+    "context: bigint, terms: array<struct<term: string, start: bigint, end: bigint>>>>"
+)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-    near_type = pa.list_(
-        pa.struct(
-            [
-                ("entity", pa.string()),
-                ("context", pa.string()),
-                ("term", pa.string()),
-                ("start", pa.int64()),
-                ("end", pa.int64())
-            ]
-        )
-    )
+    place = [("start", pa.int64()), ("end", pa.int64())]
+    spans_type = pa.list_(pa.struct([*place, ("kind", pa.string())]))
+    terms_type = pa.list_(pa.struct([("term", pa.string()), *place]))
+    near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("terms", terms_type)]))
     for batch in pieces(batches, "text"):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         found = [identifiers(t) for t in texts]
@@ -117,28 +116,31 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> DataFrame:
-    """The pairs of ``entity`` and ``term`` of which the term reveals too much, with the ``revealed`` share.
+    """Where terms stand that reveal too much of an identifier near them: row, start, end and the ``revealed`` share.
 
     An identifier seen in k of n surroundings carries log(n/k) of information; what is left once the term is
     known follows from how many of the term's uses in the whole corpus stand near that identifier.  Surroundings
     that are copies of each other count once.
     """
-    places = near.select("entity", "context", "term").distinct()
-    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("together")).where(
-        F.col("together") >= LEAST_CONTEXTS
+    seen = near.groupBy("entity", "context").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("seen"))
+    # Only identifiers with enough surroundings can have such terms, so the terms of all others need not move.
+    recurring = written(seen.where(F.col("seen") >= LEAST_CONTEXTS), "identifiers")
+    places = near.join(recurring, "entity").select("row", "entity", "seen", "context", F.inline("terms"))
+    pairs = written(
+        places.select("entity", "seen", "term", "context").distinct().groupBy("entity", "seen", "term")
+        .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS), "terms"
     )
-    entities = places.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
     # Counted before any shuffle: only each task's distinct terms move.
-    terms = texts.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}'-]+")).alias("term"))
-    uses = terms.groupBy("term").agg(F.count("*").alias("uses"))
-    everything = entities.agg(F.greatest(F.sum("seen"), F.lit(2)).alias("n"))
+    terms = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))).alias("term"))
+    uses = terms.groupBy("term").agg(F.count("*").alias("uses")).join(pairs.select("term"), "term", "left_semi")
+    everything = near.select("entity", "context").distinct().agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))
     left = F.greatest(-F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))), F.lit(0.0))
     information = F.log((F.col("n") + 1) / F.col("seen"))
-    revealed = (1 - left / information).alias("revealed")
-    return (
-        pairs.join(entities, "entity").join(uses, "term").join(everything, F.lit(True))  # one row of totals
-        .select("entity", "term", revealed).where(F.col("revealed") >= GENERALISE_FROM)
+    revealing = (
+        pairs.join(uses, "term").join(everything, F.lit(True))  # one row of totals
+        .select("entity", "term", (1 - left / information).alias("revealed")).where(F.col("revealed") >= GENERALISE_FROM)
     )
+    return places.join(revealing, ["entity", "term"]).select("row", "start", "end", "revealed")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -149,13 +151,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = plain.schema["id"].dataType.simpleString()
-    rows = checkpointed(
-        plain.mapInArrow(_find, f"id {kind}, {FOUND}").withColumn("row", F.monotonically_increasing_id())
+    rows = written(
+        plain.mapInArrow(_find, f"id {kind}, {FOUND}").withColumn("row", F.monotonically_increasing_id()), "personal-data"
     )
-    near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    terms = disclosing_terms(near, plain)
+    terms = disclosing_terms(rows.select("row", F.inline("near")), plain)
     action = F.when(F.col("revealed") >= REMOVE_FROM, "remove").otherwise("generalise")
-    more = near.join(terms, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max(action).alias("kind"))
+    more = terms.groupBy("row", "start", "end").agg(F.max(action).alias("kind"))
     more = more.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms"))
     together = F.concat(
         "spans", F.coalesce("terms", F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from logbrook.sinks.tables import checkpoint_root
+from logbrook.sinks.tables import checkpoint_root, new_workspace
 
 #: Lower-cases A-Z, keeps 0-9, a-z and all bytes of non-ASCII characters, and blanks the rest.
 WORD_BYTES = bytes(
@@ -38,3 +38,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows computed once and kept as a table in the checkpoint folder: compressed, and of a size the planner knows."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
