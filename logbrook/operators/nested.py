@@ -1,0 +1,299 @@
+"""Decoding framed Avro values with nested records, arrays and maps.
+
+Flat records are decoded by SQL expressions (``operators.decode``).  Arrays and
+maps have no fixed number of values, which expressions cannot follow, so these
+messages are read in Arrow batches instead, one writer's reader built per task.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+from collections.abc import Callable, Iterator
+from functools import cache
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from logbrook.operators.decode import BAD_BODY, BAD_MAGIC, SHORT_FRAME, UNKNOWN_SCHEMA, Registry
+
+#: Spark's and Arrow's type of each Avro type without parts.
+PLAIN_TYPES = {
+    "boolean": ("boolean", pa.bool_()),
+    "int": ("int", pa.int32()),
+    "long": ("bigint", pa.int64()),
+    "float": ("float", pa.float32()),
+    "double": ("double", pa.float64()),
+    "string": ("string", pa.string()),
+    "enum": ("string", pa.string()),
+    "bytes": ("binary", pa.binary()),
+    "fixed": ("binary", pa.binary()),
+}
+#: Types that a reader may declare for a value written as another type.
+WIDER = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+Reader = Callable[[bytes, int], tuple[Any, int]]
+
+
+class BadBody(ValueError):
+    """Bytes that are no record of the writer's schema, or one that the reader's schema does not accept."""
+
+
+def parse(text: str) -> Any:
+    """The schema with every reference to a named type replaced by that type's definition."""
+    named: dict[str, Any] = {}
+
+    def full(part: Any) -> Any:
+        if isinstance(part, list):
+            return [full(branch) for branch in part]
+        if isinstance(part, str):
+            if part == "null" or part in PLAIN_TYPES:
+                return part
+            found = named.get(part.rsplit(".", 1)[-1])
+            if found is None:
+                raise ValueError(f"Avro type {part!r} is unknown here or holds itself")
+            return found
+        if isinstance(part["type"], (dict, list)):
+            return full(part["type"])
+        out = dict(part)
+        if part["type"] == "record":
+            out["fields"] = [{**f, "type": full(f["type"])} for f in part["fields"]]
+        for inner in ("items", "values"):
+            if inner in part:
+                out[inner] = full(part[inner])
+        if "name" in part:
+            named[part["name"].rsplit(".", 1)[-1]] = out
+        return out
+
+    return full(json.loads(text))
+
+
+def _kind(avro: Any) -> str:
+    return avro if isinstance(avro, str) else avro["type"]
+
+
+def column_type(avro: Any) -> tuple[str, pa.DataType]:
+    """Spark's type, as DDL, and Arrow's type of a parsed schema; of unions, those of null and one other type."""
+    if isinstance(avro, list):
+        others = [branch for branch in avro if branch != "null"]
+        if len(others) != 1:
+            raise ValueError("a column holds one type, so a union may only add null to it")
+        return column_type(others[0])
+    kind = _kind(avro)
+    if kind == "record":
+        parts = [(f["name"], *column_type(f["type"])) for f in avro["fields"]]
+        ddl = ", ".join(f"`{name}`: {spark}" for name, spark, _ in parts)
+        return f"struct<{ddl}>", pa.struct([(name, arrow) for name, _, arrow in parts])
+    if kind == "array":
+        spark, arrow = column_type(avro["items"])
+        return f"array<{spark}>", pa.list_(arrow)
+    if kind == "map":
+        spark, arrow = column_type(avro["values"])
+        return f"map<string, {spark}>", pa.map_(pa.string(), arrow)
+    return PLAIN_TYPES[kind]
+
+
+def _long(data: bytes, at: int) -> tuple[int, int]:
+    value = 0
+    for shift in range(0, 70, 7):
+        byte = data[at]
+        at += 1
+        value |= (byte & 127) << shift
+        if byte < 128:
+            if value >> 64:
+                break
+            return (value >> 1) ^ -(value & 1), at
+    raise BadBody("a number is too long")
+
+
+def _int(data: bytes, at: int) -> tuple[int, int]:
+    value, at = _long(data, at)
+    if not -(1 << 31) <= value < 1 << 31:
+        raise BadBody("a number is too large")
+    return value, at
+
+
+def _take(data: bytes, at: int, size: int) -> tuple[bytes, int]:
+    if size < 0 or at + size > len(data):
+        raise BadBody("the value ends early")
+    return data[at : at + size], at + size
+
+
+def _blocks(data: bytes, at: int, item: Reader) -> tuple[list, int]:
+    """Items in blocks of a count each, up to an empty block; a negative count is followed by the block's bytes."""
+    out = []
+    while True:
+        count, at = _long(data, at)
+        if not count:
+            return out, at
+        if count < 0:
+            count, (_, at) = -count, _long(data, at)
+        for _ in range(count):
+            value, at = item(data, at)
+            out.append(value)
+
+
+def _default(avro: Any, value: Any) -> Any:
+    """A default as the schema's JSON states it, in the form that readers return."""
+    if isinstance(avro, list):
+        avro = avro[0]  # a union's default is of its first type
+    kind = _kind(avro)
+    if kind == "record":
+        return {f["name"]: _default(f["type"], value.get(f["name"], f.get("default"))) for f in avro["fields"]}
+    if kind == "array":
+        return [_default(avro["items"], v) for v in value]
+    if kind == "map":
+        return [(k, _default(avro["values"], v)) for k, v in value.items()]
+    return value.encode("latin-1") if kind in ("bytes", "fixed") else value
+
+
+def _no_match(data: bytes, at: int) -> tuple[Any, int]:
+    raise BadBody("the reader's schema does not accept this value")
+
+
+def _record_reader(writer: dict, reader: dict) -> Reader:
+    wanted = {f["name"]: f for f in reader["fields"]}
+    written = [
+        (f["name"] if f["name"] in wanted else None, value_reader(f["type"], wanted.get(f["name"], f)["type"]))
+        for f in writer["fields"]
+    ]
+    missing = [f for name, f in wanted.items() if name not in {n for n, _ in written}]
+    if any("default" not in f for f in missing):
+        return _no_match
+    defaults = {f["name"]: _default(f["type"], f["default"]) for f in missing}
+
+    def read(data: bytes, at: int) -> tuple[dict, int]:
+        out = dict(defaults)
+        for name, value_of in written:
+            value, at = value_of(data, at)
+            if name is not None:
+                out[name] = value
+        return out, at
+
+    return read
+
+
+def _plain_reader(writer: Any, kind: str, wanted: str) -> Reader:
+    if kind == "null":
+        return lambda data, at: (None, at)
+    if kind == "boolean":
+        return lambda data, at: (data[at] == 1, at + 1)
+    if kind in ("int", "long"):
+        number = _int if kind == "int" else _long
+        if wanted in ("int", "long"):
+            return number
+        return lambda data, at: (lambda value, end: (float(value), end))(*number(data, at))
+    if kind in ("float", "double"):
+        form, size = ("<f", 4) if kind == "float" else ("<d", 8)
+
+        def real(data: bytes, at: int) -> tuple[float, int]:
+            part, at = _take(data, at, size)
+            return struct.unpack(form, part)[0], at
+
+        return real
+
+    def sized(data: bytes, at: int) -> tuple[Any, int]:
+        size, at = (writer["size"], at) if kind == "fixed" else _long(data, at)
+        part, at = _take(data, at, size)
+        return part.decode("utf-8", "replace") if wanted == "string" else part, at
+
+    return sized
+
+
+def _enum_reader(writer: dict, reader: dict) -> Reader:
+    symbols = [s if s in reader["symbols"] else reader.get("default") for s in writer["symbols"]]
+
+    def read(data: bytes, at: int) -> tuple[str, int]:
+        index, at = _int(data, at)
+        if not 0 <= index < len(symbols) or symbols[index] is None:
+            raise BadBody("an unknown symbol")
+        return symbols[index], at
+
+    return read
+
+
+def value_reader(writer: Any, reader: Any) -> Reader:
+    """A function of (bytes, position) that reads one value written as ``writer`` the way ``reader`` declares it."""
+    if isinstance(writer, list):
+        branches = [value_reader(branch, reader) for branch in writer]
+
+        def read_branch(data: bytes, at: int) -> tuple[Any, int]:
+            index, at = _int(data, at)
+            if not 0 <= index < len(branches):
+                raise BadBody("an unknown branch")
+            return branches[index](data, at)
+
+        return read_branch
+    kind = _kind(writer)
+    if isinstance(reader, list):
+        fitting = [r for r in reader if _kind(r) == kind] or [r for r in reader if _kind(r) in WIDER.get(kind, ())]
+        return value_reader(writer, fitting[0]) if fitting else _no_match
+    wanted = _kind(reader)
+    if wanted != kind and wanted not in WIDER.get(kind, ()):
+        return _no_match
+    if kind == "record":
+        return _record_reader(writer, reader)
+    if kind == "array":
+        item = value_reader(writer["items"], reader["items"])
+        return lambda data, at: _blocks(data, at, item)
+    if kind == "map":
+        value_of = value_reader(writer["values"], reader["values"])
+
+        def entry(data: bytes, at: int) -> tuple[tuple[str, Any], int]:
+            size, at = _long(data, at)
+            name, at = _take(data, at, size)
+            value, at = value_of(data, at)
+            return (name.decode("utf-8", "replace"), value), at
+
+        def read_map(data: bytes, at: int) -> tuple[list, int]:
+            entries, at = _blocks(data, at, entry)
+            return list(dict(entries).items()), at
+
+        return read_map
+    return _enum_reader(writer, reader) if kind == "enum" else _plain_reader(writer, kind, wanted)
+
+
+def decode_nested(messages: DataFrame, registry: Registry, subject: str) -> DataFrame:
+    """The messages with ``record``, their value by the latest schema of ``subject``, and ``failure``.
+
+    A value that is no framed record has a null record and one of the four errors of ``operators.decode`` as its
+    failure; a null value has neither.
+    """
+    texts, reader = registry.by_id, parse(registry.latest[subject][2])
+    ddl, arrow = column_type(reader)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader_of = cache(lambda schema_id: value_reader(parse(texts[schema_id]), reader))
+
+        def one(value: bytes | None) -> tuple[dict | None, str | None]:
+            if value is None:
+                return None, None
+            if len(value) < 5:
+                return None, SHORT_FRAME
+            if value[0]:
+                return None, BAD_MAGIC
+            schema_id = int.from_bytes(value[1:5], "big", signed=True)
+            if schema_id not in texts:
+                return None, UNKNOWN_SCHEMA
+            try:
+                record, end = reader_of(schema_id)(value, 5)
+            except (BadBody, IndexError):  # a position past the end is a value that ends early
+                return None, BAD_BODY
+            return (record, None) if end == len(value) else (None, BAD_BODY)
+
+        for batch in batches:
+            found = [one(value) for value in batch.column("value").to_pylist()]
+            columns = [pa.array([f[0] for f in found], arrow), pa.array([f[1] for f in found], pa.string())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *columns], names=[*batch.schema.names, "record", "failure"]
+            )
+
+    fields = [*messages.schema.fields, T.StructField("record", T.DataType.fromDDL(ddl)), T.StructField("failure", T.StringType())]
+    return messages.mapInArrow(decode, T.StructType(fields))
