@@ -107,6 +107,34 @@ def bad_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("key", "value", "partition", "offset", "timestamp", "error").distinct()
 
 
+def recover_misencoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageviews sent in the wrong encoding: JSON text on the framed topic, framed records on the plain Avro topic.
+
+    JSON counts if it is an object with an integer viewtime and text for userid and pageid.
+    """
+    place = ["topic", "partition", "offset"]
+    fields = {"viewtime": "bigint", "userid": "string", "pageid": "string"}
+    # An object's text starts with a brace, perhaps after white space; a frame starts with a zero byte.
+    texts = read_topic(spark, PAGEVIEWS, data_dir).where(F.is_valid_utf8(F.col("value").cast("string")))
+    objects = texts.where(F.col("value").cast("string").rlike(r"^[ \t\r\n]*\{")).select(
+        *place, F.try_parse_json(F.col("value").cast("string")).alias("json")
+    )
+    for name, kind in fields.items():
+        found = F.schema_of_variant(F.try_variant_get("json", f"$.{name}", "variant"))
+        objects = objects.where(found == kind.upper())
+    from_json = objects.select(
+        *place, F.lit("json").alias("encoding"),
+        *(F.try_variant_get("json", f"$.{name}", kind).alias(name) for name, kind in fields.items()),
+    )
+
+    subject = decode.value_subject(PAGEVIEWS)
+    registry = decode.Registry.load(read_registry(spark, data_dir).where(F.col("subject") == subject))
+    _, _, frame_error = decode.frame_columns(F.col("value"))
+    framed = read_topic(spark, PROCESSED, data_dir).where(F.col("value").isNotNull() & frame_error.isNull())
+    decoded = decode.decode_framed(spread(framed.select(*place, "value")), registry, subject).where("error IS NULL")
+    return from_json.union(decoded.select(*place, F.lit("framed").alias("encoding"), *fields)).distinct()
+
+
 def decode_errors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable pageviews messages per UTC hour of message time and reason: hour, error, messages.
 

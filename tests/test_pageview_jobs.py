@@ -153,3 +153,47 @@ def test_reconcile(spark, data):
         (r.src_partition, r.src_offset): r.status for r in landed.reconcile_landed_with_topic(spark, data_dir).collect()
     }
     assert got == want
+
+
+def test_misencoded_views_are_recovered(spark, data):
+    data_dir, by_id, latest, _ = data
+    registry = pq.read_table(os.path.join(data_dir, "schema_registry.parquet")).to_pylist()
+    by_id = {r["schema_id"]: r["schema"] for r in registry if r["subject"] == "pageviews-value"}
+    wanted = set()
+    for r in pq.read_table(os.path.join(data_dir, "topic_messages.parquet")).to_pylist():
+        view = None
+        if r["topic"] == "pageviews" and r["value"]:
+            try:
+                view = json.loads(r["value"])
+            except ValueError:
+                continue
+            kinds = [type(view.get(f)) for f in ("viewtime", "userid", "pageid")] if isinstance(view, dict) else []
+            view = view if kinds == [int, str, str] else None
+        elif r["topic"] == "pageviews-processed":
+            view = avro_oracle.decode_framed(r["value"], by_id, latest["schema"])[1]
+        if view:
+            encoding = "json" if r["topic"] == "pageviews" else "framed"
+            wanted.add((r["topic"], r["partition"], r["offset"], encoding, view["viewtime"], view["userid"], view["pageid"]))
+    found = [tuple(r) for r in messages.recover_misencoded(spark, data_dir).collect()]
+    assert wanted and len(found) == len(wanted) and set(found) == wanted
+
+
+def test_only_whole_json_views_are_recovered(spark, small_dir, scratch_dir):
+    good = '{"viewtime": 5, "userid": "é", "pageid": "", "x": [1]}'
+    values = [
+        good, " \n" + good, '{"viewtime": "5", "userid": "a", "pageid": "b"}', '{"viewtime": 5.5, "userid": "a", "pageid": "b"}',
+        '{"viewtime": 5, "userid": 1, "pageid": "b"}', '{"viewtime": 5, "userid": "a"}', '{"viewtime": 5, "userid": null, "pageid": "b"}',
+        f"[{good}]", good[:-1], "{}", "",
+    ]  # made-up messages
+    rows = [(bytearray(v.encode()), "pageviews", 0, i) for i, v in enumerate(values)]
+    body = bytes.fromhex("020c557365725f310e506167655f3130")  # viewtime 1, User_1, Page_10
+    frames = [b"\0\0\0\0\1" + body, body, b"\0\0\0\0\3" + body, b"\0\0\0\0\1" + body + b"\0", b"\0\0\0\0\1" + body[:-1]]
+    rows += [(bytearray(v), "pageviews-processed", 0, 100 + i) for i, v in enumerate([*frames, good.encode()])]
+    spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint").write.parquet(
+        f"{scratch_dir}/topic_messages.parquet"
+    )
+    spark.read.parquet(f"{small_dir}/schema_registry.parquet").write.parquet(f"{scratch_dir}/schema_registry.parquet")
+    found = messages.recover_misencoded(spark, scratch_dir).collect()
+    assert sorted((r.offset, r.viewtime, r.userid, r.pageid) for r in found) == [
+        (0, 5, "é", ""), (1, 5, "é", ""), (100, 1, "User_1", "Page_10")
+    ]
