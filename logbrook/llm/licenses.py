@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logbrook.llm.texts import written
+
 #: Notices by which a work states its licence, with the licence's SPDX identifier.
 NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -61,6 +63,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text", key: st
     text in canonical form.  Null texts, and texts without letters or digits, have a null digest and match nothing.
     """
     known = known.select(digest(plain(F.col("text"))).alias("digest"), "license").where("digest IS NOT NULL").distinct()
+    known = written(known, "licences")  # of known size, so a short list is broadcast and no line moves
     rows = docs.select(
         F.col(key).alias("id"), plain(F.col(text)).alias("plain"), F.monotonically_increasing_id().alias("row")
     )
