@@ -112,8 +112,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document's text, or a line of it, states."""
-    return licenses.find_licenses(read_table(spark, data_dir, "documents"), licenses.known_notices(spark))
+    """The licences that each document states in a line, or whose full text it holds."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
 
 import brute_force
 from pyspark.sql import functions as F
@@ -110,6 +112,24 @@ def test_licences_match_in_any_spelling(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs, known).count() == 10 and not licenses.find_licenses(no_docs, known).count()
 
 
+def test_full_licence_texts_are_found_alone_and_in_files(spark, odd_docs):
+    texts = {path.stem: path.read_text("utf-8") for path in licenses.TEXTS.glob("*.txt")}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only"} <= set(texts)
+    notice = "Copyright (c) 2020 A. Author\n\n"
+    rows = [(name, notice + text) for name, text in texts.items()]
+    for name, text in texts.items():  # the same words as a comment in a source file, in lines of another width
+        for width in (40, 71):
+            comment = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), width))
+            rows.append((name, f"/* {notice}{comment}\n */\nint main() {{ return 0; }}\n"))
+    other = texts["BSD-3-Clause"].replace("the University", "Lantern Works Ltd.").replace("THE REGENTS", "THE OWNER")
+    rows += [("BSD-3-Clause", re.sub(r"(?m)^[123]\.", "*", other)), ("", texts["MIT"][:-20]), ("", None)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    known = licenses.known_licenses(spark)
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, known).collect()}
+    assert found == {i: [name] if name else [] for i, (name, _) in enumerate(rows)}
+    assert licenses.find_licenses(odd_docs, known).count() == 10
+
+
 def test_rule_counts_match_plain_counts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     text = lambda: "".join(
