@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logbrook.llm.texts import checkpointed, pieces, plain_words
+from logbrook.llm.texts import checkpointed, pieces, plain_words, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -246,9 +246,18 @@ def join_near_duplicates(
     )
 
 
-def one_of_each_class(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The document with the least key of every class, with its own columns."""
-    kept = join_near_duplicates(docs, key=key, **options).where(
-        F.col(key) == F.col("class_id")
-    ).select(F.col(key).alias("kept_key")).distinct()
-    return docs.join(kept, docs[key] == kept["kept_key"], "left_semi")
+def one_of_each_class(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """One row of every class, that with the least key, with its own columns.
+
+    Keys may be null or repeated.  Rows without words are no copies of each other unless they share a key.
+    """
+    row = "row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    wordless = ~F.coalesce(F.regexp_like(text, F.lit(r"[0-9A-Za-z]|[^\x00-\x7F]")), F.lit(False))
+    keys = rows.select(F.col(row).alias("id"), F.col(key).alias("key"), F.when(wordless, F.col(key)).alias("same"))
+    classes = join_near_duplicates(rows, text, row, **options).select(F.col(row).alias("id"), "class_id")
+    first = F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "id"))["id"]
+    kept = keys.join(classes, "id").groupBy("same", F.when(F.col("same").isNull(), F.col("class_id"))).agg(first.alias("kept"))
+    return rows.join(kept, rows[row] == kept["kept"], "left_semi").drop(row)

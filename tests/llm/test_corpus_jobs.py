@@ -18,6 +18,17 @@ from logbrook.llm.queries import held_out
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_one_row_of_each_class_stays_whatever_its_key(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(7, text("a")), (3, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (None, text("c"))]
+    rows += [(5, None), (6, "--"), (None, ""), (8, text("d")), (8, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_duplicates.one_of_each_class(docs.union(docs.where("doc_id IS NOT NULL")))  # as if loaded twice
+    assert kept.columns == docs.columns
+    expected = [rows[i] for i in (1, 3, 4, 6, 7, 8, 9, 10)]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 8)  # so that groups are compared block by block
     rng = random.Random(7)
