@@ -30,12 +30,12 @@ KINDS = (
     Kind("access", r"(AKIA[A-Z0-9]+)", 1, 18),
     Kind("hex", r"((?<![0-9a-f])[0-9a-f]{16,}+)", 1, 16),
 )
-#: Key-like words: long, with upper-case and lower-case letters and digits.  Only those of a single owner count.
+#: Key-like words: long, with upper-case and lower-case letters and digits.  Only live ones count.
 KEY_LIKE = Kind(
     "key", r"((?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}+)", 1, 24
 )
-#: Owners from which on a value counts as a copied example.
-EXAMPLE_OWNERS = 3
+#: Owners, and repositories of however few owners, from which on a value counts as a copied example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 10
 SPAN = "array<struct<start: bigint, end: bigint, place: int, kind: string, value: string>>"
 
 
@@ -71,15 +71,17 @@ def spans(text: str | Column, kind: Kind, place: int) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS
+    docs: DataFrame, text: str = "text", key: str = "doc_id", repository: str = "doc_id", owner: str = "source",
+    example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
 ) -> DataFrame:
     """One row per row of ``docs``: its key, the ``base`` spans of KINDS, and ``secrets``, all spans with a verdict.
 
     A span has start, end (in code points, end exclusive), place in the order of kinds, kind and a digest of its
     value; in ``secrets`` also the number of ``repositories`` and ``owners`` that hold the value, and ``live``: fewer
-    than ``example_owners`` owners do.  Key-like words are spans only if a single owner has them.  Null texts have no
-    spans; null owners together count as one.
+    than ``example_owners`` owners and fewer than ``example_repositories`` repositories do.  Key-like words are spans
+    only if they are live.  Null texts have no spans; null owners together count as one.
     """
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     kinds = (*KINDS, KEY_LIKE)
     found = F.concat(*(spans(text, kind, i) for i, kind in enumerate(kinds)))
     hashed = F.transform(found, lambda s: s.withField("value", F.sha2(s["value"], 256)))
@@ -99,7 +101,7 @@ def find_secrets(
     spread = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = (
         each.withColumn("value", F.col("span.value")).join(spread, "value")
-        .where((F.col("span.kind") != KEY_LIKE.name) | (F.col("owners") == 1))
+        .where((F.col("span.kind") != KEY_LIKE.name) | live)
         .groupBy("row")
         .agg(
             F.array_sort(
@@ -112,7 +114,7 @@ def find_secrets(
                         "span.value",
                         "repositories",
                         "owners",
-                        (F.col("owners") < example_owners).alias("live")
+                        live.alias("live")
                     )
                 )
             ).alias("secrets")

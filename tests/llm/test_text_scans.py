@@ -97,6 +97,15 @@ def test_copied_examples_are_told_from_live_secrets(spark):
     assert live == {**{i: [False] for i in range(5)}, 9: [True, False]}
 
 
+def test_repositories_and_owners_tell_examples_of_every_kind(spark):
+    key, common, hot = "Zq7" * 9, "Xk4" * 9, "AKIA" + "R5" * 8  # made-up credentials
+    rows = [(i, f"see {key}", f"s{i}") for i in range(2)] + [(10 + i, f"see {common}", f"s{i}") for i in range(3)]
+    rows += [(100 + i, f"key {hot}", "s1") for i in range(40)]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    live = {r.doc_id: [s.live for s in r.secrets] for r in found.collect()}
+    assert live == {0: [True], 1: [True], 10: [], 11: [], 12: [], **{100 + i: [False] for i in range(40)}}
+
+
 def test_licences_match_in_any_spelling(spark, odd_docs, no_docs):
     known = spark.createDataFrame(
         [("MIT", "Released under the MIT License."), ("X", "Use it as you like.\nFavor the authorized copy.")],
