@@ -1,8 +1,8 @@
 """Removing personal data, and the terms that give it away.
 
-Identifiers are found with patterns.  A term that stands near one identifier in
-several places, and hardly anywhere else, discloses it as well: the corpus tells
-how much of the identifier's information the term reveals.  Such terms are
+Identifiers are found with patterns.  A term that stands near one identifier and
+hardly anywhere else discloses it as well: the corpus tells how much of the
+identifier's information the term reveals.  Such terms are
 replaced by what kind of term they are, or removed.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,7 +28,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W_]+(?:[-'][^\W_]+)*")
 #: The same terms for Spark's functions.
 TERM = r"[\p{L}\p{N}]+(?:[-'][\p{L}\p{N}]+)*"
-#: Terms on either side of an identifier that count as near it.
+#: Terms on either side of a place that count as near it.
 NEAR_TERMS = 8
 #: Different surroundings in which a term must stand near an identifier.
 LEAST_CONTEXTS = 3
@@ -71,8 +71,18 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
+def _near(text: str, start: int, end: int) -> list[re.Match]:
+    before = [*_TERM.finditer(text, max(0, start - 400), start)][-NEAR_TERMS:]
+    return [*before, *islice(_TERM.finditer(text, end, min(len(text), end + 400)), NEAR_TERMS)]
+
+
+def _place(terms: list[re.Match]) -> int:
+    """A hash that stands for a place with these terms near it."""
+    return xxh3_64_intdigest(" ".join(m[0].lower() for m in terms).encode("utf-8", "replace")) - (1 << 63)
+
+
 def _surroundings(text: str, found: list[tuple[int, int, str]]) -> list[dict]:
-    """Each identifier with the terms near it and a hash that stands for the place."""
+    """Each identifier with its place and the terms near it, which have places of their own."""
     covered: list[list[int]] = []  # the identifiers as intervals that do not overlap
     for start, end, _ in found:
         if covered and start <= covered[-1][1]:
@@ -86,24 +96,24 @@ def _surroundings(text: str, found: list[tuple[int, int, str]]) -> list[dict]:
 
     out = []
     for start, end, _ in found:
-        before = [m for m in _TERM.finditer(text, max(0, start - 400), start)][-NEAR_TERMS:]
-        after = islice(_TERM.finditer(text, end, min(len(text), end + 400)), NEAR_TERMS)
-        terms = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in (*before, *after) if free(m)]
-        context = xxh3_64_intdigest(" ".join(t["term"] for t in terms).encode("utf-8", "replace")) - (1 << 63)
-        out.append({"entity": text[start:end].lower(), "context": context, "terms": terms})
+        near = [m for m in _near(text, start, end) if free(m)]
+        terms = [
+            {"term": m[0].lower(), "start": m.start(), "end": m.end(), "around": _place(_near(text, *m.span()))} for m in near
+        ]
+        out.append({"entity": text[start:end].lower(), "context": _place(near), "terms": terms})
     return out
 
 
 FOUND = (
     "spans array<struct<start: bigint, end: bigint, kind: string>>, near array<struct<entity: string, "
-    "context: bigint, terms: array<struct<term: string, start: bigint, end: bigint>>>>"
+    "context: bigint, terms: array<struct<term: string, start: bigint, end: bigint, around: bigint>>>>"
 )
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = [("start", pa.int64()), ("end", pa.int64())]
     spans_type = pa.list_(pa.struct([*place, ("kind", pa.string())]))
-    terms_type = pa.list_(pa.struct([("term", pa.string()), *place]))
+    terms_type = pa.list_(pa.struct([("term", pa.string()), *place, ("around", pa.int64())]))
     near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("terms", terms_type)]))
     for batch in pieces(batches, "text"):
         texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -115,32 +125,45 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _uses(texts: DataFrame, text: str, near: int = NEAR_TERMS) -> DataFrame:
+    """Every use of a term in the corpus: ``term``, and ``around``, a hash of the ``near`` terms on either side."""
+    terms = texts.select(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)).alias("terms"))
+    steps = [i for i in range(-near, near + 1) if i]
+    around = lambda at: F.xxhash64(*(F.get("terms", at + i) for i in steps))
+    return terms.select(
+        F.inline(F.transform("terms", lambda term, at: F.struct(term.alias("term"), around(at).alias("around"))))
+    )
+
+
 def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> DataFrame:
     """Where terms stand that reveal too much of an identifier near them: row, start, end and the ``revealed`` share.
 
     An identifier seen in k of n surroundings carries log(n/k) of information; what is left once the term is
     known follows from how many of the term's uses in the whole corpus stand near that identifier.  Surroundings
-    that are copies of each other count once.
+    that are copies of each other count once, those of identifiers and those of terms.
     """
-    seen = near.groupBy("entity", "context").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("seen"))
-    # Only identifiers with enough surroundings can have such terms, so the terms of all others need not move.
-    recurring = written(seen.where(F.col("seen") >= LEAST_CONTEXTS), "identifiers")
-    places = near.join(recurring, "entity").select("row", "entity", "seen", "context", F.inline("terms"))
-    pairs = written(
-        places.select("entity", "seen", "term", "context").distinct().groupBy("entity", "seen", "term")
-        .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS), "terms"
+    seen = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
+    everything = seen.agg(F.greatest(F.sum("seen"), F.lit(2)).alias("n"))
+    places = near.select("row", "entity", F.inline("terms"))
+    together = places.select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+    together = together.where(F.col("together") >= LEAST_CONTEXTS)
+    pairs = written(together.join(seen, "entity").join(everything, F.lit(True)), "terms")  # one row of totals
+
+    def revealed(uses: str) -> Column:
+        share = F.least(F.col("together") / F.col(uses), F.lit(1.0))
+        return 1 + F.log(share) / F.log((F.col("n") + 1) / F.col("seen"))
+
+    # A term has at least as many different surroundings as bits that hashes of its neighbours set.  That is counted
+    # before any shuffle and rules out all common terms, so only the surroundings of rare terms move.
+    bits = _uses(texts, text, 1).groupBy("term").agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(around & 63 AS int))"))).alias("least"))
+    rare = written(pairs.join(bits, "term").where(revealed("least") >= GENERALISE_FROM).drop("least"), "rare-terms")
+    exact = _uses(texts, text).join(rare.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(
+        F.count("*").alias("uses")
     )
-    # Counted before any shuffle: only each task's distinct terms move.
-    terms = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))).alias("term"))
-    uses = terms.groupBy("term").agg(F.count("*").alias("uses")).join(pairs.select("term"), "term", "left_semi")
-    everything = near.select("entity", "context").distinct().agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))
-    left = F.greatest(-F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))), F.lit(0.0))
-    information = F.log((F.col("n") + 1) / F.col("seen"))
-    revealing = (
-        pairs.join(uses, "term").join(everything, F.lit(True))  # one row of totals
-        .select("entity", "term", (1 - left / information).alias("revealed")).where(F.col("revealed") >= GENERALISE_FROM)
+    revealing = rare.join(exact, "term").select("entity", "term", revealed("uses").alias("revealed"))
+    return places.join(revealing.where(F.col("revealed") >= GENERALISE_FROM), ["entity", "term"]).select(
+        "row", "start", "end", "revealed"
     )
-    return places.join(revealing, ["entity", "term"]).select("row", "start", "end", "revealed")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

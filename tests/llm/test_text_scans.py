@@ -89,6 +89,24 @@ def test_a_term_that_gives_an_identifier_away_is_a_span(spark):
     assert "Zorblat" not in clean and "[email]" in clean
 
 
+def _disclosed(spark, rows):
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    return {rows[r.doc_id][s.start : s.end] for r in found.collect() for s in r.spans if s not in r.base}
+
+
+def _pages(names, others):
+    """Made-up pages: some with the given words in the middle, the others with an address each."""
+    fill = "the cat sat on a mat near old door by warm light all day long".split()
+    rng = random.Random(7)
+    text = lambda mid: " ".join(rng.choices(fill, k=20)) + f" {mid} " + " ".join(rng.choices(fill, k=20))
+    return [text(n) for n in names], [text(f"u{i}@made.up") for i in range(others)]
+
+
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    pages, others = _pages(["Zorblat jo@made.up"] * 6, 60)
+    assert _disclosed(spark, pages * 12 + others) == {"Zorblat"}
+
+
 def test_copied_examples_are_told_from_live_secrets(spark):
     copied, own = "AKIA" + "EXAMPLE" * 2, "AKIA" + "Q7" * 8  # made-up credentials
     rows = [(i, f"key {copied}", f"s{i}") for i in range(5)] + [(9, f"key {own} {copied}", "s1")]
