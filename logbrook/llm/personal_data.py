@@ -30,8 +30,8 @@ _TERM = re.compile(r"[^\W_]+(?:[-'][^\W_]+)*")
 TERM = r"[\p{L}\p{N}]+(?:[-'][\p{L}\p{N}]+)*"
 #: Terms on either side of a place that count as near it.
 NEAR_TERMS = 8
-#: Different surroundings in which a term must stand near an identifier.
-LEAST_CONTEXTS = 3
+#: Uses, spread like all surroundings in the corpus, that are added to a term's own: few uses alone prove less.
+PRIOR_USES = 1.0
 #: Share of an identifier's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
@@ -146,11 +146,11 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> D
     everything = seen.agg(F.greatest(F.sum("seen"), F.lit(2)).alias("n"))
     places = near.select("row", "entity", F.inline("terms"))
     together = places.select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = together.where(F.col("together") >= LEAST_CONTEXTS)
     pairs = written(together.join(seen, "entity").join(everything, F.lit(True)), "terms")  # one row of totals
 
     def revealed(uses: str) -> Column:
-        share = F.least(F.col("together") / F.col(uses), F.lit(1.0))
+        expected = F.lit(PRIOR_USES) * F.col("seen") / (F.col("n") + 1)
+        share = F.least((F.col("together") + expected) / (F.col(uses) + PRIOR_USES), F.lit(1.0))
         return 1 + F.log(share) / F.log((F.col("n") + 1) / F.col("seen"))
 
     # A term has at least as many different surroundings as bits that hashes of its neighbours set.  That is counted

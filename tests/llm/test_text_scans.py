@@ -107,6 +107,12 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert _disclosed(spark, pages * 12 + others) == {"Zorblat"}
 
 
+def test_terms_near_identifiers_seen_once_or_twice_are_judged(spark):
+    names = ["Zorblat +1 366 555 9807"] * 2 + ["Quimby jo@made.up"] + ["Harbour al@made.up"] + ["harbour"] * 9
+    pages, others = _pages(names, 60)
+    assert _disclosed(spark, pages + others) == {"Zorblat", "Quimby"}
+
+
 def test_copied_examples_are_told_from_live_secrets(spark):
     copied, own = "AKIA" + "EXAMPLE" * 2, "AKIA" + "Q7" * 8  # made-up credentials
     rows = [(i, f"key {copied}", f"s{i}") for i in range(5)] + [(9, f"key {own} {copied}", "s1")]
