@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbrook.llm import credentials, decontamination, host_rules, language, licenses, mixing, near_duplicates, personal_data, quality, token_records
+from logbrook.llm import (
+    credentials, decontamination, hash_forest, host_rules, language, licenses, mixing, near_duplicates, periodic_runs,
+    personal_data, quality, token_records, whitening,
+)
 from logbrook.sinks.tables import new_workspace
 from logbrook.sources.tables import read_table
 
@@ -125,3 +128,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
             "base", tuple(k.name for k in credentials.KINDS)
         ), _digest("base").alias("base_sha256"), credentials.joined("secrets").alias("spans"), live.alias("n_live")
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return hash_forest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document, with digests of all runs and of the text that keeps one period of each."""
+    found = periodic_runs.with_runs(docs)
+    return found.withColumn("collapsed_sha256", F.sha2(F.col("collapsed").cast("binary"), 256)).drop("collapsed")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's components of unit variance."""
+    rows = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", whitening.deviation_as_long())
