@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with a forest of hash strings.
 
 Every tree writes each vector as a string of characters: a character names the axis, and its side, that a random rotation
-of the vector lies nearest to.  Near vectors share long prefixes.  A search starts at the longest prefixes that a table of
-this size fills and looks at all vectors that share the query's prefix in any tree.  All trees then ascend together to the
+of the vector lies nearest to.  Near vectors share long prefixes.  A search starts at the longest prefixes that many
+vectors of a table this size share and looks at all that share the query's prefix in any tree.  All trees then ascend together to the
 next shorter prefix for those queries whose result is not good enough yet, at last to the empty prefix, which all vectors
 share.  A result is good enough when a vector as similar as its last one would have been met with the wanted probability;
 how often two vectors of a given similarity get the same character is measured on random pairs.
@@ -33,8 +33,8 @@ TREES = 48
 TARGET = 0.9
 #: Rows of one prefix that one task compares with at most as many queries; larger groups are split.
 BLOCK = 20_000
-#: Longest string; no table fills more characters.
-LONGEST = 12
+#: A search starts at prefixes that this many vectors share on average: to look at fewer costs no less.
+SHARED = 100
 
 
 @dataclass(frozen=True)
@@ -52,15 +52,15 @@ class Forest:
     def rotations(self) -> np.ndarray:
         """By tree and place in the string."""
         random = np.random.default_rng(self.seed).normal(size=(self.trees, self.depth, self.entries + 1, self.entries + 1))
-        return np.linalg.qr(random)[0]
+        return np.linalg.qr(random)[0].astype(np.float32)
 
-    def strings(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
-        """The characters of each vector, by tree; ``stored`` ones get the entry that makes up for their length."""
+    def prefixes(self, vectors: np.ndarray, stored: bool, depth: int) -> np.ndarray:
+        """The first ``depth`` characters of each vector, by tree; ``stored`` ones get the entry that makes up for their length."""
         scaled = vectors / self.longest if stored else vectors / np.linalg.norm(vectors, axis=1)[:, None]
         rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0)) if stored else np.zeros(len(scaled))
-        full = np.column_stack([scaled, np.where(rest < 1e-4, 0, rest)])
-        out = np.empty((len(full), self.trees, self.depth), np.int32)
-        for tree, place in np.ndindex(self.trees, self.depth):
+        full = np.column_stack([scaled, np.where(rest < 1e-4, 0, rest)]).astype(np.float32)
+        out = np.empty((len(full), self.trees, depth), np.int32)
+        for tree, place in np.ndindex(self.trees, depth):
             out[:, tree, place] = _characters(full @ self.rotations[tree, place])
         return out
 
@@ -96,9 +96,8 @@ def _keyed(vectors: DataFrame, forest: Forest, depth: int, stored: bool) -> Data
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                strings = forest.strings(_matrix(batch.column(1), forest.number), stored)[:, :trees, :depth]
+                strings = forest.prefixes(_matrix(batch.column(1), forest.number), stored, depth)
                 at = np.repeat(np.arange(batch.num_rows), trees)
-                # Twelve characters may not fit a long; wrapped numbers then stand for a hash of the prefix.
                 prefix = np.tile(np.arange(trees, dtype=np.int64), batch.num_rows).reshape(-1, trees)
                 for place in range(depth):
                     prefix = prefix * base + strings[:, :, place]
@@ -161,14 +160,14 @@ def _best(ids: list, queries: np.ndarray, rows: pa.RecordBatch, number: str, cou
         # Products of blocks differ in the last bits; rounded, copies tie, and the smaller id stays first.
         near = np.round(some @ vectors.T / np.linalg.norm(some, axis=1)[:, None], 12)
         near[names[:, None] == own] = -np.inf
-        if len(own) > 4 * count:
-            bound = -np.partition(-near, 2 * count, axis=1)[:, 2 * count]
+        if len(own) > count + 1:
+            bound = -np.partition(-near, count, axis=1)[:, count]
             query, row = np.nonzero(near >= bound[:, None])
         else:
             query, row = np.nonzero(near > -np.inf)
         order = np.lexsort((row, -near[query, row], query))
         query, row = query[order], row[order]
-        first = np.arange(len(query)) - np.searchsorted(query, query) < 2 * count
+        first = np.arange(len(query)) - np.searchsorted(query, query) <= count
         query, row = query[first], row[first]
         keep = names[query] != own[row]
         query, row = query[keep], row[keep]
@@ -222,8 +221,8 @@ def nearest(
     if not size[0]:
         return rows.sparkSession.createDataFrame([], schema)
     entries = size[2] // int(number[-1])
-    depth = min(LONGEST, int(np.log(size[0]) / np.log(2 * entries + 2)))
-    forest = Forest(entries, number, size[1] * (1 + 1e-12), max(depth, 1))
+    depth = max(1, int(np.log(size[0] / SHARED) / np.log(2 * entries + 2)))
+    forest = Forest(entries, number, size[1] * (1 + 1e-12), depth)
     vectors, pending = packed.select("id", "vector"), packed.where("is_query").select("id", "vector", "length")
     done = []
     while True:
