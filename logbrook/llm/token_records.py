@@ -9,14 +9,17 @@ task committed, so what a lost executor left half written is never read.
 
 from __future__ import annotations
 
+import re
 import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +31,10 @@ from logbrook.llm.texts import pieces
 END_ID = 1
 #: Words that a worker remembers the ids of.
 MOST_WORDS = 1_500_000
-_ODD_SPACES = "\x1c\x1d\x1e\x1f"
+#: Letters of the first alphabets.  Others, and the one capital left out, may become a letter and a mark, which then belongs to
+#: the punctuation after it.
+_PLAIN = r"^[A-Za-z\x{C0}-\x{12F}\x{131}-\x{85F}]+$"
+_ODD_SPACES = re.compile("[\x1c-\x1f]")
 _HEAD = struct.Struct("<QI")
 
 
@@ -55,64 +61,77 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-class WordIds(dict):
-    """Ids of words as bytes, for tokenizers that never join text across white space.
+class WordIds:
+    """Ids of words, remembered, for tokenizers that lower-case and never join text across white space.
 
-    Plain words are encoded many at a time: each ends in an id that only ends words.  Capitals and punctuation after
-    a word do not make it another one.
+    A word and the punctuation after it are remembered apart, where the tokenizer is sure to part them too.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        self.earlier: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(string.punctuation)
-        if word in self.earlier:
-            ids = self.earlier[word]
-        elif letters != word and letters.isalpha():
-            ids = self[letters] + self[word[len(letters) :]]
-        elif letters.isalpha() and word.isascii() and not word.islower():
-            ids = self[word.lower()]
-        else:
-            ids = self.encode(word)
-        self[word] = ids
-        return ids
+        self.number = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.known: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
-
-    def encode(self, text: str) -> bytes:
-        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the plain words that are new in ``texts``; the oldest words are forgotten beyond MOST_WORDS."""
-        if len(self) > MOST_WORDS // 2:
-            self.earlier = dict(self)
-            self.clear()
-        words: set[str] = set()
-        for text in texts:
-            words.update(text.split())
-        words = {w.rstrip(string.punctuation) for w in words - self.keys() - self.earlier.keys()}
-        words = {w.lower() if w.isascii() else w for w in words if w.isalpha()}
-        new = sorted(words - self.keys() - self.earlier.keys())
-        for start in range(0, len(new), 1000):
-            some, done = new[start : start + 1000], 0
-            ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
-            ends = [i + 1 for i, x in enumerate(ids) if x in self.ends]
-            if len(ends) == len(some):  # else a word falls apart, and each is encoded when it is met
-                for word, end in zip(some, ends):
-                    self[word] = self.pack(ids[done:end])
-                    done = end
-
-    def of(self, text: str | None) -> bytes:
-        """The ids of a whole text, as the tokenizer gives them."""
-        text = text or ""
-        if any(c in text for c in _ODD_SPACES):  # white space to Python, symbols to the tokenizer
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        return np.array(ids, self.number).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words: plain ones a hundred at a time, the ids of each being those of one stretch of letters."""
+        plain = sorted(w for w in words if w.isalpha())
+        single = [w for w in words if not w.isalpha()]
+        for start in range(0, len(plain), 100):
+            some = plain[start : start + 100]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            cuts = np.flatnonzero(np.diff(np.array(found.word_ids))) + 1
+            if len(cuts) + 1 != len(some):  # a letter became a letter and a mark, so that a word fell apart
+                single += some
+                continue
+            ids, size = self.pack(found.ids), int(self.number[-1])
+            ends = [*(cuts * size).tolist(), len(ids)]
+            self.known.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[word] = self.pack(found.ids)
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; all others are forgotten once there are more than MOST_WORDS."""
+        if len(self.known) > MOST_WORDS:
+            self.known = {}
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        parts = list(_parted([words[i] for i in new]))
+        self._learn({part for pair in parts for part in pair} - self.known.keys())
+        for i, (word, rest) in zip(new, parts):
+            found[i] = self.known[words[i]] = self.known[word] + self.known[rest]
+        return found
+
+    def of(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts, as the tokenizer gives them."""
+        # Some white space to Python is a symbol to the tokenizer; a text with it counts as one word.
+        split = [[t] if t and _ODD_SPACES.search(t) else (t or "").split() for t in texts]
+        counts = np.cumsum([0, *map(len, split)])
+        if not counts[-1]:
+            return [b""] * len(texts)
+        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        found = self._of_words(words.dictionary.to_pylist())
+        size = int(self.number[-1])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // size
+        places, which = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(found), self.number)[
+            np.repeat(places[which] - ends[:-1], lengths) + np.arange(ends[-1])
+        ]
+        cuts = ends[counts]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def _parted(words: list[str]) -> Iterator[tuple[str, str]]:
+    """Each word without capitals of ASCII or the punctuation at its end, and that punctuation; else the word and nothing."""
+    whole = pa.array(words, pa.string())
+    letters = pc.utf8_rtrim(whole, string.punctuation)
+    parts = pc.and_(pc.utf8_is_alpha(letters), pc.match_substring_regex(letters, _PLAIN))
+    first = pc.if_else(parts, pc.ascii_lower(letters), whole)
+    return zip(first.to_pylist(), [word[size:] for word, size in zip(words, pc.utf8_length(first).to_pylist())])
 
 
 _WORDS: dict[str, WordIds] = {}
@@ -139,17 +158,16 @@ def write_records(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WORDS.get(tokenizer) or _WORDS.setdefault(tokenizer, WordIds(tokenizer))
-        end, id_bytes = words.pack([end_id]), struct.calcsize(f"<{words.code}")
+        end, id_bytes = words.pack([end_id]), int(words.number[-1])
         store, path = _open(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
         out, at, tokens = None, 0, 0
         for batch in pieces(batches, text):
             out = out or store.open_output_stream(f"{path}/data/{name}")
-            places, texts = [], batch.column(text).to_pylist()
-            words.learn([t for t in texts if t])
-            for value in texts:
-                payload = words.of(value) + end
+            places = []
+            for ids in words.of(batch.column(text).to_pylist()):
+                payload = ids + end
                 record = frame(payload)
                 out.write(record)
                 places.append((name, tokens, at, len(record), len(payload) // id_bytes, id_bytes))

@@ -108,11 +108,15 @@ def test_word_cache_gives_the_tokenizers_ids():
         "It's", "DON'T.", "a,b.", "x.", "Ünï.", "éA", "J̌", "<|endoftext|>", "<|ENDOFTEXT|>", "12.", "İ", "ΟΔΟΣ.", " ", " ", "\x1d", "日本", "!!!", ".", ","
     ]
     rng = random.Random(9)
-    words.learn(["Some Words, learnt İn advance: ΟΔΟΣ. 日本 éA"])
-    for _ in range(500):
-        text = rng.choice([" ", "\n", ""]).join(rng.choices(parts, k=6))
+    texts = [rng.choice([" ", "\n", ""]).join(rng.choices(parts, k=6)) for _ in range(500)]
+    # Words of random characters of many scripts, with punctuation after them.
+    scripts = [0x41, 0xC0, 0x130, 0x370, 0x400, 0x5D0, 0x620, 0x900, 0x9DF, 0xE01, 0x1100, 0x1E00, 0xAC00, 0xFB1D, 0x300]
+    for _ in range(3000):
+        word = "".join(chr(rng.choice(scripts) + rng.randrange(32)) for _ in range(rng.randint(1, 3)))
+        texts.append(f"{word}{rng.choice(['', ',', '.)', '!s'])} হয়, {word}?")
+    for text, found in zip(texts, words.of(texts)):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert words.of(text) == struct.pack(f"<{len(ids)}H", *ids), text
+        assert found == struct.pack(f"<{len(ids)}H", *ids), text
 
 
 def test_damaged_records_are_refused():
