@@ -14,8 +14,12 @@ a null position, and every later step stays null.  The record decodes only
 when the last position lands exactly one byte past the end: leftover bytes are
 an error, as the Avro specification requires when a value holds one record.
 
+Arrays and maps have no fixed number of values, so a higher-order function walks
+them: one fold over as many steps as their bytes can hold, each of which reads a
+block's count or one item.
+
 Supported field types: null, boolean, int, long, float, double, string, bytes,
-enum, fixed, and unions of null with one of these.  Schema resolution follows the Avro
+enum, fixed, records, arrays, maps, and unions of null with one of these.  Schema resolution follows the Avro
 specification: fields match by name, writer-only fields are skipped,
 reader-only fields take their defaults, and numeric types are promoted.
 """
@@ -23,7 +27,9 @@ reader-only fields take their defaults, and numeric types are promoted.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark import SparkContext
@@ -67,7 +73,7 @@ class AvroField:
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """A flat Avro record: a name and its fields in encoding order."""
+    """An Avro record: a name and its fields in encoding order."""
 
     name: str
     fields: tuple[AvroField, ...]
@@ -84,18 +90,45 @@ class RecordSchema:
 
 
 def parse_record_schema(text: str) -> RecordSchema:
-    """Parse Avro schema JSON text of a flat record; raise AvroSchemaError otherwise."""
+    """Parse Avro schema JSON text of a record; raise AvroSchemaError otherwise."""
     try:
         schema = json.loads(text)
     except json.JSONDecodeError as exc:
         raise AvroSchemaError(f"schema is not JSON: {exc}") from exc
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise AvroSchemaError("only record schemas can be decoded into columns")
+    return _record(_spelled_out(schema, {}))
+
+
+def _record(avro_type: dict) -> RecordSchema:
     fields = []
-    for f in schema.get("fields", []):
+    for f in avro_type.get("fields", []):
         _check_type(f["type"])
         fields.append(AvroField(f["name"], f["type"], f.get("default", _NO_DEFAULT)))
-    return RecordSchema(schema.get("name", ""), tuple(fields))
+    return RecordSchema(avro_type.get("name", ""), tuple(fields))
+
+
+def _spelled_out(part: Any, named: dict[str, Any]) -> Any:
+    """A schema with each reference to a named type replaced by its definition; a type that holds itself has none."""
+    if isinstance(part, list):
+        return [_spelled_out(branch, named) for branch in part]
+    if isinstance(part, str):
+        known = part in _PRIMITIVE_TYPES
+        if not known and part.rsplit(".", 1)[-1] not in named:
+            raise AvroSchemaError(f"type {part!r} is unknown here or holds itself")
+        return part if known else named[part.rsplit(".", 1)[-1]]
+    out = dict(part)
+    if part["type"] == "record":
+        out["fields"] = [{**f, "type": _spelled_out(f["type"], named)} for f in part.get("fields", [])]
+    elif part["type"] == "array":
+        out["items"] = _spelled_out(part["items"], named)
+    elif part["type"] == "map":
+        out["values"] = _spelled_out(part["values"], named)
+    elif part["type"] not in ("enum", "fixed"):
+        return _spelled_out(part["type"], named)
+    if "name" in part:
+        named[part["name"].rsplit(".", 1)[-1]] = out
+    return out
 
 
 def _type_name(avro_type: Any) -> str:
@@ -118,6 +151,10 @@ def _check_type(avro_type: Any) -> None:
     name = _type_name(avro_type)
     if name == "union":
         _check_type(_union_branch(avro_type)[1])
+    elif name == "record":
+        _record(avro_type)
+    elif name in ("array", "map"):
+        _check_type(avro_type["items" if name == "array" else "values"])
     elif name in ("enum", "fixed") or name in _PRIMITIVE_TYPES:
         return
     else:
@@ -133,6 +170,12 @@ def spark_type(avro_type: Any) -> T.DataType:
         return T.StringType()
     if name == "fixed":
         return T.BinaryType()
+    if name == "record":
+        return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in avro_type["fields"]])
+    if name == "array":
+        return T.ArrayType(spark_type(avro_type["items"]))
+    if name == "map":
+        return T.MapType(T.StringType(), spark_type(avro_type["values"]))
     return _PRIMITIVE_TYPES[name]
 
 
@@ -144,14 +187,24 @@ def resolution_error(writer: RecordSchema, reader: RecordSchema) -> str | None:
             if rf.default is _NO_DEFAULT:
                 return f"reader field {rf.name!r} is missing from the writer and has no default"
             continue
-        w, r = _plain(wf.type), _plain(rf.type)
-        wn, rn = _type_name(w), _type_name(r)
-        if wn == rn or rn in _PROMOTIONS.get(wn, set()):
-            continue
-        return f"field {rf.name!r} of type {wn} cannot be read as {rn}"
+        problem = _type_error(wf.type, rf.type)
+        if problem:
+            return f"field {rf.name!r}: {problem}"
     return None
 
 
+def _type_error(writer_type: Any, reader_type: Any) -> str | None:
+    """Why values of one type cannot be read as another, or None if they can."""
+    w, r = _plain(writer_type), _plain(reader_type)
+    wn, rn = _type_name(w), _type_name(r)
+    if wn == rn == "record":
+        return resolution_error(_record(w), _record(r))
+    if wn == rn and wn in ("array", "map"):
+        part = "items" if wn == "array" else "values"
+        return _type_error(w[part], r[part])
+    return None if wn == rn or rn in _PROMOTIONS.get(wn, set()) else f"type {wn} cannot be read as {rn}"
+
+
 def _plain(avro_type: Any) -> Any:
     return _union_branch(avro_type)[1] if _type_name(avro_type) == "union" else avro_type
 
@@ -228,6 +281,24 @@ def _binary_float(sign: Column, exponent: Column, fraction: Column, exponent_bit
     return F.when(sign == 1, -size).otherwise(size)
 
 
+def _columns(stage: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.col(name) for name in stage}
+
+
+def _in_place(stages, finish: Callable[..., Column], answer: dict[str, Column] | None = None) -> Column:
+    """The stages as one expression for use inside a lambda function, where no columns can be added.
+
+    Each stage is bound to a lambda variable, so that nothing is evaluated twice; ``finish`` makes the value from the
+    stages' result.
+    """
+    try:
+        stage = stages.send(answer)
+    except StopIteration as done:
+        return finish(*done.value)
+    bound = F.array(F.struct(*[c.alias(n) for n, c in stage.items()]))
+    return F.transform(bound, lambda row: _in_place(stages, finish, {n: row[n] for n in stage}))[0]
+
+
 class _Names:
     """Unique helper column names under one prefix."""
 
@@ -251,23 +322,20 @@ def _read_varint(names: _Names, data: Column, pos: Column, size: Column, max_byt
     nothing is evaluated twice.
     """
     head_col, len_col, bits_col = (names(x) for x in ("head", "len", "bits"))
-    yield {head_col: _chunk(data, pos, 7)}
-    head = F.col(head_col)
+    head = (yield {head_col: _chunk(data, pos, 7)})[head_col]
     length = _first_final_byte(head, _HEAD_CONTINUATION, 55) + 1
     if max_bytes > 7:
         # Bytes eight to ten are read only for the rare varint longer than seven bytes.
         tail = _chunk(data, pos + 7, 3)
         length = F.coalesce(length, _first_final_byte(tail, _TAIL_CONTINUATION, 23) + 8)
     fits = (length <= max_bytes) & (length <= size - pos + 1)
-    yield {len_col: F.when(fits, length)}
-    length = F.col(len_col)
+    length = (yield {len_col: F.when(fits, length)})[len_col]
     bits = _seven_bit_groups(head, 7, 0)
     if max_bytes > 7:
         long_tail = F.when(length > 7, _seven_bit_groups(tail, 3, 7)).otherwise(F.lit(0).cast("long"))
         bits = bits.bitwiseOR(long_tail)
     payload = F.element_at(F.array(*[F.lit(m) for m in _PAYLOAD_MASKS[: max_bytes + 1]]), length + 1)
-    yield {bits_col: bits.bitwiseAND(payload)}
-    return length, F.col(bits_col)
+    return length, (yield {bits_col: bits.bitwiseAND(payload)})[bits_col]
 
 
 def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_type: Any):
@@ -275,10 +343,10 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
     name = _type_name(avro_type)
     value_col, next_col = names("v"), names("p")
     if name == "null":
-        yield {value_col: F.lit(None), next_col: pos}
+        found = yield {value_col: F.lit(None), next_col: pos}
     elif name == "boolean":
         ok = pos <= size
-        yield {
+        found = yield {
             value_col: F.when(ok, data.substr(pos, F.lit(1)) == F.lit(bytearray(b"\x01"))),
             next_col: F.when(ok, pos + 1),
         }
@@ -293,12 +361,14 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
             index = _zigzag_int(bits)
             ok = length.isNotNull() & index.between(0, len(symbols) - 1)
             value = F.element_at(F.array(*[F.lit(s) for s in symbols]), index + 1)
-        yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + length)}
+        found = yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + length)}
     elif name in ("float", "double"):
         width = 4 if name == "float" else 8
         low_col, high_col = names("low"), names("high")
-        yield {low_col: _little_endian(_chunk(data, pos, 4)), high_col: _little_endian(_chunk(data, pos + (width - 4), 4))}
-        low, high = F.col(low_col), F.col(high_col)
+        halves = yield {
+            low_col: _little_endian(_chunk(data, pos, 4)), high_col: _little_endian(_chunk(data, pos + (width - 4), 4))
+        }
+        low, high = halves[low_col], halves[high_col]
         sign = F.shiftright(high, 31)
         if name == "float":
             value = _binary_float(sign, F.shiftright(high, 23).bitwiseAND(0xFF), high.bitwiseAND(0x7FFFFF), 8, 23).cast("float")
@@ -306,63 +376,143 @@ def _decode_value(names: _Names, data: Column, pos: Column, size: Column, avro_t
             fraction = F.shiftleft(high.bitwiseAND(0xFFFFF), 32) + low
             value = _binary_float(sign, F.shiftright(high, 20).bitwiseAND(0x7FF), fraction, 11, 52)
         ok = pos + (width - 1) <= size
-        yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + width)}
+        found = yield {value_col: F.when(ok, value), next_col: F.when(ok, pos + width)}
     elif name in ("string", "bytes"):
         length, bits = yield from _read_varint(names, data, pos, size, 10)
         count = _zigzag_long(bits)
         start = pos + length
         fits = length.isNotNull() & (count >= 0) & (count <= (size - start + 1).cast("long"))
         raw = data.substr(start, count.cast("int"))
-        yield {
+        found = yield {
             value_col: F.when(fits, raw.cast("string") if name == "string" else raw),
             next_col: F.when(fits, start + count.cast("int")),
         }
     elif name == "fixed":
         width = int(avro_type["size"])
         ok = pos + (width - 1) <= size
-        yield {value_col: F.when(ok, data.substr(pos, F.lit(width))), next_col: F.when(ok, pos + width)}
+        found = yield {value_col: F.when(ok, data.substr(pos, F.lit(width))), next_col: F.when(ok, pos + width)}
     elif name == "union":
         null_index, branch = _union_branch(avro_type)
         length, bits = yield from _read_varint(names, data, pos, size, 5)
         idx_col = names("branch")
-        yield {idx_col: _zigzag_int(bits)}
-        index = F.col(idx_col)
+        index = (yield {idx_col: _zigzag_int(bits)})[idx_col]
         branch_pos = F.when(index == 1 - null_index, pos + length)
         inner_value, inner_next = yield from _decode_value(names, data, branch_pos, size, branch)
-        yield {
+        found = yield {
             value_col: F.when(index == 1 - null_index, inner_value),
             next_col: F.when(index == null_index, pos + length).otherwise(inner_next),
         }
+    elif name == "record":
+        parts, at = [], pos
+        for f in avro_type["fields"]:
+            part, at = yield from _decode_value(names, data, at, size, f["type"])
+            parts.append(part.cast(spark_type(f["type"])).alias(f["name"]))
+        found = yield {value_col: F.when(at.isNotNull(), F.struct(*parts)), next_col: at}
+    elif name in ("array", "map"):
+        items_col = names("items")
+        items = (yield {items_col: _walk_blocks(data, pos, size, avro_type)})[items_col]
+        ended = items["ended"]
+        value = items["found"] if name == "array" else F.map_from_entries(_last_of_each_key(items["found"]))
+        found = yield {value_col: F.when(ended, value), next_col: F.when(ended, items["at"])}
     else:
         raise AvroSchemaError(f"field type {name!r} is not supported")
-    return F.col(value_col), F.col(next_col)
+    return found[value_col], found[next_col]
+
+
+def _least_bytes(avro_type: Any) -> int:
+    """The fewest bytes that a value of this type takes."""
+    name = _type_name(avro_type)
+    if name == "record":
+        return sum(_least_bytes(f["type"]) for f in avro_type["fields"])
+    return {"null": 0, "float": 4, "double": 8, "fixed": avro_type["size"] if name == "fixed" else 0}.get(name, 1)
+
+
+def _walk_blocks(data: Column, pos: Column, size: Column, avro_type: dict) -> Column:
+    """An array's items or a map's entries from ``pos`` on, as a struct of ``at``, ``left``, ``ended`` and ``found``.
+
+    Values come in blocks of a count each, up to an empty one; a negative count is followed by the block's size in bytes.
+    ``at`` is the next position and ``ended`` is true if the last block was met.  Items must take at least a byte.
+    """
+    item = avro_type.get("items")
+    if item is None:
+        pair = [{"name": "key", "type": "string"}, {"name": "value", "type": avro_type["values"]}]
+        item = {"type": "record", "name": "entry", "fields": pair}
+    element = spark_type(item)
+    names = _Names("w")
+
+    def state(at: Column, left: Column, ended: Column, found: Column) -> Column:
+        return F.struct(
+            at.cast("int").alias("at"), left.cast("long").alias("left"), ended.alias("ended"), found.alias("found")
+        )
+
+    def header(now: Column) -> Column:
+        def counted(length: Column, bits: Column) -> Column:
+            count, after = _zigzag_long(bits), now["at"] + length
+            plain = state(after, count, F.coalesce(count == 0, F.lit(False)), now["found"])
+            sized = lambda skipped, _: state(after + skipped, -count, F.lit(False), now["found"])
+            return F.when(count < 0, _in_place(_read_varint(names, data, after, size, 10), sized)).otherwise(plain)
+
+        return _in_place(_read_varint(names, data, now["at"], size, 10), counted)
+
+    def one_item(now: Column) -> Column:
+        def added(value: Column, after: Column) -> Column:
+            more = F.concat(now["found"], F.array(value.cast(element)))
+            return state(after, now["left"] - 1, F.lit(False), more)
+
+        return _in_place(_decode_value(names, data, now["at"], size, item), added)
+
+    def step(now: Column, _: Column) -> Column:
+        over = now["ended"] | now["at"].isNull()
+        return F.when(over, now).when(now["left"] == 0, header(now)).otherwise(one_item(now))
+
+    start = state(pos, F.lit(0), F.lit(False), F.array().cast(T.ArrayType(element)))
+    # A block of one item takes two steps and at least a byte more than the item.
+    most = 2 + F.floor(2 * (size - pos + 1) / (1 + max(1, _least_bytes(item)))).cast("int")
+    return F.when(pos <= size, F.aggregate(F.sequence(F.lit(1), most), start, step))
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """A map's entries without those whose key comes again later."""
+    keys = F.reverse(F.transform(entries, lambda e: e["key"]))
+    return F.filter(entries, lambda e, i: F.size(entries) - F.array_position(keys, e["key"]) == i)
+
 
 
 def _lockstep(generators: list):
     """Run stage generators side by side, merging stage k of each into one stage."""
     results: list = [None] * len(generators)
-    active = list(enumerate(generators))
+    active = [(i, gen, None) for i, gen in enumerate(generators)]
     while active:
         merged, still = {}, []
-        for i, gen in active:
+        for i, gen, answer in active:
             try:
-                merged.update(next(gen))
-                still.append((i, gen))
+                stage = gen.send(answer)
+                merged.update(stage)
+                still.append((i, gen, stage))
             except StopIteration as done:
                 results[i] = done.value
-        if merged:
-            yield merged
-        active = still
+        found = (yield merged) if merged else {}
+        active = [(i, gen, {name: found[name] for name in stage}) for i, gen, stage in still]
     return results
 
 
-def _default_literal(field: AvroField) -> Column:
-    target = spark_type(field.type)
-    if field.default is None:
+def _default_literal(avro_type: Any, default: Any) -> Column:
+    """A default, as a schema's JSON states it, in the column's type."""
+    target = spark_type(avro_type)
+    if default is None:
         return F.lit(None).cast(target)
+    plain = _plain(avro_type)
+    if isinstance(target, T.StructType):
+        parts = [(f, default.get(f["name"], f.get("default"))) for f in plain["fields"]]
+        return F.struct(*[_default_literal(f["type"], value).alias(f["name"]) for f, value in parts])
+    if isinstance(target, T.ArrayType):
+        return F.array(*[_default_literal(plain["items"], v) for v in default]).cast(target)
+    if isinstance(target, T.MapType):
+        pairs = [part for k, v in default.items() for part in (F.lit(k), _default_literal(plain["values"], v))]
+        return F.create_map(*pairs).cast(target)
     if isinstance(target, T.BinaryType):
-        return F.lit(bytearray(str(field.default).encode("latin-1")))
-    return F.lit(field.default).cast(target)
+        return F.lit(bytearray(str(default).encode("latin-1")))
+    return F.lit(default).cast(target)
 
 
 def _promote(value: Column, writer_type: Any, reader_type: Any) -> Column:
@@ -370,6 +520,16 @@ def _promote(value: Column, writer_type: Any, reader_type: Any) -> Column:
     if rn == "enum" and "default" in _plain(reader_type):
         known = value.isNull() | value.isin(_plain(reader_type)["symbols"])
         return F.when(known, value).otherwise(F.lit(_plain(reader_type)["default"]))
+    if wn == "record":
+        written, wanted = _record(_plain(writer_type)), _record(_plain(reader_type))
+        parts = {f.name: value[f.name] for f in written.fields}
+        return F.when(value.isNotNull(), F.struct(*[c.alias(n) for n, c in _read_as(parts, written, wanted).items()]))
+    if wn == "array":
+        items = _plain(writer_type)["items"], _plain(reader_type)["items"]
+        return F.transform(value, lambda item: _promote(item, *items).cast(spark_type(items[1])))
+    if wn == "map":
+        values = _plain(writer_type)["values"], _plain(reader_type)["values"]
+        return F.transform_values(value, lambda _, item: _promote(item, *values).cast(spark_type(values[1])))
     if wn == rn:
         return value
     if rn == "string":
@@ -379,6 +539,16 @@ def _promote(value: Column, writer_type: Any, reader_type: Any) -> Column:
     return value.cast(spark_type(reader_type))
 
 
+def _read_as(decoded: dict[str, Column], writer: RecordSchema, reader: RecordSchema) -> dict[str, Column]:
+    """A record's decoded fields as the reader's: matched by name, promoted, or defaulted."""
+    fields = {}
+    for rf in reader.fields:
+        wf = writer.field(rf.name)
+        value = _default_literal(rf.type, rf.default) if wf is None else _promote(decoded[rf.name], wf.type, rf.type)
+        fields[rf.name] = value.cast(spark_type(rf.type))
+    return fields
+
+
 def _field_key(f: AvroField) -> str:
     return json.dumps([f.name, f.type], sort_keys=True)
 
@@ -398,8 +568,7 @@ def records_decoder(data: Column, start: Column, writer_of: Column, writers: dic
     """
     names = _Names(prefix)
     size_col = names("size")
-    yield {size_col: F.octet_length(data)}
-    size = F.col(size_col)
+    size = (yield {size_col: F.octet_length(data)})[size_col]
     positions = {(): F.when(writer_of.isin(list(writers)), start)}
     values = {}
     depth = max((len(w.fields) for w in writers.values()), default=0)
@@ -436,27 +605,39 @@ def resolvable(decoded: dict[str, Column], writer: RecordSchema, reader: RecordS
     fits = F.lit(True)
     for rf in reader.fields:
         wf = writer.field(rf.name)
-        if wf is None:
-            continue
-        value, plain = decoded[rf.name], _plain(rf.type)
-        if _type_name(wf.type) == "union" and _type_name(rf.type) not in ("union", "null"):
-            fits &= value.isNotNull()
-        if _type_name(plain) == "enum" and "default" not in plain and plain["symbols"] != _plain(wf.type)["symbols"]:
-            fits &= value.isNull() | value.isin(plain["symbols"])
+        found = None if wf is None else _fits(decoded[rf.name], wf.type, rf.type)
+        if found is not None:
+            fits &= found
     return fits
 
 
+def _fits(value: Column, writer_type: Any, reader_type: Any) -> Column | None:
+    """Whether a value fits the reader's type; None if every value does."""
+    w, r = _plain(writer_type), _plain(reader_type)
+    inner = None
+    if _type_name(r) == "enum" and "default" not in r and r["symbols"] != w["symbols"]:
+        inner = value.isin(r["symbols"])
+    elif _type_name(r) == "record":
+        written = {f["name"]: f["type"] for f in w["fields"]}
+        parts = [_fits(value[f["name"]], written[f["name"]], f["type"]) for f in r["fields"] if f["name"] in written]
+        parts = [part for part in parts if part is not None]
+        inner = reduce(Column.__and__, parts) if parts else None
+    elif _type_name(r) in ("array", "map"):
+        part = "items" if _type_name(r) == "array" else "values"
+        if _fits(value, w[part], r[part]) is not None:
+            items = value if part == "items" else F.map_values(value)
+            inner = F.forall(items, lambda item: _fits(item, w[part], r[part]))
+    if _type_name(writer_type) == "union" and _type_name(reader_type) not in ("union", "null"):
+        return value.isNotNull() if inner is None else value.isNotNull() & inner
+    return None if inner is None else value.isNull() | inner
+
+
 def resolve_fields(ok: Column, decoded: dict[str, Column], writer: RecordSchema, reader: RecordSchema) -> dict[str, Column]:
     """Reader fields from a writer's decoded fields: matched by name, promoted, or defaulted."""
     problem = resolution_error(writer, reader)
     if problem:
         raise AvroSchemaError(problem)
-    fields = {}
-    for rf in reader.fields:
-        wf = writer.field(rf.name)
-        value = _default_literal(rf) if wf is None else _promote(decoded[rf.name], wf.type, rf.type)
-        fields[rf.name] = F.when(ok, value).cast(spark_type(rf.type))
-    return fields
+    return {name: F.when(ok, value) for name, value in _read_as(decoded, writer, reader).items()}
 
 
 def _method_break(df: DataFrame) -> DataFrame:
@@ -485,12 +666,13 @@ def apply_stages(df: DataFrame, stages, stages_per_method: int = 4) -> tuple[Dat
 
 
 def _drain(stages) -> tuple[list, Any]:
-    out = []
+    out, answer = [], None
     while True:
         try:
-            out.append(next(stages))
+            out.append(stages.send(answer))
         except StopIteration as done:
             return out, done.value
+        answer = _columns(out[-1])
 
 
 _BUILT: dict = {}

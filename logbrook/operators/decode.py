@@ -53,7 +53,7 @@ class Registry:
         return schema_id, avro.parse_record_schema(text)
 
     def record_schemas(self) -> dict[int, avro.RecordSchema | None]:
-        """Each id's schema as a flat record, or None when it is not one this decoder reads."""
+        """Each id's schema as a record, or None when it is not one this decoder reads."""
         out = {}
         for schema_id, text in self.by_id.items():
             try:
@@ -112,10 +112,12 @@ def decode_framed(
     registry: Registry,
     reader_subject: str,
     prefix: str = "_dec_",
+    record: str | None = None,
 ) -> DataFrame:
     """Decode framed values with their writer's schema, resolved to the subject's latest schema.
 
-    Adds ``schema_id`` (the frame's id, null without a valid frame), one column per reader
+    With ``record``, the reader's fields stand in one struct column of that name, null unless the value decodes, and so
+    never clash with the message's columns or the ones added here.  Else it adds ``schema_id`` (the frame's id, null without a valid frame), one column per reader
     field and ``error``: null on success or for a null value, else the first failing check
     of short_frame, bad_magic, unknown_schema, bad_body.  A body whose schema cannot be read
     as the subject's is a bad one.  Fields are null unless the value decodes.
@@ -143,14 +145,16 @@ def decode_framed(
         .when(~sid.isin(known), F.lit(UNKNOWN_SCHEMA))
         .when(~ok_any, F.lit(BAD_BODY))
     )
-    out = {"schema_id": sid}
+    read = {}
     for rf in reader.fields:
         picked = F.lit(None).cast(avro.spark_type(rf.type))
         for schema_id_value, fields in fields_by_id.items():
             picked = F.when(sid == schema_id_value, fields[rf.name]).otherwise(picked)
-        out[rf.name] = picked
-    out["error"] = error
-    return _finish(df, prefix, out)
+        read[rf.name] = picked
+    if record:
+        fields = F.struct(*[c.alias(n) for n, c in read.items()])
+        read = {record: F.when(value.isNotNull() & error.isNull(), fields)}
+    return _finish(df, prefix, {"schema_id": sid, **read, "error": error})
 
 
 def decode_plain(messages: DataFrame, schema_text: str, prefix: str = "_dec_") -> DataFrame:
@@ -178,7 +182,7 @@ def decode_framed_to_text(messages: DataFrame, registry: Registry, prefix: str =
 
     Adds ``text`` ('' for a null value, null on error) and ``error`` (short_frame,
     bad_magic, unknown_schema or bad_body, which a registered schema that is not a
-    flat record also gives).  No resolution and no defaults are applied.
+    record also gives).  No resolution and no defaults are applied.
     """
     writers = registry.record_schemas()
     value = F.col("value")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook import schemas
-from logbrook.operators import decode, nested
+from logbrook.functions import avro
+from logbrook.operators import decode
 from logbrook.operators.positions import from_offsets, next_offsets
 from logbrook.plans.ingest import append_quarantine
 from logbrook.sinks import tables
@@ -26,18 +27,19 @@ def load_measurements_into(
     """
     schema = decode.Registry.load(registry)
     subject = decode.value_subject(topic)
-    fields = nested.parse(schema.latest[subject][2])["fields"]
-    columns = ["src_partition INT", "src_offset BIGINT", *(f"`{f['name']}` {nested.column_type(f['type'])[0]}" for f in fields)]
+    _, reader = schema.reader_for(subject)
+    fields = [f"`{f.name}` {avro.spark_type(f.type).simpleString()}" for f in reader.fields]
+    columns = ["src_partition INT", "src_offset BIGINT", *fields]
     tables.create_table(spark, table, ", ".join(columns), location=location)
     starts = next_offsets(spark.table(table), "src_partition", "src_offset")
     pending = messages.where((F.col("topic") == topic) & F.col("value").isNotNull() & from_offsets(starts))
     # One copy of each message is decoded; the shuffle also spreads a small file over the cluster.
     pending = pending.select(*schemas.ENVELOPE_COLUMNS).dropDuplicates(["partition", "offset"])
-    failed = F.struct(*schemas.ENVELOPE_COLUMNS, F.col("failure").alias("error"))
+    failed = F.struct(*schemas.ENVELOPE_COLUMNS, "error")
     tables.checkpoint_root(spark)
-    batch = nested.decode_nested(pending, schema, subject).select(
+    batch = decode.decode_framed(pending, schema, subject, record="record").select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "record",
-        F.when(F.col("failure").isNotNull(), failed).alias("failed"),
+        F.when(F.col("error").isNotNull(), failed).alias("failed"),
     ).checkpoint()
     append_quarantine(spark, batch.where("failed IS NOT NULL").select("failed.*"), quarantine_path)
     tables.append(batch.where("failed IS NULL").select("src_partition", "src_offset", "record.*"), location)

@@ -125,9 +125,7 @@ def test_unresolvable_pair_is_refused():
     assert avro.resolution_error(V1, reader) is not None
     with pytest.raises(avro.AvroSchemaError):
         avro.parse_record_schema(
-            json.dumps(
-                {"type": "record", "name": "R", "fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]}
-            )
+            json.dumps({"type": "record", "name": "R", "fields": [{"name": "a", "type": ["null", "int", "string"]}]})
         )
 
 

@@ -9,7 +9,8 @@ import struct
 
 import pytest
 
-from logbrook.operators import nested
+from logbrook.functions import avro
+from logbrook.operators import decode
 from logbrook.plans import measurements
 from logbrook.sources.tables import read_table
 
@@ -65,37 +66,65 @@ def blocks(items: list[bytes], rng: random.Random) -> bytes:
     return out + number(0)
 
 
-def test_nested_values_round_trip_into_a_later_schema():
+def read_as(spark, bodies: list[bytes], writer: dict, reader: dict) -> list:
+    """The records that framed bodies of ``writer`` give by ``reader``, or the reason why not."""
+    registry = spark.createDataFrame(
+        [(1, "t-value", 1, json.dumps(writer)), (2, "t-value", 2, json.dumps(reader))],
+        "schema_id int, subject string, version int, schema string",
+    )
+    rows = [(i, bytearray(b"\0\0\0\0\1" + body)) for i, body in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "offset bigint, value binary")
+    found = decode.decode_framed(messages, decode.Registry.load(registry), "t-value", record="record")
+    return [r.error or r.record.asDict(recursive=True) for r in found.orderBy("offset").collect()]
+
+
+def test_nested_values_round_trip_into_a_later_schema(spark):
     rng = random.Random(1)
-    read = nested.value_reader(nested.parse(json.dumps(WRITER)), nested.parse(json.dumps(READER)))
+    bodies, wanted = [], []
     for _ in range(300):
         points = [(rng.choice([0.5, -2.25, math.inf]), rng.randrange(-2**31, 2**31)) for _ in range(rng.randrange(4))]
         sizes = {rng.choice("abé") * i: rng.randrange(-99, 99) for i in range(rng.randrange(4))}
         note = rng.choice([None, "", "日本"])
         point = lambda p: struct.pack("<f", p[0]) + number(p[1])
         body = blocks([point(p) for p in points], rng) + blocks([text("k") + struct.pack("<d", 1.5)], rng)
-        body += blocks([text(k) + number(v) for k, v in sizes.items()], rng) + number(1)
+        # The first entry comes again with another value, of which the last counts.
+        entries = [text(k) + number(v) for k, v in sizes.items()]
+        body += blocks([text(next(iter(sizes))) + number(5), *entries] if sizes else entries, rng) + number(1)
         body += (number(0) if note is None else number(1) + text(note)) + point((1.5, -1))
-        row, end = read(body, 0)
-        assert end == len(body)
-        assert row == {
-            "points": [{"x": x, "n": n, "at": 7} for x, n in points], "sizes": list(sizes.items()), "kind": "q",
+        bodies += [body, body[:-1], body + b"x"]
+        row = {
+            "points": [{"n": n, "x": x, "at": 7} for x, n in points], "sizes": sizes, "kind": "q",
             "note": note, "last": {"x": 1.5, "n": -1, "at": 7}, "box": {"w": 3}
         }
-        with pytest.raises((nested.BadBody, IndexError)):
-            read(body[:-1], 0)
-
-
-def test_values_that_the_reader_does_not_accept():
-    for writer, reader, body in [
-        ('"string"', '"int"', text("a")), ('["null", "int"]', '"int"', number(0)), ('"int"', '"int"', number(2**31)),
-        ('{"type": "enum", "name": "E", "symbols": ["a"]}', '{"type": "enum", "name": "E", "symbols": ["b"]}', number(0)),
-        ('"long"', '"long"', b"\xff" * 10 + b"\x01"), ('"bytes"', '"bytes"', number(-1)),
-    ]:
-        with pytest.raises(nested.BadBody):
-            nested.value_reader(nested.parse(writer), nested.parse(reader))(body, 0)
-    with pytest.raises(ValueError):
-        nested.parse('{"type": "record", "name": "R", "fields": [{"name": "r", "type": ["null", "R"]}]}')
+        wanted += [row, decode.BAD_BODY, decode.BAD_BODY]
+    assert read_as(spark, bodies, WRITER, READER) == wanted
+
+
+def one_field(avro_type) -> dict:
+    return {"type": "record", "name": "Row", "fields": [{"name": "f", "type": avro_type}]}
+
+
+@pytest.mark.parametrize(
+    ("writer", "reader", "body"),
+    [
+        ("string", "int", text("a")), (["null", "int"], "int", number(0)),
+        ({"type": "array", "items": ["null", "int"]}, {"type": "array", "items": "int"}, number(1) + number(0) * 2),
+        ({"type": "map", "values": "string"}, {"type": "map", "values": "long"}, number(0)),
+        (
+            {"type": "array", "items": {"type": "enum", "name": "E", "symbols": ["a"]}},
+            {"type": "array", "items": {"type": "enum", "name": "E", "symbols": ["b"]}}, number(1) + number(0) * 2,
+        ),
+        ("long", "long", b"\xff" * 10 + b"\x01"), ("bytes", "bytes", number(-1)),
+        ({"type": "array", "items": "int"}, {"type": "array", "items": "int"}, number(3) + number(1)),
+    ],
+)
+def test_values_that_the_reader_does_not_accept(spark, writer, reader, body):
+    assert read_as(spark, [body], one_field(writer), one_field(reader)) == [decode.BAD_BODY]
+
+
+def test_a_type_that_holds_itself_is_refused():
+    with pytest.raises(avro.AvroSchemaError):
+        avro.parse_record_schema('{"type": "record", "name": "R", "fields": [{"name": "r", "type": ["null", "R"]}]}')
 
 
 def test_measurements_land_once_and_failures_are_kept_once(spark, small_dir, scratch_dir):
