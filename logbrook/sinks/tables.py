@@ -38,6 +38,13 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders under ``path`` that Spark finished writing; none if ``path`` does not exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [f.getPath().getParent().getName() for f in files or []]
+
+
 def table_name_for_topic(topic: str) -> str:
     """A topic's table name: each '-' replaced by '_'."""
     return topic.replace("-", "_")

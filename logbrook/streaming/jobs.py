@@ -19,7 +19,7 @@ the session before the first start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,9 +48,14 @@ def snapshot_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current row of every key, where each batch under ``path`` holds the keys that it changed."""
+def latest_rows(spark: SparkSession, path: str, key: list[str], before: int | None = None) -> DataFrame:
+    """The current row of every key, where each batch under ``path`` holds the keys that it changed.
+
+    With ``before``, the rows as they stood before that batch.
+    """
     changes = spark.read.parquet(path)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     rest = [c for c in changes.columns if c not in (*key, "batch_id")]
     newest = changes.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
     return newest.select(*key, "_row.*")
@@ -132,29 +137,45 @@ def _quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def stream_append(
-    spark: SparkSession,
-    decoded: DataFrame,
-    fields: list[str],
-    table_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    trigger: dict = LANDING_TRIGGER,
-) -> list[StreamingQuery]:
-    """Append decoded messages as text key and JSON value to a table partitioned by partition.
+    decoded: DataFrame, fields: list[str], path: str, checkpoint: str, trigger: dict = LANDING_TRIGGER
+) -> StreamingQuery:
+    """Append decoded messages as text key and JSON value, and keep those that do not decode beside them.
 
-    Null values pass as null; values that do not decode go to the quarantine table with
-    their envelope.  Both sinks are file sinks with their own checkpoints, so each
-    micro-batch lands exactly once.  By default they commit once a minute until they are stopped.
+    Each micro-batch is decoded once and lands in one file sink, whose commit covers both outcomes: landed rows lie under
+    ``outcome=landed``, partitioned by topic partition, and quarantined ones, with their envelope and the reason, under
+    ``outcome=quarantined``.  Null values land as null.  ``landed_rows`` and ``quarantined_rows`` read what is committed.
+    By default the query commits once a minute until it is stopped.
     """
-    good = _decoded_text(decoded.where(F.col("value").isNull() | F.col("error").isNull()), fields)
-    landing = (
-        good.writeStream.format("parquet").outputMode("append").partitionBy("partition").option("path", table_path)
+    good = F.col("value").isNull() | F.col("error").isNull()
+    value = F.when(good & F.col("value").isNotNull(), decode.record_json({f: F.col(f) for f in fields}))
+    rows = decoded.select(
+        as_text(F.col("key")).alias("key"), value.alias("value"), "topic", "offset", "timestamp", "timestampType",
+        F.when(~good, F.struct("key", "value", "error")).alias("rejected"),
+        F.when(good, "landed").otherwise("quarantined").alias("outcome"), "partition",
     )
-    quarantine = _quarantined(decoded).writeStream.format("parquet").option("path", quarantine_path)
-    return [
-        _start(landing, trigger, f"{checkpoint}/table").start(),
-        _start(quarantine, trigger, f"{checkpoint}/quarantine").start(),
-    ]
+    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("outcome", "partition")
+    return _start(writer.option("path", path), trigger, checkpoint).start()
+
+
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that ``stream_append`` landed."""
+    return spark.read.parquet(path).where("outcome = 'landed'").select(*schemas.ENVELOPE_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that ``stream_append`` could not decode, with the reason as ``error``."""
+    rows = spark.read.parquet(path).where("outcome = 'quarantined'")
+    envelope = [c for c in schemas.ENVELOPE_COLUMNS if c not in ("key", "value")]
+    return rows.select("rejected.key", "rejected.value", *envelope, "rejected.error")
+
+
+def _newest_first(ordering: str) -> Column:
+    return F.struct(F.col(ordering), F.col("offset"), F.col("partition"))
+
+
+def _one_per_key(rows: DataFrame, record_key: list[str], ordering: str) -> DataFrame:
+    best = rows.groupBy(*record_key).agg(F.max_by(F.struct(*rows.columns), _newest_first(ordering)).alias("_row"))
+    return best.select("_row.*")
 
 
 def stream_keyed_upsert(
@@ -166,32 +187,41 @@ def stream_keyed_upsert(
     record_key: list[str],
     ordering: str,
     trigger: dict | None = None,
+    merge_every: int = 100,
 ) -> StreamingQuery:
     """Upsert decoded messages into a keyed table (record key and ordering field are parameters).
 
-    Each micro-batch is reduced to one row per record key (greatest ordering field, then
-    offset and partition) and written to its own directory; a replayed batch writes the
-    same rows again, which the read side collapses, so a replay changes nothing.  ``keyed_view`` reads the table: per key, the
-    row with the greatest ordering field, then offset and partition.  ``quarantined_view`` reads the rejected messages.
+    Each micro-batch is reduced to one row per record key (greatest ordering field, then offset and partition) and
+    written to its own folder of changes; every ``merge_every`` batches the changes are merged into a new base, so that
+    readers need only the newest base and the changes since.  A replayed batch writes the same rows again, which the read
+    side collapses, so a replay changes nothing.  ``keyed_view`` reads the table, ``quarantined_view`` the rejected
+    messages.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
         good = _decoded_text(batch.where(F.col("value").isNotNull() & F.col("error").isNull()), fields)
-        order = F.struct(F.col(ordering), F.col("offset"), F.col("partition"))
-        best = good.groupBy(*record_key).agg(F.max_by(F.struct(*good.columns), order).alias("_row"))
-        best.select("_row.*").write.mode("append").parquet(f"{table_path}/_batch={batch_id}")
+        changes = _one_per_key(good, record_key, ordering)
+        changes.write.mode("append").parquet(f"{table_path}/changes/_batch={batch_id}")
         _quarantined(batch).write.mode("append").parquet(f"{quarantine_path}/_batch={batch_id}")
+        batch.unpersist()
+        if (batch_id + 1) % merge_every == 0:
+            merged = keyed_view(spark, table_path, record_key, ordering)
+            merged.write.mode("append").parquet(f"{table_path}/base/_up_to={batch_id}")
 
     return _start(decoded.writeStream.foreachBatch(write), trigger, checkpoint).start()
 
 
 def keyed_view(spark: SparkSession, table_path: str, record_key: list[str], ordering: str) -> DataFrame:
-    """The current rows of a keyed table written by ``stream_keyed_upsert``."""
-    rows = spark.read.parquet(table_path)
-    order = F.struct(F.col(ordering), F.col("offset"), F.col("partition"))
-    keep = [c for c in rows.columns if c != "_batch"]
-    best = rows.groupBy(*record_key).agg(F.max_by(F.struct(*keep), order).alias("_row"))
-    return best.select("_row.*")
+    """The current rows of a keyed table written by ``stream_keyed_upsert``: its newest whole base and the changes since."""
+    numbers = lambda kind, label: [
+        int(name.removeprefix(label)) for name in tables.finished_folders(spark, f"{table_path}/{kind}")
+    ]
+    base = max(numbers("base", "_up_to="), default=-1)
+    parts = [f"{table_path}/base/_up_to={base}"] if base >= 0 else []
+    parts += [f"{table_path}/changes/_batch={n}" for n in numbers("changes", "_batch=") if n > base]
+    return _one_per_key(spark.read.parquet(*parts), record_key, ordering)
 
 
 def quarantined_view(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -272,3 +302,27 @@ def windowed_page_count_stream(
     )
     writer = shaped.writeStream.outputMode("update").foreachBatch(snapshot_writer(sink_path))
     return _start(writer, trigger, checkpoint).start()
+
+
+def join_measurements_stream(
+    views: DataFrame, measurements: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Pair each decoded view with every measurement of it, whichever of the two arrives first.
+
+    ``views`` has the fields of a pageview and ``measurements`` a ``record`` with the measured pageview.  Both sides stay
+    in the join's state, so nothing is ever too late; redelivered messages give no second pair.
+    """
+    ok = F.col("value").isNotNull() & F.col("error").isNull()
+    viewed = views.where(ok).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "viewtime", "userid", "pageid"
+    )
+    measured = measurements.where(ok).select(
+        F.col("partition").alias("measured_partition"), F.col("offset").alias("measured_offset"), "record.pageview.*",
+        "record.load_seconds", "record.device",
+    )
+    pairs = viewed.join(measured.select(
+        "measured_partition", "measured_offset", "viewtime", "userid", "pageid", "load_seconds", "device"
+    ), ["viewtime", "userid", "pageid"])
+    unique = pairs.dropDuplicates(["src_partition", "src_offset", "measured_partition", "measured_offset"])
+    writer = unique.writeStream.format("parquet").outputMode("append").option("path", sink_path)
+    return _start(writer, trigger, checkpoint).start()

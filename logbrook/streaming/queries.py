@@ -5,10 +5,9 @@ input), runs its job with the ``availableNow`` trigger into a fresh folder
 under the session's checkpoint directory, waits for it to catch up, and
 returns what the job's sink holds.
 
-Decoding streams read the schema registry once, when the stream starts: a
-running stream cannot change its output columns, so a schema registered later
-takes effect at the next restart (its messages are quarantined as
-unknown_schema until then).
+Most decoding streams read the schema registry once, when the stream starts; messages
+of a schema registered later are quarantined as unknown_schema until the next
+restart.  ``stream_schema_upgrades`` follows the registry while it runs.
 """
 
 from __future__ import annotations
@@ -17,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logbrook import schemas
 from logbrook.operators import decode
+from logbrook.plans.measurements import MEASURED
 from logbrook.plans.pageviews import PAGEVIEW_FIELDS, PAGEVIEWS
 from logbrook.sinks import tables
-from logbrook.sources.streams import stream_lines, stream_topic
-from logbrook.sources.tables import read_registry
-from logbrook.streaming import jobs
+from logbrook.sources.streams import stream_lines, stream_table, stream_topic
+from logbrook.sources.tables import read_registry, read_table
+from logbrook.streaming import jobs, schema_upgrades
 
 PROCESSED = "pageviews-processed"
 COMPACTED = "pageviews-compacted"
 V1_FIELDS = ["viewtime", "userid", "pageid"]
+PAGEVIEW_TYPES = {
+    "viewtime": "bigint", "userid": "string", "pageid": "string", "referrer": "string", "duration_ms": "int"
+}
 
 
 def _await(queries) -> None:
@@ -62,29 +65,23 @@ def ingest_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table if absent, then stream pageviews into it as text key and JSON value."""
     ws = tables.new_workspace(spark, "stream-append")
     table = f"{ws}/pageviews"
-    tables.create_table(spark, f"landing_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
+    name = f"landing_{ws.rsplit('-', 1)[-1]}"
+    tables.create_table(spark, name, schemas.LANDED_ENVELOPE_DDL, ["partition"], f"{table}/outcome=landed")
     decoded = _decoded_stream(spark, data_dir)
-    _await(
-        jobs.stream_append(
-            spark, decoded, PAGEVIEW_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER
-        )
-    )
-    return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
+    _await(jobs.stream_append(decoded, PAGEVIEW_FIELDS, table, f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
+    return jobs.landed_rows(spark, table)
 
 
 def ingest_processed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed topic, decode its plain version 1 values, and append them as JSON text."""
     ws = tables.new_workspace(spark, "stream-processed")
     table = f"{ws}/pageviews_processed"
-    tables.create_table(spark, f"processed_{ws.rsplit('-', 1)[-1]}", schemas.LANDED_ENVELOPE_DDL, ["partition"], table)
+    name = f"processed_{ws.rsplit('-', 1)[-1]}"
+    tables.create_table(spark, name, schemas.LANDED_ENVELOPE_DDL, ["partition"], f"{table}/outcome=landed")
     registry = decode.Registry.load(read_registry(spark, data_dir))
     decoded = decode.decode_plain(stream_topic(spark, PROCESSED, data_dir), registry.by_id[1])
-    _await(
-        jobs.stream_append(
-            spark, decoded, V1_FIELDS, table, f"{ws}/quarantine", f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER
-        )
-    )
-    return spark.read.parquet(table).select(*schemas.ENVELOPE_COLUMNS)
+    _await(jobs.stream_append(decoded, V1_FIELDS, table, f"{ws}/_checkpoint", jobs.DEFAULT_TRIGGER))
+    return jobs.landed_rows(spark, table)
 
 
 def ingest_stream_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +124,31 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = tables.new_workspace(spark, "stream-keyed-state")
     _await(jobs.keyed_state_stream(stream_topic(spark, COMPACTED, data_dir), f"{ws}/state", f"{ws}/_checkpoint"))
     return jobs.keyed_state(spark, f"{ws}/state").select("key", "value", "partition", "offset", "timestamp")
+
+
+def stream_join_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measured view with how fast its page loaded, joined from the streams of views and of measurements."""
+    ws = tables.new_workspace(spark, "stream-join")
+    registry = decode.Registry.load(read_table(spark, data_dir, "measured_schemas"))
+    measured = stream_table(spark, data_dir, "measured_messages", schemas.ENVELOPE)
+    measured = decode.decode_framed(
+        measured.select("partition", "offset", "value"), registry, decode.value_subject(MEASURED), record="record"
+    )
+    views = _decoded_stream(spark, data_dir, ("partition", "offset"))
+    _await(jobs.join_measurements_stream(views, measured, f"{ws}/pairs", f"{ws}/_checkpoint"))
+    return spark.read.parquet(f"{ws}/pairs").select(
+        "src_partition", "src_offset", "measured_partition", "measured_offset", "viewtime", "userid", "pageid",
+        "load_seconds", "device",
+    )
+
+
+def stream_schema_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageviews read with the latest schema registered when each was sent, from streams of messages and of schemas."""
+    ws = tables.new_workspace(spark, "stream-schemas")
+    registry = stream_table(spark, data_dir, "schema_registry", schemas.SCHEMA_REGISTRY)
+    messages = stream_topic(spark, PAGEVIEWS, data_dir)
+    subject = decode.value_subject(PAGEVIEWS)
+    _await(schema_upgrades.follow_registry(messages, registry, subject, PAGEVIEW_TYPES, f"{ws}/views", f"{ws}/_checkpoint"))
+    return schema_upgrades.landed(spark, f"{ws}/views").select(
+        "partition", "offset", "reader_version", *PAGEVIEW_TYPES
+    )

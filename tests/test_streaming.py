@@ -7,7 +7,8 @@ import os
 import time
 
 from logbrook import schemas
-from logbrook.streaming import jobs, queries
+from logbrook.operators import decode
+from logbrook.streaming import jobs, queries, schema_upgrades
 
 
 def _write_batch(spark, folder, name, rows, schema, index):
@@ -83,9 +84,6 @@ def _framed_messages(first_offset, count, bad_every=0):
 
 
 def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
-    from logbrook import schemas
-    from logbrook.operators import decode
-
     registry = decode.Registry(
         by_id={1: schemas.PAGEVIEW_V1_AVRO}, latest={"pageviews-value": (1, 1, schemas.PAGEVIEW_V1_AVRO)}
     )
@@ -97,23 +95,126 @@ def test_stream_append_and_keyed_upsert_survive_restarts(spark, scratch_dir):
         stream = spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1).parquet(src + "/*")
         return decode.decode_framed(stream, registry, "pageviews-value")
 
-    table, quarantine, ck = (os.path.join(scratch_dir, x) for x in ("table", "quarantine", "ck"))
+    table, ck = (os.path.join(scratch_dir, x) for x in ("table", "ck"))
     fields = ["viewtime", "userid", "pageid"]
-    for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck, jobs.DEFAULT_TRIGGER):
-        q.awaitTermination()
+    jobs.stream_append(decoded(), fields, table, ck, jobs.DEFAULT_TRIGGER).awaitTermination()
     _write_batch(spark, src, "topic_messages", _framed_messages(20, 10), schemas.ENVELOPE, 1)
     for _ in range(2):  # the second restart finds nothing new
-        for q in jobs.stream_append(spark, decoded(), fields, table, quarantine, ck, jobs.DEFAULT_TRIGGER):
-            q.awaitTermination()
-    landed = spark.read.parquet(table)
+        jobs.stream_append(decoded(), fields, table, ck, jobs.DEFAULT_TRIGGER).awaitTermination()
+    landed = jobs.landed_rows(spark, table)
     assert sorted(r.offset for r in landed.collect()) == [i for i in range(30) if i not in (0, 7, 14)]
-    assert sorted(r.offset for r in spark.read.parquet(quarantine).collect()) == [0, 7, 14]
+    bad = jobs.quarantined_rows(spark, table).orderBy("offset").collect()
+    sent = {r[4]: r[:2] for r in _framed_messages(0, 20, bad_every=7)}
+    assert [(r.offset, (bytes(r.key), bytes(r.value)), r.error) for r in bad] == [
+        (i, sent[i], decode.BAD_BODY) for i in (0, 7, 14)
+    ]
 
     keyed, keyed_q, keyed_ck = (os.path.join(scratch_dir, x) for x in ("keyed", "keyed_q", "keyed_ck"))
+
+    def upsert():
+        run = jobs.stream_keyed_upsert(decoded(), fields, keyed, keyed_q, keyed_ck, ["key"], "offset", merge_every=2)
+        run.awaitTermination()
+        return jobs.keyed_view(spark, keyed, ["key"], "offset")
+
     for _ in range(2):
-        jobs.stream_keyed_upsert(decoded(), fields, keyed, keyed_q, keyed_ck, ["key"], "offset").awaitTermination()
-    view = {r.key: r.offset for r in jobs.keyed_view(spark, keyed, ["key"], "offset").collect()}
-    assert view == {"User_0": 27, "User_1": 28, "User_2": 29}
+        assert {r.key: r.offset for r in upsert().collect()} == {"User_0": 27, "User_1": 28, "User_2": 29}
+    _write_batch(spark, src, "topic_messages", _framed_messages(31, 1), schemas.ENVELOPE, 2)
+    view = upsert()
+    assert {r.key: r.offset for r in view.collect()} == {"User_0": 27, "User_1": 31, "User_2": 29}
+    # The first two batches are merged into a base, so their changes are not read again.
+    assert {f.split("/")[-2] for f in view.inputFiles()} == {"_up_to=1", "_batch=2"}
+
+
+def _in_files(table, folder: str, parts: int, order: int) -> None:
+    """The table's rows in several files, which arrive in an order of their own."""
+    for i, part in enumerate(table.randomSplit([1.0] * parts, seed=order)):
+        _write_batch(table.sparkSession, folder, "part", part.collect(), table.schema, (i * order) % 7)
+
+
+def test_measurements_join_their_views_in_any_order_of_arrival(spark, small_dir, scratch_dir):
+    views = spark.read.parquet(f"{small_dir}/topic_messages.parquet").where("topic = 'pageviews' AND offset < 30000")
+    measured = spark.read.parquet(f"{small_dir}/measured_messages.parquet")
+    read = lambda df, table, topic, **how: decode.decode_framed(
+        df, decode.Registry.load(spark.read.parquet(f"{small_dir}/{table}.parquet")), f"{topic}-value", **how
+    )
+    both = lambda one, other: (
+        read(one, "schema_registry", "pageviews"), read(other, "measured_schemas", "pageviews-measured", record="record")
+    )
+    folders = {}
+    for name, table, order in (("views", views, 3), ("measured", measured, 5)):
+        folders[name] = os.path.join(scratch_dir, name)
+        os.makedirs(folders[name])
+        _in_files(table, folders[name], 3, order)
+    pairs = os.path.join(scratch_dir, "pairs")
+
+    def run():
+        streams = [
+            spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 2).parquet(folders[name] + "/*")
+            for name in ("views", "measured")
+        ]
+        jobs.join_measurements_stream(*both(*streams), pairs, pairs + "_ck").awaitTermination()
+
+    run()
+    _write_batch(spark, folders["views"], "again", views.limit(200).collect(), schemas.ENVELOPE, 9)
+    run()
+    found = sorted(tuple(r) for r in spark.read.parquet(pairs).select(
+        "userid", "viewtime", "src_partition", "src_offset", "measured_partition", "measured_offset"
+    ).collect())
+    ok = lambda df: df.where("value IS NOT NULL AND error IS NULL").collect()
+    seen, times = {}, set()
+    one, other = both(views, measured)
+    for r in ok(one):
+        seen.setdefault((r.userid, r.viewtime, r.pageid), set()).add((r.partition, r.offset))
+    for r in ok(other):
+        view = r.record.pageview
+        times |= {
+            (view.userid, view.viewtime, *at, r.partition, r.offset)
+            for at in seen.get((view.userid, view.viewtime, view.pageid), ())
+        }
+    assert found == sorted(times) and found
+
+
+def test_schemas_that_arrive_late_change_what_they_should_have_read(spark, small_dir, scratch_dir):
+    messages = spark.read.parquet(f"{small_dir}/topic_messages.parquet").where("topic = 'pageviews'")
+    registry = spark.read.parquet(f"{small_dir}/schema_registry.parquet").where("subject = 'pageviews-value'")
+    folders = [os.path.join(scratch_dir, name) for name in ("messages", "schemas", "views")]
+    for folder in folders[:2]:
+        os.makedirs(folder)
+    path, subject = folders[2], "pageviews-value"
+
+    def run():
+        streams = [
+            spark.readStream.schema(schema).parquet(folder + "/*")
+            for schema, folder in zip((schemas.ENVELOPE, schemas.SCHEMA_REGISTRY), folders)
+        ]
+        types = {**queries.PAGEVIEW_TYPES, "unknown": "string"}
+        schema_upgrades.follow_registry(*streams, subject, types, path, path + "_ck").awaitTermination()
+
+    half = messages.where("offset % 200 = 0")
+    _write_batch(spark, folders[0], "m", half.collect(), schemas.ENVELOPE, 0)
+    versions = {r.version: r for r in registry.collect()}
+    _write_batch(spark, folders[1], "s", [versions[2]], schemas.SCHEMA_REGISTRY, 0)
+    run()
+    assert schema_upgrades.waiting(spark, path).count() > 0
+    _write_batch(spark, folders[1], "s", [versions[3], versions[1]], schemas.SCHEMA_REGISTRY, 1)
+    run()
+    _write_batch(spark, folders[0], "m", messages.where("offset % 200 != 0").collect(), schemas.ENVELOPE, 1)
+    run()
+    run()
+    # Each message decodes by the newest schema; a reader's fields and defaults then follow from its version.
+    every = decode.decode_framed(messages, decode.Registry.load(registry), subject)
+    wanted = set()
+    for r in every.where("value IS NOT NULL AND error IS NULL").collect():
+        version = max(v for v, s in versions.items() if s.registered_at <= r.timestamp)
+        wanted.add((
+            r.partition, r.offset, version, r.viewtime, r.userid, r.pageid, r.referrer if version > 1 else None,
+            r.duration_ms if version > 2 else None, None,
+        ))
+    landed = schema_upgrades.landed(spark, path)
+    found = landed.select("partition", "offset", "reader_version", *queries.PAGEVIEW_TYPES, "unknown").collect()
+    assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted and {w[2] for w in wanted} == {2, 3}
+    bad = {(r.partition, r.offset) for r in every.where("error IN ('short_frame', 'bad_magic', 'bad_body')").collect()}
+    assert {(r.partition, r.offset) for r in schema_upgrades.quarantined(spark, path).collect()} == bad
 
 
 def test_a_batch_writes_only_the_keys_that_changed(spark, scratch_dir):
