@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from logbrook.functions.text import json_fields
 from logbrook.functions.time import utc_minute
 from logbrook.operators import aggregates, sequences
 
@@ -57,29 +57,14 @@ def state_as_of(messages: DataFrame, as_of) -> DataFrame:
     return compact(messages.where(F.col("timestamp") < F.lit(as_of).cast("timestamp")))
 
 
-_PAGE_RECORD = T.StructType(
-    [
-        T.StructField("pageid", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("owner", T.StringType()),
-        T.StructField("rev", T.LongType()),
-    ]
-)
+#: The fields of a page's record.
+PAGE_RECORD = {"pageid": "string", "title": "string", "owner": "string", "rev": "bigint"}
 
 
 def page_registry(state: DataFrame) -> DataFrame:
-    """The compacted page records with their JSON fields as columns; non-objects give nulls."""
-    is_object = F.ltrim(F.col("value")).startswith("{")
-    parsed = F.when(is_object, F.from_json("value", _PAGE_RECORD, {"mode": "PERMISSIVE"}))
-    return state.select(
-        "partition",
-        F.col("key").alias("page_key"),
-        parsed["pageid"].alias("pageid"),
-        parsed["title"].alias("title"),
-        parsed["owner"].alias("owner"),
-        parsed["rev"].alias("rev"),
-        "offset",
-    )
+    """The compacted page records with their JSON fields as columns; other texts give nulls."""
+    fields = json_fields(F.col("value"), PAGE_RECORD)
+    return state.select("partition", F.col("key").alias("page_key"), *(c.alias(n) for n, c in fields.items()), "offset")
 
 
 def changelog(messages: DataFrame, bucket_width: int = 1_000_000) -> DataFrame:

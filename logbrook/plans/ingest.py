@@ -31,6 +31,7 @@ PAGEVIEWS_TABLE = T.StructType(
         T.StructField("ts", T.TimestampType()),
         T.StructField("_src_partition", T.IntegerType()),
         T.StructField("_src_offset", T.LongType()),
+        T.StructField("_page", T.StringType()),
     ]
 )
 
@@ -235,7 +236,9 @@ def load_pageviews_into(
     Each position lands once.  Repeats within a run are dropped, and the table keeps
     each row's source position in two metadata columns (``_src_partition``,
     ``_src_offset``), like the record metadata of a lakehouse table, so a rerun or a
-    restart starts after the positions already landed.  Returns the table's columns.
+    restart starts after the positions already landed.  Folders are named after ``_page``,
+    the page id behind a sign: a folder's name cannot tell an empty id from a null one.
+    Returns the table's columns.
     """
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
@@ -246,19 +249,20 @@ def load_pageviews_into(
     table_rows = rows.select(
         "viewtime", "userid", "pageid", "ts",
         F.col("src_partition").alias("_src_partition"), F.col("src_offset").alias("_src_offset"),
+        F.concat(F.lit("="), "pageid").alias("_page"),
     ).distinct()
     append_quarantine(spark, quarantine.distinct(), quarantine_path, fmt)
     # Rows of a page meet in few tasks, and a page with many rows is split over several.
-    tables.append(table_rows.hint("rebalance", "pageid"), table_path, fmt, partition_by=["pageid"])
+    tables.append(table_rows.hint("rebalance", "_page"), table_path, fmt, partition_by=["_page"])
     return spark.read.format(fmt).load(table_path).select("viewtime", "userid", "pageid", "ts")
 
 
 def load_pageviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pageviews topic into a new pageviews table partitioned by page."""
     ws = tables.new_workspace(spark, "pageviews-table")
-    columns = schemas.PAGEVIEWS_TABLE_DDL + ", _src_partition INT, _src_offset BIGINT"
+    columns = schemas.PAGEVIEWS_TABLE_DDL + ", _src_partition INT, _src_offset BIGINT, _page STRING"
     name = f"pageviews_{ws.rsplit('-', 1)[-1]}"
-    tables.create_table(spark, name, columns, ["pageid"], f"{ws}/pageviews")
+    tables.create_table(spark, name, columns, ["_page"], f"{ws}/pageviews")
     load_pageviews_into(
         spark, read_topic(spark, PAGEVIEWS, data_dir), read_registry(spark, data_dir),
         f"{ws}/pageviews", f"{ws}/pageviews_quarantine",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logbrook.functions.text import json_fields
 from logbrook.functions.time import utc_day, utc_hour
 from logbrook.operators import aggregates, decode, logs
 from logbrook.operators.logs import dedupe_positions
@@ -116,16 +117,9 @@ def recover_misencoded(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = {"viewtime": "bigint", "userid": "string", "pageid": "string"}
     # An object's text starts with a brace, perhaps after white space; a frame starts with a zero byte.
     texts = read_topic(spark, PAGEVIEWS, data_dir).where(F.is_valid_utf8(F.col("value").cast("string")))
-    objects = texts.where(F.col("value").cast("string").rlike(r"^[ \t\r\n]*\{")).select(
-        *place, F.try_parse_json(F.col("value").cast("string")).alias("json")
-    )
-    for name, kind in fields.items():
-        found = F.schema_of_variant(F.try_variant_get("json", f"$.{name}", "variant"))
-        objects = objects.where(found == kind.upper())
-    from_json = objects.select(
-        *place, F.lit("json").alias("encoding"),
-        *(F.try_variant_get("json", f"$.{name}", kind).alias(name) for name, kind in fields.items()),
-    )
+    objects = texts.where(F.col("value").cast("string").rlike(r"^[ \t\r\n]*\{"))
+    found = json_fields(F.col("value").cast("string"), fields)
+    from_json = objects.select(*place, F.lit("json").alias("encoding"), *(c.alias(n) for n, c in found.items())).dropna()
 
     subject = decode.value_subject(PAGEVIEWS)
     registry = decode.Registry.load(read_registry(spark, data_dir).where(F.col("subject") == subject))

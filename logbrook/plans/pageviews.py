@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logbrook import schemas
 from logbrook.functions import avro
+from logbrook.functions.text import json_fields
 from logbrook.functions.time import millis_to_timestamp, utc_day, utc_hour
 from logbrook.operators import aggregates
 from logbrook.operators.decode import Registry, decode_framed, record_json, value_subject
@@ -73,10 +74,8 @@ def views_with_page_record(spark: SparkSession, data_dir: str) -> DataFrame:
     events = views.withColumn("is_record", F.lit(0)).unionByName(pages, allowMissingColumns=True)
     day = F.floor(F.unix_micros("timestamp") / 86_400_000_000)
     held = max_before(events, ["pageid"], ["timestamp", "is_record"], "record", day, "held").where("is_record = 0")
-    page = F.from_json("held.value", "title string, owner string, rev bigint")
-    return held.withColumn("page", page).select(
-        "partition", "offset", "timestamp", "userid", "pageid", "page.title", "page.owner", "page.rev"
-    )
+    page = json_fields(F.col("held.value"), {"title": "string", "owner": "string", "rev": "bigint"})
+    return held.select("partition", "offset", "timestamp", "userid", "pageid", *(c.alias(n) for n, c in page.items()))
 
 
 def topic_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,16 @@ def test_literal_table_keeps_the_declared_types(spark):
     df = literal_table(spark, rows, "language string, users_count string")
     assert df.schema.simpleString() == "struct<language:string,users_count:string>"
     assert [tuple(r) for r in df.collect()] == rows
+
+
+def test_json_fields_of_whole_objects_only(spark):
+    from logbrook.functions.text import json_fields
+
+    texts = {
+        '{"title": "t", "rev": 5, "more": [1]}': ("t", 5), ' {"rev": "5", "title": 5}\n': (None, None),
+        '{"title": "t"} tail': (None, None), '{"title": "t"}, {}': (None, None), '[{"title": "t"}]': (None, None),
+        '{"title": "", "rev": 5.5}': ("", None), "": (None, None), '"title"': (None, None), '{"title": "t"': (None, None),
+    }
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    found = df.select(*json_fields(F.col("text"), {"title": "string", "rev": "bigint"}).values()).collect()
+    assert [tuple(r) for r in found] == [*texts.values(), (None, None)]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
+from logbrook import schemas
 from logbrook.plans import ingest, landed
 from logbrook.sources.tables import read_registry, read_table, read_topic
 
@@ -40,9 +42,21 @@ def test_pageviews_table_lands_each_position_once(spark, small_dir, scratch_dir)
     topic, registry = read_topic(spark, "pageviews", small_dir), read_registry(spark, small_dir)
     table = os.path.join(scratch_dir, "pageviews")
     loaded = ingest.load_pageviews_into(spark, topic, registry, table, table + "_q")
-    n = loaded.count()
-    assert n == landed.topic_rows(spark, small_dir).count()
-    assert ingest.load_pageviews_into(spark, topic, registry, table, table + "_q").count() == n
+    wanted = _rows(landed.topic_rows(spark, small_dir).select("viewtime", "userid", "pageid", "ts"))
+    assert _rows(loaded) == wanted
+    assert _rows(ingest.load_pageviews_into(spark, topic, registry, table, table + "_q")) == wanted
+
+
+def test_pageviews_table_keeps_page_ids_that_folders_cannot_be_named_after(spark, small_dir, scratch_dir):
+    pages = ["", "a/b=c", "__HIVE_DEFAULT_PARTITION__", "007", " "]
+    ts = dt.datetime(2026, 3, 2)
+    sent = []  # made-up views of oddly named pages
+    for i, page in enumerate(pages):
+        body = bytes([2 * i, 2, ord("u"), 2 * len(page)]) + page.encode()
+        sent.append((b"u", b"\0\0\0\0\1" + body, "pageviews", 0, i, ts, 0))
+    topic, table = spark.createDataFrame(sent, schemas.ENVELOPE), os.path.join(scratch_dir, "pageviews")
+    loaded = ingest.load_pageviews_into(spark, topic, read_registry(spark, small_dir), table, table + "_q")
+    assert [r.pageid for r in loaded.orderBy("viewtime").collect()] == pages
 
 
 def test_merge_and_dedupe_are_idempotent(spark, odd_dir, scratch_dir):
