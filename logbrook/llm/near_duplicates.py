@@ -198,13 +198,19 @@ def join_near_duplicates(
     )
 
     places = texts.select("doc", F.posexplode("keys").alias("tree", "key"))
-    groups = places.groupBy("tree", "key").agg(F.count("*").alias("members")).where("members > 1")
+    groups = places.groupBy("tree", "key").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc")).alias("set")
+    ).where("members > 1")
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
     placed = places.join(groups, ["tree", "key"]).select(
-        "doc", F.struct("tree", "key", own.alias("own_block"), blocks.alias("blocks")).alias("place")
+        "doc", F.struct("tree", "key", own.alias("own_block"), blocks.alias("blocks"), "members", "set").alias("place")
     )
-    candidates = texts.join(placed.groupBy("doc").agg(F.collect_list("place").alias("places")), "doc")
+    # Near copies often meet in many trees.  Groups of the same texts are compared in their first tree only.
+    places = placed.groupBy("doc").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    same = F.transform("places", lambda p: F.struct(p["members"], p["set"]))
+    first = F.filter("places", lambda p, i: F.array_position(same, F.struct(p["members"], p["set"])) == i + 1)
+    candidates = texts.join(places.select("doc", first.alias("places")), "doc")
     pair = F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)).alias("other")
     rows = (
         plain.join(candidates, "doc")
