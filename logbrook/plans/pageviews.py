@@ -10,7 +10,7 @@ map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook import schemas
@@ -97,6 +97,20 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.groupBy("day").agg(F.countDistinct("userid").alias("users"), F.count(F.lit(1)).alias("views"))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users who first came on each UTC day of view time, how many came on each day from then on.
+
+    ``first_day``, ``days_later``, ``users`` and ``share``, their part of all users of that first day.  A user has one row
+    for each day at most before days are compared.
+    """
+    day = utc_day(millis_to_timestamp(F.col("viewtime"))).cast("date").alias("day")
+    days = views(spark, data_dir, day, "userid").select("userid", "day").distinct()
+    came = days.withColumn("first_day", F.min("day").over(Window.partitionBy("userid")))
+    counts = came.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("users"))
+    all_users = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("first_day"))
+    return counts.select("first_day", "days_later", "users", (F.col("users") / all_users).alias("share"))
+
+
 def top_pages_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed pages of each UTC day: day, rank, pageid, views (ties by pageid)."""
     v = views(spark, data_dir, utc_day(millis_to_timestamp(F.col("viewtime"))).alias("day"), "pageid")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from logbrook.plans import messages, pageviews
 
@@ -41,3 +42,15 @@ def test_copied_topic_keeps_keys_together_and_in_order(spark, small_dir):
             assert last.get((bytes(m.key), m.src_partition), -1) < m.src_offset
             last[bytes(m.key), m.src_partition] = m.src_offset
     assert all(o == list(range(len(o))) for o in offsets.values())
+
+
+def test_users_who_come_back(spark, small_dir):
+    days = {}
+    for r in pageviews.views(spark, small_dir, "userid", "viewtime").collect():
+        days.setdefault(r.userid, set()).add(dt.date(1970, 1, 1) + dt.timedelta(milliseconds=r.viewtime))
+    counts = Counter((min(on), (day - min(on)).days) for on in days.values() for day in on)
+    found = pageviews.user_retention(spark, small_dir).collect()
+    assert {(r.first_day, r.days_later): (r.users, r.share) for r in found} == {
+        (first, later): (n, n / counts[first, 0]) for (first, later), n in counts.items()
+    }
+    assert len(found) == len(counts)
