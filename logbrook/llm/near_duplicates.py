@@ -1,9 +1,9 @@
-"""Joining documents whose word 5-grams overlap, with a MinHash LSH forest.
+"""Joining documents whose word 5-grams overlap, with banded MinHash.
 
-Every text gets a signature for each tree of the forest: a sequence of minimum
-hashes.  Texts that share a prefix of a tree's signature are candidates.  The
-prefix starts at full length and is shortened until pairs at the threshold are
-found with the target probability.  Candidates are then compared exactly.
+Every text gets several short sequences of minimum hashes, one for each of
+``TREES``.  Texts that have one of them in common are candidates.  Their length
+is the greatest at which pairs at the threshold are still found with the wanted
+probability.  Candidates are then compared exactly.
 """
 
 from __future__ import annotations
