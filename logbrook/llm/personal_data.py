@@ -32,6 +32,8 @@ TERM = r"[\p{L}\p{N}]+(?:[-'][\p{L}\p{N}]+)*"
 NEAR_TERMS = 8
 #: Uses, spread like all surroundings in the corpus, that are added to a term's own: few uses alone prove less.
 PRIOR_USES = 1.0
+#: Bytes of terms that every task may hold to pick out their uses before these move.
+MOST_BROADCAST = 64 << 20
 #: Share of an identifier's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
@@ -72,8 +74,15 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
 
 
 def _near(text: str, start: int, end: int) -> list[re.Match]:
-    before = [*_TERM.finditer(text, max(0, start - 400), start)][-NEAR_TERMS:]
-    return [*before, *islice(_TERM.finditer(text, end, min(len(text), end + 400)), NEAR_TERMS)]
+    """The nearest terms on either side, however far."""
+    size = 200
+    while True:
+        low = max(0, start - size)
+        # The first term after the edge may be the rest of one that the edge cuts.
+        before = [*_TERM.finditer(text, low, start)][1 if low else 0 :][-NEAR_TERMS:]
+        if not low or len(before) == NEAR_TERMS:
+            return [*before, *islice(_TERM.finditer(text, end), NEAR_TERMS)]
+        size *= 4
 
 
 def _place(terms: list[re.Match]) -> int:
@@ -153,13 +162,23 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, text: str = "text") -> D
         share = F.least((F.col("together") + expected) / (F.col(uses) + PRIOR_USES), F.lit(1.0))
         return 1 + F.log(share) / F.log((F.col("n") + 1) / F.col("seen"))
 
-    # A term has at least as many different surroundings as bits that hashes of its neighbours set.  That is counted
-    # before any shuffle and rules out all common terms, so only the surroundings of rare terms move.
-    bits = _uses(texts, text, 1).groupBy("term").agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(around & 63 AS int))"))).alias("least"))
-    rare = written(pairs.join(bits, "term").where(revealed("least") >= GENERALISE_FROM).drop("least"), "rare-terms")
-    exact = _uses(texts, text).join(rare.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(
-        F.count("*").alias("uses")
+    # Terms with many different surroundings are ruled out before any shuffle, so that only the uses of rare ones move.
+    # A term has at least as many as bits that hashes of its neighbours set.  Beyond some dozens the lowest bits that
+    # are set tell more: the first one that no hash ends in, from 1, 2, 4 up, is above 64 times their number once in
+    # millions of terms.
+    number = F.expr("shiftrightunsigned(around, 1)")
+    bits = _uses(texts, text, 1).groupBy("term").agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(around & 63 AS int))")).alias("few"),
+        F.bit_or(number.bitwiseAND(-number)).alias("many"),
     )
+    unset = F.bitwise_not(F.col("many")).bitwiseAND(F.col("many") + 1)
+    bits = bits.select("term", F.greatest(F.bit_count("few"), unset / 64).alias("least"))
+    rare = written(pairs.join(bits, "term").where(revealed("least") >= GENERALISE_FROM).drop("least"), "rare-terms")
+    wanted = written(rare.select("term").distinct(), "wanted-terms")
+    size = wanted.agg(F.count("*"), F.sum(F.octet_length("term"))).first()
+    if size[0] * 40 + (size[1] or 0) <= MOST_BROADCAST:  # else Spark moves the uses to the terms
+        wanted = F.broadcast(wanted)
+    exact = _uses(texts, text).join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("uses"))
     revealing = rare.join(exact, "term").select("entity", "term", revealed("uses").alias("revealed"))
     return places.join(revealing.where(F.col("revealed") >= GENERALISE_FROM), ["entity", "term"]).select(
         "row", "start", "end", "revealed"

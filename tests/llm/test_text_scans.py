@@ -113,6 +113,12 @@ def test_terms_near_identifiers_seen_once_or_twice_are_judged(spark):
     assert _disclosed(spark, pages + others) == {"Zorblat", "Quimby"}
 
 
+def test_disclosing_terms_count_however_far_they_stand(spark):
+    far = "- " * 250
+    pages, others = _pages([f"Zorblat {far} jo@made.up"] * 6, 60)
+    assert _disclosed(spark, pages + others) == {"Zorblat"}
+
+
 def test_copied_examples_are_told_from_live_secrets(spark):
     copied, own = "AKIA" + "EXAMPLE" * 2, "AKIA" + "Q7" * 8  # made-up credentials
     rows = [(i, f"key {copied}", f"s{i}") for i in range(5)] + [(9, f"key {own} {copied}", "s1")]
