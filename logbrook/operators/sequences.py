@@ -98,3 +98,24 @@ def nth_smallest(values: DataFrame, keys: list[str], value: str, n: int, bucket_
     ranked = in_bucket.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(value)))
     found = ranked.where(F.col("_r") == F.col("_rank")).select(*keys, value)
     return found.unionByName(short)
+
+
+def medians(values: DataFrame, keys: list[str], value: str, bucket_width: float) -> DataFrame:
+    """Per key, the number ``n`` of rows and the exact ``median`` of ``value``, the mean of the middle two if ``n`` is even.
+
+    Equal values are counted before they move.  Buckets of ``bucket_width`` are counted next, and only those that hold
+    the middle are sorted.
+    """
+    part = [*keys, "_bucket"]
+    counted = values.groupBy(*keys, value).agg(F.count("*").alias("_n")).withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = counted.groupBy(*part).agg(F.sum("_n").alias("_size")).select(
+        *part, "_size", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1  # the places of the middle two, from 1
+    middle = buckets.where((F.col("_before") < high) & (F.col("_before") + F.col("_size") >= low))
+    through = F.col("_before") + F.sum("_n").over(Window.partitionBy(*part).orderBy(value))
+    placed = counted.join(middle, part).withColumn("_through", through)
+    held = placed.where((F.col("_through") >= low) & (F.col("_through") - F.col("_n") < high))
+    return held.groupBy(*keys).agg(F.first("n").alias("n"), ((F.min(value) + F.max(value)) / 2).alias("median"))

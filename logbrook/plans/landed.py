@@ -73,6 +73,16 @@ def user_visits(spark: SparkSession, data_dir: str, pause_minutes: int = 30) ->
     )
 
 
+def visit_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per pair of entry and exit page, with the median of their lengths in seconds."""
+    length = F.unix_micros("visit_end") - F.unix_micros("visit_start")
+    visits = user_visits(spark, data_dir).select("entry_page", "exit_page", length.alias("length"))
+    found = sequences.medians(visits, ["entry_page", "exit_page"], "length", bucket_width=60_000_000)
+    return found.select(
+        "entry_page", "exit_page", F.col("n").alias("visits"), (F.col("median") / 1_000_000).alias("median_seconds")
+    )
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per page: exact count of views with a duration, and approximate median and 95th percentile.
 
@@ -181,29 +191,43 @@ def rewrite_without_repeats(spark: SparkSession, path: str, new_path: str, fmt:
     return spark.read.format(fmt).load(new_path)
 
 
+def files_with_positions(target: DataFrame, positions: DataFrame, width: int = 1000) -> list[str]:
+    """The files of ``target`` whose range of offsets takes in one of ``positions``.
+
+    Both sides are first reduced to their smallest and greatest offsets, by file and by ranges of ``width`` offsets.
+    A file that lies wholly between two positions of one such range is named too.
+    """
+    files = target.groupBy("src_partition", F.col("_metadata.file_path").alias("file")).agg(
+        F.min("src_offset").alias("low"), F.max("src_offset").alias("high")
+    )
+    low, high = (F.floor(F.col(end) / width) for end in ("low", "high"))
+    files = files.withColumn("range", F.explode(F.sequence(low, high)))
+    wanted = positions.groupBy("src_partition", F.floor(F.col("src_offset") / width).alias("range")).agg(
+        F.min("src_offset").alias("first"), F.max("src_offset").alias("last")
+    )
+    held = files.join(wanted, ["src_partition", "range"]).where("first <= high AND last >= low")
+    return [file for (file,) in held.select("file").distinct().collect()]
+
+
 def merge_into_landed(
     spark: SparkSession, path: str, incoming: DataFrame, new_path: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Upsert ``incoming`` landed rows into the table at ``path``, keyed on source position.
 
-    The table is partitioned by src_partition.  Only the partitions that receive rows
-    are rewritten: each keeps its rows whose position is not incoming and takes the
-    incoming rows, and the merged partitions are written to ``new_path`` (partitioned
-    the same way) without touching the files at ``path``; untouched partitions stay
-    where they are.  Returns the merged table: the untouched partitions of ``path``
-    plus ``new_path``.  Merging the same input again changes nothing.
+    Only the files whose range of positions takes in an incoming one are rewritten: their other rows go to ``new_path``
+    together with the incoming rows (partitioned by src_partition), and nothing at ``path`` is touched.  Returns the
+    merged table: the remaining files of ``path`` plus ``new_path``.  Merging the same input again changes nothing.
     """
     tables.checkpoint_root(spark)
     incoming = incoming.select(*schemas.LANDED_PAGEVIEW_COLUMNS).distinct()
-    # Rows sharing a position are copies, so the target counts one row per key.
-    current = unique_landed(spark.read.format(fmt).load(path).select(*schemas.LANDED_PAGEVIEW_COLUMNS))
-    touched = F.col("src_partition").isin(sorted(next_offsets(incoming, *KEY)))
-    kept = current.where(touched).join(incoming.select(*KEY), KEY, "left_anti")
-    merged = kept.unionByName(incoming)
+    current = spark.read.format(fmt).load(path)
+    touched = F.col("_metadata.file_path").isin(files_with_positions(current, incoming))
+    kept = current.where(touched).select(*schemas.LANDED_PAGEVIEW_COLUMNS).join(incoming.select(*KEY), KEY, "left_anti")
+    merged = kept.select(*incoming.columns).unionByName(incoming)
     merged.write.mode("errorifexists").format(fmt).partitionBy("src_partition").save(new_path)
-    untouched = current.where(~touched)
     rewritten = spark.read.format(fmt).load(new_path).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
-    return untouched.unionByName(rewritten)
+    # Rows sharing a position are copies, also where one of them stands in a file that was not rewritten.
+    return unique_landed(current.where(~touched).select(*schemas.LANDED_PAGEVIEW_COLUMNS).unionByName(rewritten))
 
 
 def merge_topic_into_landed(
@@ -240,6 +264,12 @@ SELECT userid, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS views,
 FROM n GROUP BY userid, visit
 """
 
+VISIT_FUNNELS_SQL = f"""
+SELECT entry_page, exit_page, count(*) AS visits,
+       median(epoch_us(visit_end) - epoch_us(visit_start)) / 1000000 AS median_seconds
+FROM ({USER_VISITS_SQL}) GROUP BY entry_page, exit_page
+"""
+
 IS_EVEN_SQL = "SELECT viewtime, viewtime % 2 = 0 AS is_even FROM landed_pageviews"
 
 PREDICATE_SHARE_SQL = """

@@ -83,3 +83,33 @@ def create_table(
 def drop_table(spark: SparkSession, name: str) -> None:
     """``DROP TABLE``; fails when the table does not exist."""
     spark.sql(f"DROP TABLE {name}")
+
+
+def partition_table(spark: SparkSession, name: str, rows: DataFrame, partition: str, location: str) -> None:
+    """Create the table ``name`` at ``location`` from ``rows``, with a folder for each value of ``partition``."""
+    append(rows, location, partition_by=[partition])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    create_table(spark, name, columns, [partition], location)
+    spark.catalog.recoverPartitions(name)
+
+
+def replace_partitions(
+    spark: SparkSession, name: str, rows: DataFrame, partition: str, values: list[int], location: str
+) -> None:
+    """Let the partitions ``values`` of the table ``name`` hold ``rows`` from now on.
+
+    All rows are written to the new folder ``location`` first; then one partition after the other is pointed there.
+    Readers thus find every partition whole, as it was or as it is now, also if the job fails midway.  A value without
+    rows leaves the table.  The old files stay on disk, for readers that began before.
+    """
+    rows.write.mode("errorifexists").partitionBy(partition).parquet(location)
+    written = {v for (v,) in spark.read.schema(rows.schema).parquet(location).select(partition).distinct().collect()}
+    for value in values:
+        spec = f"PARTITION (`{partition}` = {value})"
+        if value in written:
+            place = f"LOCATION '{location}/{partition}={value}'"
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} {place}")
+            spark.sql(f"ALTER TABLE {name} {spec} SET {place}")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)

@@ -46,6 +46,7 @@ CASES = [
     (messages.compaction_savings, messages.COMPACTION_SAVINGS_SQL),
     (messages.schema_rollout_lag, messages.SCHEMA_ROLLOUT_SQL),
     (landed.user_visits, landed.USER_VISITS_SQL),
+    (landed.visit_funnels, landed.VISIT_FUNNELS_SQL),
 ]
 
 
