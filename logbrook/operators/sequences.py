@@ -75,29 +75,21 @@ def offset_bucket(offset: str = "offset", width: int = 1_000_000) -> Column:
     return F.floor(F.col(offset) / width)
 
 
-def nth_smallest(values: DataFrame, keys: list[str], value: str, n: int, bucket_width: int) -> DataFrame:
-    """Per key, the ``n``-th smallest distinct ``value`` (or the largest when a key has fewer).
+def run_ends(values: DataFrame, keys: list[str], value: str, n: int, bucket_width: int) -> DataFrame:
+    """Cut each key's distinct values, in order, into runs of ``n``: ``keys``, ``run`` (from 0) and its greatest ``value``.
 
-    Exact without sorting a whole key in one task: distinct values are counted per
-    (key, value bucket), a running count over the small bucket summaries finds the
-    bucket holding the ``n``-th value, and only that bucket is ranked.
-    Returns ``keys`` plus ``value``.
+    Distinct values are counted per value bucket, and the running count of the buckets before is added to each value's
+    place in its own, so no task sorts more than one bucket.  A key's last run may be shorter.
     """
     distinct = values.select(*keys, value).distinct().withColumn("_bucket", F.floor(F.col(value) / bucket_width))
     part = [*keys, "_bucket"]
-    counts = distinct.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.max(value).alias("_max"))
-    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_through", F.sum("_n").over(running))
-    reached = counts.where(F.col("_through") >= n).groupBy(*keys).agg(
-        F.min(F.struct("_bucket", (F.col("_through") - F.col("_n")).alias("_before"))).alias("_at")
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = distinct.groupBy(*part).agg(F.count("*").alias("_n")).select(
+        *part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    short = counts.groupBy(*keys).agg(F.max("_through").alias("_total"), F.max("_max").alias("_largest"))
-    short = short.where(F.col("_total") < n).select(*keys, F.col("_largest").alias(value))
-    target = reached.select(*keys, F.col("_at._bucket").alias("_bucket"), (n - F.col("_at._before")).alias("_rank"))
-    in_bucket = distinct.join(target, part)
-    ranked = in_bucket.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(value)))
-    found = ranked.where(F.col("_r") == F.col("_rank")).select(*keys, value)
-    return found.unionByName(short)
+    placed = distinct.withColumn("_place", F.row_number().over(Window.partitionBy(*part).orderBy(value)) - 1)
+    run = F.floor((F.col("_before") + F.col("_place")) / n).alias("run")
+    return placed.join(before, part).groupBy(*keys, run).agg(F.max(value).alias(value))
 
 
 def medians(values: DataFrame, keys: list[str], value: str, bucket_width: float) -> DataFrame:

@@ -184,9 +184,9 @@ def catch_up_into(
     Each run advances every partition by at most ``max_offsets`` distinct offsets, past
     skipped and quarantined messages too, so progress is kept in its own table at
     ``progress_path`` (partition, offset), one directory per run.  The first run starts
-    after the target's largest src_offset per partition.  Each partition's cut-off, its
-    ``max_offsets``-th new offset, is found by ``sequences.nth_smallest`` without
-    ranking a whole partition in one task.
+    after the target's largest src_offset per partition.  The ends of all runs are found in
+    one pass over the offsets (``sequences.run_ends``), and each run then reads only its own
+    range.  After the last one the topic is looked at again for messages sent meanwhile.
     """
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
@@ -200,22 +200,24 @@ def catch_up_into(
         done = next_offsets(spark.read.parquet(progress_path))
         starts = {p: max(starts.get(p, 0), done.get(p, 0)) for p in starts.keys() | done.keys()}
     first = dict(starts)
-    run = 0
+    loads = 0
     while True:
         pending = topic_rows.where(from_offsets(starts))
-        cutoffs = sequences.nth_smallest(pending, ["partition"], "offset", max_offsets, bucket_width)
-        cut = cutoffs.checkpoint()
-        ends = next_offsets(cut)
-        if not ends:
+        ends = sequences.run_ends(pending, ["partition"], "offset", max_offsets, bucket_width).checkpoint()
+        last = ends.agg(F.max("run")).first()[0]
+        if last is None:
             break
-        window = pending.where(before_offsets(ends))
-        rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
-        append_quarantine(spark, quarantine, quarantine_path, fmt)
-        tables.append(rows, target_path, fmt)
-        cut.write.mode("append").parquet(f"{progress_path}/run={run}")
-        starts |= ends
-        run += 1
-    loaded = spark.read.format(fmt).load(target_path) if run else spark.createDataFrame([], schemas.LANDED_PAGEVIEWS)
+        for run in range(last + 1):
+            cut = ends.where(F.col("run") == run).select("partition", "offset")
+            limits = next_offsets(cut)
+            window = topic_rows.where(from_offsets(starts) & before_offsets(limits))
+            rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
+            append_quarantine(spark, quarantine, quarantine_path, fmt)
+            tables.append(rows, target_path, fmt)
+            cut.write.mode("append").parquet(f"{progress_path}/run={loads}")
+            starts |= limits
+            loads += 1
+    loaded = spark.read.format(fmt).load(target_path) if loads else spark.createDataFrame([], schemas.LANDED_PAGEVIEWS)
     return loaded.where(from_offsets(first, "src_partition", "src_offset")).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
 
 

@@ -1,18 +1,20 @@
-"""Upkeep of tables in the catalog: merging small files, deleting views of deleted pages, refreshing a rollup.
+"""Upkeep of tables: merging small files, deleting views of deleted pages, refreshing a rollup, further compaction.
 
-Each job finds out which partitions it has to change, writes these anew beside the old files, and then points the
+Each job on a catalog table finds out which partitions it has to change, writes these anew beside the old files, and then points the
 table to them (``sinks.tables.replace_partitions``).  Run again, it leaves the table's rows as they are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logbrook.functions.time import millis_to_timestamp, utc_day
-from logbrook.operators import aggregates
+from logbrook.operators import aggregates, logs
 from logbrook.operators.decode import Registry, decode_framed, value_subject
-from logbrook.operators.positions import from_offsets, next_offsets
+from logbrook.operators.positions import before_offsets, from_offsets, next_offsets
 from logbrook.plans.pageviews import PAGEVIEWS, distinct_views
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_registry, read_table, read_topic, spread
@@ -51,6 +53,36 @@ def compact_files(spark: SparkSession, name: str, location: str, most_rows: int
     return spark.table(name).select("*", F.col("_metadata.file_name").alias("file"))
 
 
+def compacted_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest state that ``compact_further`` finished at ``path``, with the positions up to which it has read."""
+    done = tables.finished_folders(spark, path)
+    return spark.read.parquet(f"{path}/{max(done)}") if done else None
+
+
+def compact_further(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Compact a keyed topic from where the last run at ``path`` ended, and return the state after all its messages.
+
+    A run reads the state before and the offsets past it, and writes a new state beside the old ones.  In the files, a row
+    without a key holds the last offset read of its partition, since the messages there may all have been tombstones.
+    Run again without new messages, it writes nothing.
+    """
+    before = compacted_state(spark, path)
+    starts = next_offsets(before.where("key IS NULL")) if before else {}
+    new = messages.where(from_offsets(starts)).select("key", "value", "partition", "offset", "timestamp")
+    read = new.groupBy("partition").agg(F.max("offset").alias("offset")).collect()
+    if read or not before:
+        ends = starts | {partition: end + 1 for partition, end in read}
+        marks = spark.createDataFrame([(p, end - 1) for p, end in ends.items()], "partition int, offset bigint")
+        new = new.where(before_offsets(ends))  # nothing that arrived since
+        if before:
+            held = before.where("key IS NOT NULL").withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+            new = held.unionByName(new)
+        state = logs.compact(new).unionByName(marks, allowMissingColumns=True)
+        number = len(tables.finished_folders(spark, path))
+        state.write.parquet(f"{path}/{number:08d}-{uuid.uuid4().hex[:8]}")
+    return compacted_state(spark, path).where("key IS NOT NULL")
+
+
 def deleted_pages(messages: DataFrame) -> DataFrame:
     """``pageid`` of the pages whose last message, by offset and then partition, is a tombstone."""
     keyed = messages.where("key IS NOT NULL").select(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -63,9 +65,7 @@ def test_bucketed_lookbacks_match_a_plain_scan(spark):
         assert [r.previous.s if r.previous else None for r in prev] == [None] + stamps[:-1]
 
 
-def test_nth_smallest_matches_sorting(spark):
-    import random
-
+def test_run_ends_match_sorting(spark):
     rng = random.Random(7)
     # Made-up offsets with gaps and repeats in three keys, one of them short.
     data = {0: rng.sample(range(0, 5000), 900), 1: rng.sample(range(100, 400), 120), 2: list(range(10))}
@@ -73,9 +73,18 @@ def test_nth_smallest_matches_sorting(spark):
     df = spark.createDataFrame(rows, "k int, offset long")
     for n in (1, 7, 100, 500):
         for width in (3, 50, 10_000):
-            got = {r.k: r.offset for r in sequences.nth_smallest(df, ["k"], "offset", n, width).collect()}
-            want = {k: sorted(set(vs))[min(n, len(set(vs))) - 1] for k, vs in data.items()}
-            assert got == want, (n, width)
+            got = sorted(tuple(r) for r in sequences.run_ends(df, ["k"], "offset", n, width).collect())
+            runs = {k: [sorted(set(vs))[i : i + n] for i in range(0, len(set(vs)), n)] for k, vs in data.items()}
+            assert got == [(k, i, run[-1]) for k in data for i, run in enumerate(runs[k])], (n, width)
+
+
+def test_medians_match_sorting(spark):
+    rng = random.Random(8)
+    data = {k: [rng.randrange(-20, 20) ** 3 for _ in range(n)] for k, n in enumerate((1, 2, 3, 50, 51, 400))}
+    df = spark.createDataFrame([(k, v) for k, vs in data.items() for v in vs], "k int, v long")
+    for width in (1, 30, 1e6):
+        got = {r.k: (r.n, r.median) for r in sequences.medians(df, ["k"], "v", width).collect()}
+        assert got == {k: (len(vs), statistics.median(vs)) for k, vs in data.items()}
 
 
 def test_consumer_lag_without_broadcast_matches(spark, odd_dir):

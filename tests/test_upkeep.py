@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from logbrook.operators import logs
 from logbrook.plans import landed, measurements, upkeep
 from logbrook.sinks import tables
 
@@ -141,3 +142,20 @@ def test_users_who_leave_after_a_view(spark):
     found = measurements.left_after(spark.createDataFrame(measured, schema), spark.createDataFrame(views, schema))
     wanted = [(u, t, not any(v == u and 0 < at - t < pause for v, at in views)) for u, t in measured]
     assert rows_of(found) == sorted(wanted, key=str) and len({w[2] for w in wanted}) == 2
+
+
+def test_continued_compaction_equals_a_full_one(spark, scratch_dir):
+    rng = random.Random(5)
+    sent = [
+        (o, rng.choice([None, b"a", b"b", b"\xff", b"c"]), rng.choice([None, b"", b"1", b"2"]), p)
+        for p in range(3) for o in range(0, 90, 1 + p)
+    ]
+    log = spark.createDataFrame(sent, MESSAGES).withColumn("timestamp", F.timestamp_seconds("offset"))
+    path = f"{scratch_dir}/state"
+    for end in (0, 31, 60, 60, 100):
+        so_far = log.where((F.col("offset") < end) & (F.col("partition") * 30 < end))  # partitions appear one by one
+        assert rows_of(upkeep.compact_further(spark, so_far, path)) == rows_of(logs.compact(so_far))
+    assert len(tables.finished_folders(spark, path)) == 4  # the run without new messages wrote none
+    # Only offsets past the state count: what came before may be gone from the topic by now.
+    late = log.where("offset >= 88").withColumn("offset", F.col("offset") + 100)
+    assert rows_of(upkeep.compact_further(spark, late, path)) == rows_of(logs.compact(log.unionByName(late)))
