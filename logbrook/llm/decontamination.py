@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from logbrook.llm.texts import checkpointed, pieces, plain_words
+from logbrook.llm.texts import checkpointed, pieces, plain_words, renamed
 
 #: Columns that the search adds.
 FOUND = {"n_words": "bigint", "hits": "array<struct<first: bigint, last: bigint>>", "item_ids": "array<string>"}
@@ -190,6 +190,11 @@ def hit_words(hits: str = "hits"):
     return F.aggregate(hits, F.lit(0).cast("bigint"), lambda n, h: n + h["last"] - h["first"] + 1)
 
 
-def without_benchmark_text(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents in which no benchmark window occurs, with their own columns."""
-    return find_benchmark_text(docs, items, **options).where(F.size("hits") == 0).select(*docs.columns)
+def without_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents in which no benchmark window occurs, with their own columns.
+
+    Null and empty texts stay, and so does every repeat of a row that stays.
+    """
+    rows, names = renamed(docs, text=text)
+    clean = find_benchmark_text(rows, items, **names, **options).where(F.size("hits") == 0)
+    return clean.select(*rows.columns).toDF(*docs.columns)

@@ -26,7 +26,6 @@ RULES = {
 BASE_RULES = ("short", "repetitive")
 #: Shrunk failure rate from which a host is rejected.
 MOST_FAILURES = 0.6
-_INDEX_BITS = 24
 
 
 def repeated_words(words: Column) -> Column:
@@ -35,29 +34,19 @@ def repeated_words(words: Column) -> Column:
     Window hashes are sorted together with their places, so equal windows become neighbours.
     """
     windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])
-    )
-    bits = F.lit((1 << _INDEX_BITS) - 1)
-    packed = F.transform(
-        windows, lambda h, i: F.shiftleft(F.shiftright(h, _INDEX_BITS), _INDEX_BITS).bitwiseOR(i.cast("bigint"))
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("place")),
     )
 
-    def places(ordered: Column, hashes: Column) -> Column:
-        same = lambda a, b: hashes[a.bitwiseAND(bits).cast("int")] == hashes[b.bitwiseAND(bits).cast("int")]
-        twice = F.filter(
-            ordered,
-            lambda x, i: F.coalesce(
-                same(F.get(ordered, i - 1), x), F.lit(False)
-            ) | F.coalesce(same(F.get(ordered, i + 1), x), F.lit(False)),
-        )
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(bits)))
+    def places(ordered: Column) -> Column:
+        same = lambda x, i: F.coalesce(F.get(ordered, i)["hash"] == x["hash"], F.lit(False))
+        return F.sort_array(F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))["place"])
 
-    start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
-    add = lambda s, x: F.struct(x.alias("last"), (s["n"] + F.least(F.lit(3).cast("bigint"), x - s["last"])).alias("n"))
-    # One-element arrays name what would otherwise be computed for every element.
+    start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("bigint").alias("n"))
+    add = lambda s, x: F.struct(x.alias("last"), (s["n"] + F.least(F.lit(3), x - s["last"])).alias("n"))
+    # A one-element array names what would otherwise be computed for every element.
     counted = F.transform(
-        F.array(F.struct(windows.alias("h"), F.sort_array(packed).alias("p"))),
-        lambda w: F.aggregate(places(w["p"], w["h"]), start, add, lambda s: s["n"])
+        F.array(F.sort_array(windows)), lambda w: F.aggregate(places(w), start, add, lambda s: s["n"])
     )[0]
     return F.when(F.size(words) > 3, counted).otherwise(F.lit(0).cast("bigint"))
 

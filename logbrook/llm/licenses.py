@@ -44,7 +44,7 @@ SPELLINGS = {
 #: Names and numbers that each owner fills in, as patterns over words, with what stands for them.
 FILLED_IN = {
     " [0-9a-z] (redistributions (?:of source|in binary) |neither the names? of )": " $1",
-    " (neither the name|software is provided|in no event shall|as is and) .{1,150}? "
+    " (neither the name|software is provided|in no event shall|as is and) .{1,1000}? "
     "(may be used|as is|be liable|disclaims? all) ": " $1 $2 ",
     " modify and or distribute ": " modify and distribute ",
 }

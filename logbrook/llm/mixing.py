@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logbrook.llm.texts import checkpointed
+from logbrook.llm.texts import checkpointed, renamed
 
 #: Runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -182,10 +182,17 @@ def _corrections(dealt: DataFrame, plan: DataFrame, most_copies: int) -> DataFra
     )
 
 
-def mixed_documents(docs: DataFrame, seed: int = 20, **options) -> DataFrame:
-    """The mix itself: a row for each copy, dealt to the shards and shuffled within them, with the columns of ``docs``."""
-    copies = mix(docs, seed=seed, **options).select(
-        *docs.columns, F.posexplode("shards").alias("mix_copy", "mix_shard")
+def mixed_documents(
+    docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 20, **options
+) -> DataFrame:
+    """The mix itself: a row for each copy, dealt to the shards and shuffled within them, with the columns of ``docs``.
+
+    Null and empty texts have size 0 and come along with the documents around them.  Repeated rows are taken together.
+    """
+    rows, names = renamed(docs, text=text, source=source, key=key)
+    copies = mix(rows, seed=seed, **names, **options).select(
+        *rows.columns, F.posexplode("shards").alias("mix_copy", "mix_shard")
     )
-    order = F.xxhash64(F.lit(seed), F.lit("order"), options.get("key", "doc_id"), "mix_copy")
-    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", order).select(*docs.columns)
+    order = F.xxhash64(F.lit(seed), F.lit("order"), names["key"], "mix_copy")
+    dealt = copies.repartition("mix_shard").sortWithinPartitions("mix_shard", order)
+    return dealt.select(*rows.columns).toDF(*docs.columns)

@@ -150,7 +150,7 @@ def with_scores(docs: DataFrame, model: CompressionModel, text: str = "text") ->
 def good_documents(
     docs: DataFrame, model: CompressionModel, text: str = "text", keep_from: float = KEEP_FROM
 ) -> DataFrame:
-    """The documents that the model does not reject, with their own columns."""
+    """The documents that the model does not reject, with their own columns; repeats and texts without content are judged alike."""
     names = docs.columns
     inner = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     return with_scores(inner, model).where(F.col("score") >= keep_from).select(

@@ -34,6 +34,15 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
             yield batch.slice(start, end - start)
 
 
+def renamed(docs: DataFrame, **used: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named after their places, which clash with none that an operator adds.
+
+    ``used`` names columns by the options they are passed as; their new names come back in the same way.
+    """
+    names = {name.lower(): f"own_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), {option: names[name.lower()] for option, name in used.items()}
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logbrook.llm import language, mixing, near_duplicates, quality, token_records
+from logbrook.llm import decontamination, language, mixing, near_duplicates, quality, token_records
 from logbrook.llm.queries import held_out
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -73,8 +73,8 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     sizes = {"a": 3000, "b": 300, "c": 300, "d": 20, None: 100}
     rows = [(i, "w " * rng.randrange(1, 40), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    mixed = mixing.mix(docs, levels=3).collect()
-    assert len(mixed) == len(rows) and mixed == mixing.mix(docs, levels=3).collect()
+    mixed = mixing.mix(docs, levels=3).orderBy("doc_id").collect()
+    assert len(mixed) == len(rows) and mixed == mixing.mix(docs, levels=3).orderBy("doc_id").collect()
     by = {s: [r for r in mixed if r.source == s] for s in sizes}
     for rs in by.values():
         taken = sum(r.size * len(r.shards) for r in rs)
@@ -159,3 +159,25 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root, odd_docs,
 def test_pipeline_on_odd_tables(spark, odd_dir):
     rows = corpus_pipeline.run(spark, odd_dir)
     assert rows.count() > 500 and rows.select("start").distinct().count() == rows.count()
+
+
+def test_stages_keep_columns_that_are_named_like_their_own(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(24)]
+    names = ["size", "n_words", "hits", "gap", "cut", "passes", "mix_shard", "score", "shards", "row", "own_0"]
+    rows = [(i, t, f"s{i % 2}", *(f"{name} {i}" for name in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([("i", texts[0])], "item_id string, text string")
+    labelled = [(100 + i, " ".join(rng.choices(w, k=80)), i % 2) for i in range(80) for w in [["good", "prose", "reads"] if i % 2 else ["x1", "$$", "zz"]]]
+    train = spark.createDataFrame(labelled, "doc_id bigint, text string, quality int")
+    model = quality.fit(train.select("doc_id", "text"), train.select("doc_id", "quality"))
+    stages = {
+        "quality": quality.good_documents(docs, model, keep_from=0.0),
+        "copies": near_duplicates.one_of_each_class(docs),
+        "benchmark": decontamination.without_benchmark_text(docs, items),
+        "mix": mixing.mixed_documents(docs),
+    }
+    for name, kept in stages.items():
+        found = set(map(tuple, kept.collect()))
+        assert kept.columns == docs.columns and found <= set(rows), name
+        assert len(found) >= 12 if name == "mix" else found == set(rows[name == "benchmark" :]), name

@@ -194,3 +194,12 @@ def test_a_bad_host_loses_all_documents(spark):
     ] + [(200 + i, good, f"h{i % 9}") for i in range(200)] + [(500, "too short", "h1")]
     kept = host_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).where("kept")
     assert {r.doc_id for r in kept.collect()} == set(range(200, 400))
+
+
+def test_a_licence_is_found_whatever_the_length_of_its_owners_name(spark):
+    text = (licenses.TEXTS / "BSD-3-Clause.txt").read_text("utf-8")
+    owner = "The Made Up Society of " + "Very " * 40 + "Long Names"
+    named = text.replace("the University", owner).replace("THE REGENTS", owner.upper())
+    assert len(owner) > 200 and owner in named and owner.upper() in named
+    docs = spark.createDataFrame([(1, named)], "doc_id bigint, text string")
+    assert licenses.find_licenses(docs, licenses.known_licenses(spark)).first().licenses == ["BSD-3-Clause"]
