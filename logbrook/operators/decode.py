@@ -216,16 +216,17 @@ def latest_schemas(registry: DataFrame) -> DataFrame:
 
 
 def resolve_schemas(messages: DataFrame, registry_df: DataFrame, registry: Registry, subject: str) -> DataFrame:
-    """Attach writer and reader schemas to framed messages.
+    """The writer and reader schemas of framed messages, one row per position.
 
-    Adds schema_id, writer_schema (looked up by id through a broadcast join; null when
-    unknown), and the subject's latest schema as reader_schema_id and reader_schema.
-    Positions are made distinct before the schema texts are attached.
+    Returns partition, offset, schema_id, writer_schema (looked up by id through a broadcast
+    join; null when unknown), and the subject's latest schema as reader_schema_id and
+    reader_schema.  Positions are made distinct before the schema texts are attached, so that
+    no text is shuffled or held for each of them.
     """
     schema_id, _, _ = frame_columns(F.col("value"))
     writers = registry_df.groupBy("schema_id").agg(F.first("schema").alias("writer_schema"))
     reader_id = registry.latest[subject][1]
-    framed = messages.withColumn("schema_id", schema_id)
+    framed = messages.select("partition", "offset", schema_id.alias("schema_id")).distinct()
     return framed.join(writers, "schema_id", "left").withColumns(
         {"reader_schema_id": F.lit(reader_id), "reader_schema": F.lit(registry.by_id[reader_id])}
     )

@@ -60,7 +60,7 @@ def resolve_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     framed = messages.where(F.col("value").isNotNull() & frame_error.isNull()).select("partition", "offset", "value")
     positions = decode.resolve_schemas(framed, registry_df, registry, decode.value_subject(PAGEVIEWS))
     out = ["partition", "offset", "schema_id", "writer_schema", "reader_schema_id", "reader_schema"]
-    return positions.select(*out).distinct()
+    return positions.select(*out)
 
 
 def latest_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,10 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "EqualTo(topic,pageviews)" in plan
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "key:" not in scan.split("ReadSchema:")[1] and "timestampType" not in scan.split("ReadSchema:")[1]
+
+
+def test_schema_texts_are_attached_after_positions_are_made_distinct(spark, small_dir):
+    plan = _plan(messages.resolve_schemas(spark, small_dir))
+    moved = [line for line in plan.split("\n") if "Aggregate(keys=" in line or "hashpartitioning" in line]
+    assert any("offset" in line for line in moved)
+    assert not any("writer_schema" in line or "reader_schema" in line for line in moved if "offset" in line)
