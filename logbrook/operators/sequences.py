@@ -75,8 +75,8 @@ def offset_bucket(offset: str = "offset", width: int = 1_000_000) -> Column:
     return F.floor(F.col(offset) / width)
 
 
-def run_ends(values: DataFrame, keys: list[str], value: str, n: int, bucket_width: int) -> DataFrame:
-    """Cut each key's distinct values, in order, into runs of ``n``: ``keys``, ``run`` (from 0) and its greatest ``value``.
+def runs(values: DataFrame, keys: list[str], value: str, n: int, bucket_width: int) -> DataFrame:
+    """Cut each key's distinct values, in order, into runs of ``n``: ``keys``, ``value`` and its ``run`` (from 0).
 
     Distinct values are counted per value bucket, and the running count of the buckets before is added to each value's
     place in its own, so no task sorts more than one bucket.  A key's last run may be shorter.
@@ -89,7 +89,12 @@ def run_ends(values: DataFrame, keys: list[str], value: str, n: int, bucket_widt
     )
     placed = distinct.withColumn("_place", F.row_number().over(Window.partitionBy(*part).orderBy(value)) - 1)
     run = F.floor((F.col("_before") + F.col("_place")) / n).alias("run")
-    return placed.join(before, part).groupBy(*keys, run).agg(F.max(value).alias(value))
+    return placed.join(before, part).select(*keys, value, run)
+
+
+def run_ends(values: DataFrame, keys: list[str], value: str, n: int, bucket_width: int) -> DataFrame:
+    """The greatest ``value`` of each of the ``runs`` of each key."""
+    return runs(values, keys, value, n, bucket_width).groupBy(*keys, "run").agg(F.max(value).alias(value))
 
 
 def medians(values: DataFrame, keys: list[str], value: str, bucket_width: float) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from logbrook import schemas
 from logbrook.functions.time import millis_to_timestamp
 from logbrook.operators import decode, sequences
-from logbrook.operators.positions import before_offsets, from_offsets, next_offsets
+from logbrook.operators.positions import from_offsets, next_offsets
 from logbrook.sinks import tables
 from logbrook.sources.tables import read_all_topics, read_registry, read_topic, spread
 
@@ -121,24 +121,39 @@ def append_quarantine(spark: SparkSession, rejected: DataFrame, path: str, fmt:
     tables.append(rejected.where(from_offsets(held)), path, fmt)
 
 
-def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(landable rows, quarantined envelopes) of one decoded batch, decoded once.
+def decoded_batch(decoded: DataFrame) -> DataFrame:
+    """Decoded messages, narrow: the decoded fields, the position, and the envelope only for rejected messages.
 
     Null values are skipped; a row lands only when its value decodes and its record key,
-    viewtime, is non-null.  The batch is checkpointed narrow (decoded fields, position,
-    and the envelope only for rejected messages) so that both outputs, and a retried
-    write, read the same decoded rows without decoding again.
+    viewtime, is non-null.
     """
     present = decoded.where(F.col("value").isNotNull())
     landable = F.col("error").isNull() & F.col("viewtime").isNotNull()
     rejected = F.struct(*schemas.ENVELOPE_COLUMNS, F.coalesce("error", F.lit("null_key")).alias("error"))
-    batch = present.select(
+    return present.select(
         "viewtime", "userid", "pageid", "referrer", "duration_ms", "partition", "offset",
         landable.alias("_landable"), F.when(~landable, rejected).alias("_rejected"),
-    ).checkpoint()
-    rows = landed_shape(batch.where(F.col("_landable")))
-    quarantine = batch.where(F.col("_rejected").isNotNull()).select("_rejected.*")
-    return rows, quarantine
+    )
+
+
+def landable_rows(batch: DataFrame) -> DataFrame:
+    """The rows of a ``decoded_batch`` that land."""
+    return landed_shape(batch.where(F.col("_landable")))
+
+
+def quarantined(batch: DataFrame) -> DataFrame:
+    """The rejected messages of a ``decoded_batch``."""
+    return batch.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(landable rows, quarantined envelopes) of one decoded batch, decoded once.
+
+    The batch is checkpointed, so that both outputs, and a retried write, read the same
+    decoded rows without decoding again.
+    """
+    batch = decoded_batch(decoded).checkpoint()
+    return landable_rows(batch), quarantined(batch)
 
 
 def ingest_incremental_into(
@@ -184,9 +199,10 @@ def catch_up_into(
     Each run advances every partition by at most ``max_offsets`` distinct offsets, past
     skipped and quarantined messages too, so progress is kept in its own table at
     ``progress_path`` (partition, offset), one directory per run.  The first run starts
-    after the target's largest src_offset per partition.  The ends of all runs are found in
-    one pass over the offsets (``sequences.run_ends``), and each run then reads only its own
-    range.  After the last one the topic is looked at again for messages sent meanwhile.
+    after the target's largest src_offset per partition.  All that waits is decoded in one
+    pass and laid out by run (``sequences.runs``); its undecodable messages are quarantined,
+    and each run then reads and appends only its own rows.  After the last one the topic is
+    looked at again for messages sent meanwhile.
     """
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
@@ -203,20 +219,22 @@ def catch_up_into(
     loads = 0
     while True:
         pending = topic_rows.where(from_offsets(starts))
-        ends = sequences.run_ends(pending, ["partition"], "offset", max_offsets, bucket_width).checkpoint()
+        places = sequences.runs(pending, ["partition"], "offset", max_offsets, bucket_width).checkpoint()
+        ends = places.groupBy("partition", "run").agg(F.max("offset").alias("offset")).checkpoint()
         last = ends.agg(F.max("run")).first()[0]
         if last is None:
             break
+        batch = decoded_batch(decode.decode_framed(spread(pending), registry, subject)).join(places, ["partition", "offset"])
+        by_run = f"{tables.new_workspace(spark, 'runs')}/decoded"
+        tables.append(batch.hint("rebalance", "run"), by_run, partition_by=["run"])
+        batch = spark.read.schema(batch.schema).parquet(by_run)
+        append_quarantine(spark, quarantined(batch), quarantine_path, fmt)
         for run in range(last + 1):
-            cut = ends.where(F.col("run") == run).select("partition", "offset")
-            limits = next_offsets(cut)
-            window = topic_rows.where(from_offsets(starts) & before_offsets(limits))
-            rows, quarantine = split_decoded(decode.decode_framed(window, registry, subject))
-            append_quarantine(spark, quarantine, quarantine_path, fmt)
-            tables.append(rows, target_path, fmt)
-            cut.write.mode("append").parquet(f"{progress_path}/run={loads}")
-            starts |= limits
+            tables.append(landable_rows(batch.where(F.col("run") == run)), target_path, fmt)
+            reached = ends.where(F.col("run") == run).select("partition", "offset")
+            tables.append(reached, f"{progress_path}/run={loads}")
             loads += 1
+        starts |= next_offsets(ends)
     loaded = spark.read.format(fmt).load(target_path) if loads else spark.createDataFrame([], schemas.LANDED_PAGEVIEWS)
     return loaded.where(from_offsets(first, "src_partition", "src_offset")).select(*schemas.LANDED_PAGEVIEW_COLUMNS)
 

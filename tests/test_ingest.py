@@ -38,6 +38,27 @@ def test_incremental_reruns_and_catch_up(spark, odd_dir, scratch_dir):
     assert len(runs) > 1
 
 
+def test_catch_up_decodes_what_waits_once_and_bounds_each_run(spark, small_dir, scratch_dir, monkeypatch):
+    topic, registry = read_topic(spark, "pageviews", small_dir), read_registry(spark, small_dir)
+    decoded, decode_framed = [], ingest.decode.decode_framed
+    monkeypatch.setattr(ingest.decode, "decode_framed", lambda *a, **k: decoded.append(1) or decode_framed(*a, **k))
+    target, progress = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "progress")
+    ingest.catch_up_into(spark, topic, registry, target, target + "_q", progress, max_offsets=150)
+    assert len(decoded) == 1
+
+    sent, reached = {}, {}
+    for partition, offset in topic.select("partition", "offset").distinct().collect():
+        sent.setdefault(partition, []).append(offset)
+    runs = len([d for d in os.listdir(progress) if d.startswith("run=")])
+    assert runs == max(-(-len(offsets) // 150) for offsets in sent.values()) > 1
+    for run in range(runs):
+        for partition, end in spark.read.parquet(f"{progress}/run={run}").select("partition", "offset").collect():
+            taken = [o for o in sent[partition] if reached.get(partition, -1) < o <= end]
+            assert 0 < len(taken) <= 150
+            reached[partition] = end
+    assert reached == {partition: max(offsets) for partition, offsets in sent.items()}
+
+
 def test_pageviews_table_lands_each_position_once(spark, small_dir, scratch_dir):
     topic, registry = read_topic(spark, "pageviews", small_dir), read_registry(spark, small_dir)
     table = os.path.join(scratch_dir, "pageviews")
