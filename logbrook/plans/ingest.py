@@ -242,7 +242,7 @@ def catch_up_into(
 # ---------------------------------------------------------------- pageviews table
 
 
-def load_pageviews_into(
+def append_pageviews(
     spark: SparkSession,
     messages: DataFrame,
     registry_df: DataFrame,
@@ -250,7 +250,7 @@ def load_pageviews_into(
     quarantine_path: str,
     topic: str = PAGEVIEWS,
     fmt: str = "parquet",
-) -> DataFrame:
+) -> None:
     """Decode the topic into the pageviews table (viewtime, userid, pageid, ts), partitioned by page.
 
     Each position lands once.  Repeats within a run are dropped, and the table keeps
@@ -258,7 +258,6 @@ def load_pageviews_into(
     ``_src_offset``), like the record metadata of a lakehouse table, so a rerun or a
     restart starts after the positions already landed.  Folders are named after ``_page``,
     the page id behind a sign: a folder's name cannot tell an empty id from a null one.
-    Returns the table's columns.
     """
     tables.checkpoint_root(spark)
     registry = decode.Registry.load(registry_df)
@@ -274,6 +273,19 @@ def load_pageviews_into(
     append_quarantine(spark, quarantine.distinct(), quarantine_path, fmt)
     # Rows of a page meet in few tasks, and a page with many rows is split over several.
     tables.append(table_rows.hint("rebalance", "_page"), table_path, fmt, partition_by=["_page"])
+
+
+def load_pageviews_into(
+    spark: SparkSession,
+    messages: DataFrame,
+    registry_df: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    topic: str = PAGEVIEWS,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """``append_pageviews``, then the table's columns read from its folder."""
+    append_pageviews(spark, messages, registry_df, table_path, quarantine_path, topic, fmt)
     return spark.read.format(fmt).load(table_path).select("viewtime", "userid", "pageid", "ts")
 
 
@@ -283,7 +295,7 @@ def load_pageviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = schemas.PAGEVIEWS_TABLE_DDL + ", _src_partition INT, _src_offset BIGINT, _page STRING"
     name = f"pageviews_{ws.rsplit('-', 1)[-1]}"
     tables.create_table(spark, name, columns, ["_page"], f"{ws}/pageviews")
-    load_pageviews_into(
+    append_pageviews(
         spark, read_topic(spark, PAGEVIEWS, data_dir), read_registry(spark, data_dir),
         f"{ws}/pageviews", f"{ws}/pageviews_quarantine",
     )

@@ -97,3 +97,15 @@ def test_merge_and_dedupe_are_idempotent(spark, odd_dir, scratch_dir):
     deduped = landed.rewrite_without_repeats(spark, target, os.path.join(scratch_dir, "deduped"))
     assert deduped.count() == deduped.select("src_partition", "src_offset").distinct().count()
     assert _rows(deduped) == Counter(set(before.elements()))
+
+
+def test_pageviews_table_is_not_listed_before_it_is_read(spark, small_dir):
+    sc, group = spark.sparkContext, "load-pageviews-table"
+    sc.setJobGroup(group, "load the pageviews table")
+    table = ingest.load_pageviews_table(spark, small_dir)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    names = [info.name for info in map(tracker.getStageInfo, stages) if info]
+    assert names and not any(name.startswith("load at") for name in names)
+    assert _rows(table) == _rows(landed.topic_rows(spark, small_dir).select("viewtime", "userid", "pageid", "ts"))
