@@ -9,13 +9,11 @@ task committed, so what a lost executor left half written is never read.
 
 from __future__ import annotations
 
-import re
 import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +32,7 @@ MOST_WORDS = 1_500_000
 #: Letters of the first alphabets.  Others, and the one capital left out, may become a letter and a mark, which then belongs to
 #: the punctuation after it.
 _PLAIN = r"^[A-Za-z\x{C0}-\x{12F}\x{131}-\x{85F}]+$"
-_ODD_SPACES = re.compile("[\x1c-\x1f]")
+_ODD_SPACES = r"[\x1c-\x1f]"
 _HEAD = struct.Struct("<QI")
 
 
@@ -92,46 +90,49 @@ class WordIds:
         for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self.known[word] = self.pack(found.ids)
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
+    def _of_words(self, words: pa.Array) -> list[bytes]:
         """The ids of distinct words; all others are forgotten once there are more than MOST_WORDS."""
         if len(self.known) > MOST_WORDS:
             self.known = {}
-        found = list(map(self.known.get, words))
+        found = list(map(self.known.get, _strings(words)))
         new = [i for i, ids in enumerate(found) if ids is None]
-        parts = list(_parted([words[i] for i in new]))
-        self._learn({part for pair in parts for part in pair} - self.known.keys())
-        for i, (word, rest) in zip(new, parts):
-            found[i] = self.known[words[i]] = self.known[word] + self.known[rest]
+        if new:
+            unknown = words.take(pa.array(new))
+            first = _without_ending(unknown)
+            whole, letters = _strings(unknown), _strings(first)
+            endings = [word[len(start) :] for word, start in zip(whole, letters)]
+            self._learn({*letters, *endings} - self.known.keys())
+            ids = list(map(bytes.__add__, map(self.known.get, letters), map(self.known.get, endings)))
+            self.known.update(zip(whole, ids))
+            for i, each in zip(new, ids):
+                found[i] = each
         return found
 
     def of(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts, as the tokenizer gives them."""
-        # Some white space to Python is a symbol to the tokenizer; a text with it counts as one word.
-        split = [[t] if t and _ODD_SPACES.search(t) else (t or "").split() for t in texts]
-        counts = np.cumsum([0, *map(len, split)])
-        if not counts[-1]:
-            return [b""] * len(texts)
-        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        found = self._of_words(words.dictionary.to_pylist())
-        size = int(self.number[-1])
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // size
-        places, which = np.cumsum(sizes) - sizes, words.indices.to_numpy()
-        lengths = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.frombuffer(b"".join(found), self.number)[
-            np.repeat(places[which] - ends[:-1], lengths) + np.arange(ends[-1])
-        ]
-        cuts = ends[counts]
-        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-
-
-def _parted(words: list[str]) -> Iterator[tuple[str, str]]:
-    """Each word without capitals of ASCII or the punctuation at its end, and that punctuation; else the word and nothing."""
-    whole = pa.array(words, pa.string())
-    letters = pc.utf8_rtrim(whole, string.punctuation)
-    parts = pc.and_(pc.utf8_is_alpha(letters), pc.match_substring_regex(letters, _PLAIN))
-    first = pc.if_else(parts, pc.ascii_lower(letters), whole)
-    return zip(first.to_pylist(), [word[size:] for word, size in zip(words, pc.utf8_length(first).to_pylist())])
+        whole = pa.array([text or "" for text in texts], pa.large_string())
+        # Some white space to Arrow is a symbol to the tokenizer; a text with it is encoded as a whole.
+        odd = pc.match_substring_regex(whole, _ODD_SPACES)
+        split = pc.utf8_split_whitespace(pc.if_else(odd, "", whole))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._of_words(words.dictionary), pa.large_binary()).take(words.indices)
+        _, ends, packed = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        found = [packed[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist():
+            found[i] = self.pack(self.tokenizer.encode(texts[i], add_special_tokens=False).ids)
+        return found
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+
+
+def _without_ending(words: pa.Array) -> pa.Array:
+    """Each word in small letters and without the punctuation at its end, if it is plain letters before that; else the word."""
+    letters = pc.utf8_rtrim(words, string.punctuation)
+    plain = pc.and_(pc.utf8_is_alpha(letters), pc.match_substring_regex(letters, _PLAIN))
+    return pc.if_else(plain, pc.ascii_lower(letters), words)
 
 
 _WORDS: dict[str, WordIds] = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import tracemalloc
 
 import brute_force
 import corpus_pipeline
@@ -119,6 +120,17 @@ def test_word_cache_gives_the_tokenizers_ids():
         assert found == struct.pack(f"<{len(ids)}H", *ids), text
 
 
+def test_repeated_words_are_not_held_one_by_one():
+    words, texts = token_records.WordIds(TOKENIZER), ["the tale " * 200_000, None, "", " \n"]
+    tracemalloc.start()
+    found = words.of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pair = words.tokenizer.encode("the tale", add_special_tokens=False).ids
+    assert found == [words.pack(pair) * 200_000, b"", b"", b""]
+    assert peak < 10_000_000  # 400,000 words of Python take more than twice that
+
+
 def test_damaged_records_are_refused():
     record = token_records.frame(b"abcd")
     assert token_records.unframe(record) == b"abcd"
